@@ -13,6 +13,10 @@ possibly with other rows.  The three merges differ in how retries are treated:
 Deliveries are sequential, but each merge reduces to aggregates per key once every
 delivery knows whether it is stale (its batch id is below one seen earlier), so the
 whole log is merged in a few shuffles instead of one job per delivery.
+
+An ``add`` row without a delta adds 0: its key is present in that delivery.  A
+delivery's batch id is the largest batch id among its rows (all rows of a delivery
+normally share one).
 """
 
 from __future__ import annotations
@@ -41,13 +45,15 @@ def deliveries(deltas: DataFrame) -> DataFrame:
 
 
 def _live_adds(deltas: DataFrame, dl: DataFrame) -> DataFrame:
-    """Summed add deltas per (key, delivery) of the non-stale deliveries."""
-    live = dl.where(~F.col("stale")).select("delivery")
+    """Summed add deltas per (key, delivery) of the non-stale deliveries, with the
+    delivery's batch id."""
+    live = dl.where(~F.col("stale")).select("delivery", "batch_id")
     return (
         deltas.where(F.col("op") == ADD)
-        .join(live, "delivery", "left_semi")
+        .drop("batch_id")
+        .join(live, "delivery")
         .groupBy("key", "delivery", "batch_id")
-        .agg(F.sum("delta").alias("delta"))
+        .agg(F.sum(F.coalesce(F.col("delta"), F.lit(0))).alias("delta"))
     )
 
 
@@ -112,7 +118,7 @@ def remove_keys(deltas: DataFrame) -> DataFrame:
     id, and is gone otherwise.
     """
     per = deltas.groupBy("key", "delivery").agg(
-        F.sum(F.when(F.col("op") == ADD, F.col("delta"))).alias("_add"),
+        F.sum(F.when(F.col("op") == ADD, F.coalesce(F.col("delta"), F.lit(0)))).alias("_add"),
         F.max((F.col("op") == REMOVE).cast("int")).alias("_rm"),
     )
     last_rm = per.where(F.col("_rm") == 1).groupBy("key").agg(F.max("delivery").alias("_last_rm"))
