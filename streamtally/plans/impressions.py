@@ -17,8 +17,9 @@ SPEND_REPLAY_BATCH_ROWS = 10_000
 
 # Rows per replayed micro-batch of the impression log, in DuckDB SQL.
 COUNT_PER_BATCH_SQL = """
-SELECT ((row_number() OVER (ORDER BY seq) - 1) // 1000)::BIGINT AS batch_id, count(*)::BIGINT AS count
-FROM impression_log GROUP BY ALL
+SELECT batch_id, count(*)::BIGINT AS count FROM
+  (SELECT ((row_number() OVER (ORDER BY seq) - 1) // 1000)::BIGINT AS batch_id FROM impression_log)
+GROUP BY batch_id
 """
 
 

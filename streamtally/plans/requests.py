@@ -28,8 +28,10 @@ SELECT seq, userid, location, event_ts FROM location_updates WHERE userid IS NOT
 
 # Latest location per user by arrival sequence, in DuckDB SQL.
 LOCATION_UPSERT_SQL = """
-SELECT userid, arg_max(location, seq) AS location FROM
-  (SELECT DISTINCT seq, userid, location FROM location_updates) GROUP BY userid
+SELECT userid, location FROM
+  (SELECT userid, location, row_number() OVER (PARTITION BY userid ORDER BY seq DESC) AS rn
+   FROM (SELECT DISTINCT seq, userid, location FROM location_updates))
+WHERE rn = 1
 """
 
 

@@ -33,7 +33,7 @@ SELECT w AS word, count(*)::BIGINT AS count FROM (SELECT unnest(words) AS w FROM
 
 # Space-split tokens with empty pieces dropped and their positions among kept tokens.
 TOKENS_PLAIN_SQL = """
-WITH t AS (SELECT path, line_no, list_filter(string_split(line, ' '), x -> x <> '') AS words FROM file_lines)
+WITH t AS (SELECT path, line_no, list_filter(string_split(line, ' '), lambda x: x <> '') AS words FROM file_lines)
 SELECT path, line_no, (i - 1)::INTEGER AS pos, words[i] AS token
 FROM t, range(1, len(words) + 1) r(i)
 """
