@@ -31,7 +31,7 @@ SPACE = " "
 # Java regex for one run of characters outside ASCII word characters.
 NONWORD_RUN = "[^A-Za-z0-9_]+"
 # Characters at or below U+0020, which Java's String.trim removes.
-_LOW_CHARS = "[\\x00-\\x20]"
+LOW_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -55,11 +55,10 @@ def encode_utf8(c: Column | str) -> Column:
 def java_trim(c: Column | str) -> Column:
     """Strip leading and trailing characters at or below U+0020, as Java's ``trim``.
 
-    Spark's ``trim`` only strips spaces; this one also strips tabs, CR and other
-    control characters.  ``\\z`` anchors at the true end (``$`` would also match
-    before a final newline).
+    Spark's one-argument ``trim`` only strips spaces; this strips the whole set of
+    characters up to U+0020 (tabs, CR and other controls included).
     """
-    return F.regexp_replace(_col(c), f"\\A{_LOW_CHARS}+|{_LOW_CHARS}+\\z", "")
+    return F.btrim(_col(c), F.lit(LOW_CHARS))
 
 
 def split_keep_leading(c: Column | str, sep_regex: str) -> Column:

@@ -116,3 +116,44 @@ def ordered_rank(
     ranked = running(df, order_cols, F.lit(1).cast("bigint"), "sum", rank_col, partition_cols,
                      rows_per_bucket=rows_per_bucket)
     return ranked.withColumn(rank_col, F.col(rank_col).cast("bigint"))
+
+
+def running_counts(
+    df: DataFrame,
+    order_col: str,
+    key_cols: list[str],
+    key_out: str,
+    total_out: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add two running counts in ``order_col`` order: ``key_out`` over the rows with the
+    same ``key_cols`` and ``total_out`` over all rows (both 1-based, row included).
+
+    One bucket assignment serves both: rows are exchanged once on the bucket, both
+    counts are numbered inside it, and the offsets of earlier buckets (per key, and
+    overall from a table with one row per bucket) are added.
+    """
+    b = df.withColumn("_bucket", order_buckets(df, [order_col], rows_per_bucket))
+    per_key = b.groupBy(*key_cols, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*key_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    key_offsets = per_key.select(*key_cols, "_bucket",
+                                 F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_key_offset"))
+    per_bucket = per_key.groupBy("_bucket").agg(F.sum("_rows").alias("_rows"))
+    all_earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket: the bucket count is fixed before the job runs.
+    all_offsets = F.broadcast(per_bucket.select(
+        "_bucket", F.coalesce(F.sum("_rows").over(all_earlier), F.lit(0)).alias("_all_offset")))
+    in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
+    in_key = Window.partitionBy("_bucket", *key_cols).orderBy(order_col)
+    local = b.repartition("_bucket").select(
+        "*",
+        F.row_number().over(in_bucket).alias("_all_local"),
+        F.row_number().over(in_key).alias("_key_local"),
+    )
+    return (
+        local.join(all_offsets, "_bucket")
+        .join(key_offsets, [*key_cols, "_bucket"])
+        .withColumn(key_out, (F.col("_key_local") + F.col("_key_offset")).cast("bigint"))
+        .withColumn(total_out, (F.col("_all_local") + F.col("_all_offset")).cast("bigint"))
+        .drop("_bucket", "_all_local", "_key_local", "_all_offset", "_key_offset")
+    )

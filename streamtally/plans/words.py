@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.operators import words as W
-from streamtally.operators.ordering import ordered_rank
+from streamtally.operators.ordering import running_counts
 from streamtally.plans.common import NOTICES, SENTENCES, table, topic
 from streamtally.sources.files import read_lines
 from streamtally.sources.topics import resume
@@ -123,9 +123,8 @@ def two_stream_running_tally(spark: SparkSession, base_dir: str) -> DataFrame:
     count of all rows, in arrival (``seq``) order."""
     ticks = table(spark, base_dir, "word_ticks")
     merged = ticks.where(F.col("stream_id") == 1).unionByName(ticks.where(F.col("stream_id") == 2))
-    per_word = ordered_rank(merged, ["seq"], partition_cols=["word"], rank_col="count")
-    both = ordered_rank(per_word, ["seq"], rank_col="global_count")
-    return both.select("seq", "stream_id", "word", "count", "global_count")
+    counted = running_counts(merged, "seq", ["word"], "count", "global_count")
+    return counted.select("seq", "stream_id", "word", "count", "global_count")
 
 
 def _replayed_lines(spark: SparkSession, base_dir: str, label: str) -> tuple[str, DataFrame]:

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from streamtally.operators.ordering import ordered_rank, running
+from streamtally.operators.ordering import ordered_rank, running, running_counts
 
 
 def test_two_streams(spark):
@@ -43,3 +43,15 @@ def test_running_max_exclusive_with_string_order(spark):
         want[k] = best
         best = v if best is None else max(best, v)
     assert got == want
+
+
+def test_running_counts_in_one_pass(spark):
+    rnd = random.Random(9)
+    rows = [(i * 2 + rnd.randrange(2), rnd.choice(["hot"] * 5 + ["x", "y"])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "seq long, word string")
+    got = {r["seq"]: (r["c"], r["g"]) for r in running_counts(df, "seq", ["word"], "c", "g", rows_per_bucket=300).collect()}
+    seen, want = {}, {}
+    for g, (seq, w) in enumerate(sorted(rows), 1):
+        seen[w] = seen.get(w, 0) + 1
+        want[seq] = (seen[w], g)
+    assert got == want
