@@ -14,6 +14,10 @@ from streamtally.streaming.state import ChangelogTable
 
 RESUME_GROUP = "tally-words"
 LANDING_GROUP = "landing-raw"
+# Landing batches hold at least this many records when read from a broker; a smaller
+# tail is flushed after the delay.  An archived topic is delivered in whole files.
+LANDING_MIN_RECORDS = 200
+LANDING_MAX_DELAY = "30s"
 PUBLISH_TOPIC = "impressions"
 
 # Unread records per stored position, in DuckDB SQL.
@@ -63,7 +67,11 @@ def table_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_landing_once(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sentences topic landed in a table from group landing-raw's stored
-    positions (all offsets where it has none), in restart-safe micro-batches."""
+    positions (all offsets where it has none), in restart-safe micro-batches.
+
+    Against a broker, subscribe with ``T.batching_options(LANDING_MIN_RECORDS,
+    LANDING_MAX_DELAY)`` so each batch buffers at least 200 records.
+    """
     root = new_work_dir(spark, "topic-landing")
     stream = topic(spark, base_dir, [SENTENCES], stream=True)
     positions = table(spark, base_dir, "consumer_offsets")

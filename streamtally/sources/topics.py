@@ -38,6 +38,12 @@ EARLIEST = "earliest"
 LATEST = "latest"
 
 
+def batching_options(min_records: int, max_delay: str) -> dict[str, str]:
+    """Kafka source options that hold a micro-batch until ``min_records`` records are
+    available, but flush a smaller tail once ``max_delay`` has passed."""
+    return {"minOffsetsPerTrigger": str(min_records), "maxTriggerDelay": max_delay}
+
+
 def subscribe(
     spark: SparkSession,
     topics: Sequence[str],

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from streamtally.functions.text import decode_utf8, plain_tokens, tokenizer
 from streamtally.operators.impressions import parse_impressions
 from streamtally.operators.ordering import ordered_rank
-from streamtally.sources.topics import decode_records
+from streamtally.sources.topics import count_changelog, decode_records
 from streamtally.streaming.state import ChangelogTable
 
 WORD_STATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -143,11 +143,7 @@ def publish_count_changes(records: DataFrame, table: ChangelogTable, checkpoint:
                           tokenizer_name: str = "nonword", trigger: dict | None = None) -> None:
     """Running word counts published as changelog messages: per micro-batch, every
     word whose count changed, as ``(key bytes, 8-byte big-endian count)``."""
-    counts = word_counts_of_values(records, tokenizer_name)
-    messages = counts.select(
-        F.col("word").cast("binary").alias("key"),
-        F.unhex(F.lpad(F.hex(F.col("count")), 16, "0")).alias("value"),
-    )
+    messages = count_changelog(word_counts_of_values(records, tokenizer_name))
     persist_aggregate(messages, table, checkpoint, trigger)
 
 
