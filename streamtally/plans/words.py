@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.operators import words as W
-from streamtally.operators.ordering import running_counts
-from streamtally.plans.common import NOTICES, SENTENCES, table, topic
+from streamtally.plans.common import NOTICES, SENTENCES, table, table_stream, topic
 from streamtally.sources.files import read_lines
 from streamtally.sources.topics import resume
 from streamtally.session import new_work_dir
 from streamtally.streaming import jobs
+from streamtally.streaming.running import running_tally_stream, tallied_rows
 from streamtally.streaming.state import ChangelogTable
 
 TOKENIZER_NAMES = ["plain", "normalized", "lower", "strip_newlines", "nonword"]
@@ -96,19 +96,20 @@ def file_word_report(spark: SparkSession, paths: list[str], report_path: str) ->
 
 
 def topic_word_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lower-cased word counts of the sentences topic read from the group's stored
-    positions (all offsets where it has none); writes a ``word : count`` report."""
-    records = resume(topic(spark, base_dir, [SENTENCES]), table(spark, base_dir, "consumer_offsets"),
+    """Lower-cased word counts of the sentences topic read from group tally-words'
+    stored positions (all offsets where it has none); writes a ``word : count`` report.
+
+    The records are read as a stream whose checkpoint keeps the positions, so a
+    restart continues after the last committed batch and reads no record twice.
+    """
+    root = new_work_dir(spark, "topic-word-report")
+    records = resume(topic(spark, base_dir, [SENTENCES], stream=True), table(spark, base_dir, "consumer_offsets"),
                      REPORT_GROUP, start="earliest")
-    counts = (
-        records.select(F.explode(W.tokenizer_for("lower")(decode_utf8("value"))).alias("word"))
-        .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    )
-    out = new_work_dir(spark, "topic-word-report")
-    counts.write.parquet(f"{out}/counts")
-    result = spark.read.parquet(f"{out}/counts")
-    W.write_report(result, f"{out}/report", " : ")
-    return result
+    state = ChangelogTable(f"{root}/state", ["word"], ["count"])
+    jobs.persistent_word_count(records, state, f"{root}/checkpoint", tokenizer_name="lower")
+    counts = jobs.word_state(state, spark).select("word", "count")
+    W.write_report(counts, f"{root}/report", " : ")
+    return counts
 
 
 def topic_word_count_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,12 +120,14 @@ def topic_word_count_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def two_stream_running_tally(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both word streams merged; per row, the word's running count and the running
-    count of all rows, in arrival (``seq``) order."""
-    ticks = table(spark, base_dir, "word_ticks")
+    """Two word streams merged without dropping duplicates; for every row, the word's
+    running count and the running count of all rows, in arrival (``seq``) order."""
+    root = new_work_dir(spark, "two-stream-running-tally")
+    ticks = table_stream(spark, base_dir, "word_ticks")
     merged = ticks.where(F.col("stream_id") == 1).unionByName(ticks.where(F.col("stream_id") == 2))
-    counted = running_counts(merged, "seq", ["word"], "count", "global_count")
-    return counted.select("seq", "stream_id", "word", "count", "global_count")
+    running_tally_stream(merged.select("seq", "stream_id", "word"), "seq", ["word"], "count", "global_count",
+                         root, f"{root}/checkpoint")
+    return tallied_rows(spark, root).select("seq", "stream_id", "word", "count", "global_count")
 
 
 def _replayed_lines(spark: SparkSession, base_dir: str, label: str) -> tuple[str, DataFrame]:

@@ -91,11 +91,19 @@ class ChangelogTable:
             raise
         return (marks["path"], marks["upto"]) if marks else None
 
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+    def current(self, spark: SparkSession, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The current state: per key, the row of its latest committed batch, with that
-        ``batch_id``.  Starts from the newest snapshot when there is one."""
+        ``batch_id``.  Starts from the newest snapshot when there is one.
+
+        With ``before``, the state as it stood before batch ``before`` (so a retried
+        batch reads the same state as its first attempt).
+        """
         rows = self.changes(spark, schema)
         snap = self._latest_snapshot(spark)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < F.lit(before))
+            if snap is not None and snap[1] >= before:
+                snap = None
         if snap is not None:
             path, upto = snap
             rows = rows.where(F.col("batch_id") > F.lit(upto)).unionByName(spark.read.parquet(path))

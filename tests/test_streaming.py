@@ -87,3 +87,24 @@ def test_persistent_spend_with_rejects(spark, scratch):
     assert [tuple(r) for r in jobs.spend_state(state, spark).collect()] == [("1_1", 18.0, 4)]
     rejects = {r["error"] for r in spark.read.parquet(f"{scratch}/rejects").collect()}
     assert rejects == {"too few parts", "null record"}
+
+
+def test_running_tally_stream_equals_batch(spark, scratch):
+    from streamtally.operators.ordering import running_counts
+    from streamtally.streaming.running import running_tally_stream, tallied_rows
+
+    words = ["nathan", "mike", "nathan", "golda", "nathan", "mike", "x", "nathan"]
+    rows = [(i, 1 + i % 2, w) for i, w in enumerate(words * 3)]
+    schema = "seq long, stream_id int, word string"
+    folder = f"{scratch}/ticks"
+    for b in range(3):
+        spark.createDataFrame(rows[b * 8:(b + 1) * 8], schema).coalesce(1).write.parquet(f"{folder}/{b:04d}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(folder)
+    running_tally_stream(stream, "seq", ["word"], "count", "global_count", f"{scratch}/out", f"{scratch}/cp")
+    got = sorted(tuple(r) for r in tallied_rows(spark, f"{scratch}/out").select(
+        "seq", "word", "count", "global_count").collect())
+    batch = running_counts(spark.createDataFrame(rows, schema), "seq", ["word"], "count", "global_count")
+    want = sorted(tuple(r) for r in batch.select("seq", "word", "count", "global_count").collect())
+    assert got == want
+    assert [g for _, _, _, g in got] == list(range(1, 25))
