@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from streamtally.operators import accumulate as A
 from streamtally.operators import requests as R
 from streamtally.operators import impressions as I
-from streamtally.plans.common import SENTENCES, table, table_stream, topic
+from streamtally.functions.text import decode_utf8, split_nonempty
+from streamtally.operators.ordering import running
+from streamtally.plans.common import SENTENCES, table, topic
 from streamtally.session import new_work_dir
 from streamtally.sources.topics import resume
 from streamtally.streaming import jobs
@@ -151,28 +153,35 @@ def request_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return replies.join(args, "request_id").select("request_id", "fn", "args", "reply", "error")
 
 
-def live_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word requests answered as a stream while the count stream runs: each
-    micro-batch of requests sees the word-count state as it stands at that moment.
+def _instant(col: str):
+    """A timestamp as an even number (twice its microseconds), leaving the odd number
+    after it for probes that must sort after every event of the same instant."""
+    return F.unix_micros(F.col(col)) * 2
+
 
-    Returns ``(request_id, sum, state_batch)``, where ``state_batch`` is the last
-    committed count batch the answer saw (null when none had committed).
+def live_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word requests answered against the word counts as they stood when each request
+    arrived: the counts of all sentences records stamped at or before ``received_at``.
+
+    This is what an answerer sees while the count stream keeps up with the topic, made
+    repeatable by using the time axis instead of wall-clock races.  Count increments
+    and probes are merged per word in time order (probes after increments of the same
+    instant) and a bucketed running sum gives each probe the count as of its time.
+    Returns ``(request_id, sum, words)``.
     """
-    root = new_work_dir(spark, "live-request-answers")
-    state = ChangelogTable(f"{root}/state", ["word"], ["count"])
-    counts = jobs.word_counts_of_values(topic(spark, base_dir, [SENTENCES], stream=True), "plain")
-    count_query = (counts.writeStream.outputMode("update").foreachBatch(state.write_batch)
-                   .option("checkpointLocation", f"{root}/count-checkpoint").trigger(availableNow=True).start())
-    calls = table_stream(spark, base_dir, "call_requests")
-    requests = calls.where(F.col("fn") == "words").select("request_id", "args")
-
-    def answer(batch: DataFrame, _batch_id: int) -> DataFrame:
-        seen = state.committed(spark).agg(F.max("batch_id")).first()[0]
-        replies = R.request_sum(batch.dropDuplicates(["request_id"]), jobs.word_state(state, spark))
-        return replies.withColumn("state_batch", F.lit(seen).cast("bigint"))
-
-    jobs.answer_stream(requests, answer, f"{root}/answers", f"{root}/answer-checkpoint")
-    count_query.awaitTermination()
-    answers = spark.read.option("basePath", f"{root}/answers").parquet(f"{root}/answers/batch_id=*")
-    first = answers.groupBy("request_id").agg(F.min_by(F.struct("sum", "state_batch"), "batch_id").alias("_a"))
-    return first.select("request_id", "_a.sum", "_a.state_batch")
+    records = topic(spark, base_dir, [SENTENCES])
+    increments = (
+        records.select(F.explode(split_nonempty(decode_utf8("value"))).alias("word"), _instant("timestamp").alias("t"))
+        .groupBy("word", "t").agg(F.count(F.lit(1)).alias("inc"))
+        .select("word", "t", "inc", F.lit(None).cast("bigint").alias("request_id"))
+    )
+    requests = R.requests_for(_calls(spark, base_dir), "words").join(
+        _calls(spark, base_dir).select("request_id", "received_at").dropDuplicates(["request_id"]), "request_id")
+    probes = R.probe_words(requests).join(requests.select("request_id", "received_at"), "request_id").select(
+        "word", (_instant("received_at") + 1).alias("t"), F.lit(0).cast("bigint").alias("inc"), "request_id")
+    merged = running(increments.unionByName(probes), ["t"], F.col("inc"), "sum", "as_of", partition_cols=["word"])
+    answered = merged.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        F.sum("as_of").cast("bigint").alias("sum"), F.count(F.lit(1)).alias("words"))
+    return requests.select("request_id").join(answered, "request_id", "left").select(
+        "request_id", F.coalesce("sum", F.lit(0)).cast("bigint").alias("sum"),
+        F.coalesce("words", F.lit(0)).cast("bigint").alias("words"))
