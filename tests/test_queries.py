@@ -52,3 +52,17 @@ def test_query_matches_sql(spark, data_dir, sf, name, query, sql):
     df = query(spark, base)
     got = Counter(tuple(_norm(v) for v in row) for row in df.collect())
     assert got == want
+
+
+def test_request_dispatch_routes_every_request(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    base = os.path.join(data_dir, "sf0.01")
+    replies = requests.request_dispatch(spark, base)
+    calls = spark.read.parquet(f"{base}/call_requests.parquet")
+    assert replies.count() == calls.select("request_id").distinct().count()
+    assert replies.groupBy("request_id").count().where("count > 1").count() == 0
+    exclaim = replies.where(F.col("fn") == "exclaim").collect()
+    assert all(r["reply"] == (None if r["args"] is None else r["args"] + "!!!") for r in exclaim)
+    sums = {r["request_id"]: str(r["sum"]) for r in requests.word_count_lookup(spark, base).collect()}
+    assert {r["request_id"]: r["reply"] for r in replies.where(F.col("fn") == "words").collect()} == sums
