@@ -86,7 +86,7 @@ def test_upsert_insert_delete(spark):
 
 
 def _fold(start, changes):
-    """Sequential reference: apply the log one change at a time."""
+    """Sequential model: apply the log one change at a time."""
     coll = dict(start)
     for seq, action, i, name, school, inter, fields in sorted(changes):
         if len(i) != 24 or any(c not in "0123456789abcdefABCDEF" for c in i):
