@@ -18,10 +18,11 @@ raw changes into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.parse import normalize_hex_id
+from streamtally.operators.ordering import running
 
 DOC_COLUMNS = ["id", "name", "school", "interests"]
 INTERESTS_TYPE = "struct<game:string,ball:string>"
@@ -188,17 +189,20 @@ def patch(table: DataFrame, patches: DataFrame, seq_col: str = "change_seq") ->
     valid = req.where(F.col("nid").isNotNull()).join(existing, "nid", "left_semi")
     assigned = _leaf_assignments(valid, seq_col)
 
-    base = _doc_leaves(table, F.lower("id")).withColumn("seq", F.lit(None).cast("bigint"))
+    base = _doc_leaves(table, F.lower("id"))
     # Previous value of each assigned leaf: the last earlier assignment, else the
-    # document's own value.  Per (id, leaf) ordered by patch sequence.
-    w = Window.partitionBy("nid", "leaf").orderBy(F.col("seq").asc_nulls_first())
-    stepped, assigned = assigned, assigned.drop("step")
-    history = assigned.unionByName(base.join(assigned.select("nid", "leaf").distinct(), ["nid", "leaf"], "left_semi"))
+    # document's own value.  "Last earlier" is the running maximum of (step, value)
+    # over strictly earlier steps, bucketed so a popular id is spread over tasks.
+    touched = assigned.select("nid", "leaf").distinct()
+    history = assigned.select("nid", "leaf", "v", "seq", "step").unionByName(
+        base.join(touched, ["nid", "leaf"], "left_semi").select(
+            "nid", "leaf", "v", F.lit(None).cast("bigint").alias("seq"), F.lit(-1).cast("bigint").alias("step")))
+    prior = running(history, ["step"], F.struct("step", "v"), "max", "_prev", partition_cols=["nid", "leaf"],
+                    inclusive=False)
     changed = (
-        history.withColumn("_prev", F.lag("v").over(w))
-        .where(F.col("seq").isNotNull())
+        prior.where(F.col("seq").isNotNull())
         .groupBy(F.col("nid").alias("_cnid"), F.col("seq").alias("_cseq"))
-        .agg(F.max((~F.col("v").eqNullSafe(F.col("_prev"))).cast("int")).alias("_mod"))
+        .agg(F.max((~F.col("v").eqNullSafe(F.col("_prev.v"))).cast("int")).alias("_mod"))
     )
     report = (
         req.join(existing, "nid", "left")
@@ -210,8 +214,8 @@ def patch(table: DataFrame, patches: DataFrame, seq_col: str = "change_seq") ->
         )
     )
 
-    final_leaves = base.drop("seq").withColumn("_rank", F.lit(0).cast("bigint")).unionByName(
-        stepped.select("nid", "leaf", "v", (F.col("step") + 2).alias("_rank"))
+    final_leaves = base.withColumn("_rank", F.lit(0).cast("bigint")).unionByName(
+        assigned.select("nid", "leaf", "v", (F.col("step") + 2).alias("_rank"))
     )
     latest = final_leaves.groupBy("nid", "leaf").agg(F.max_by("v", "_rank").alias("v"))
     return _assemble(latest), report
