@@ -47,23 +47,33 @@ def impression_dedup_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.spend_by_key(I.parse_impressions(I.drop_redelivered(_log(spark, base_dir))))
 
 
+def _replayed_log(spark: SparkSession, base_dir: str, label: str, batch_rows: int) -> tuple[str, DataFrame]:
+    """The impression log written as ordered replay batches and read back as a stream."""
+    root = new_work_dir(spark, label)
+    log = _log(spark, base_dir).select("seq", "record")
+    jobs.replay_to_folder(spark, log, ["seq"], batch_rows, f"{root}/replay")
+    return root, jobs.replay_stream(spark, f"{root}/replay", log.schema)
+
+
 def replay_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The impression log cut into ordered micro-batches of at most 1,000 rows."""
-    batched = jobs.assign_batches(_log(spark, base_dir), ["seq"], REPLAY_BATCH_ROWS)
-    return batched.select("batch_id", "seq", "record")
+    """The impression log fed as ordered micro-batches of at most 1,000 rows; returns
+    every delivered row with the batch that carried it."""
+    root, stream = _replayed_log(spark, base_dir, "replay-batches", REPLAY_BATCH_ROWS)
+    jobs.land_each_batch(stream, lambda batch, _id: batch, f"{root}/delivered", f"{root}/checkpoint")
+    return jobs.landed_batches(spark, f"{root}/delivered").select("batch_id", "seq", "record")
 
 
 def count_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows in each replayed micro-batch of the impression log."""
-    batched = jobs.assign_batches(_log(spark, base_dir), ["seq"], REPLAY_BATCH_ROWS)
-    return batched.groupBy("batch_id").agg(F.count(F.lit(1)).alias("count"))
+    """Rows counted inside each replayed micro-batch of the impression log, from zero
+    for every batch."""
+    root, stream = _replayed_log(spark, base_dir, "count-per-batch", REPLAY_BATCH_ROWS)
+    jobs.land_each_batch(stream, lambda batch, _id: batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("count")),
+                         f"{root}/counts", f"{root}/checkpoint")
+    return jobs.landed_batches(spark, f"{root}/counts").select("batch_id", "count")
 
 
 def _replayed_spend(spark: SparkSession, base_dir: str, label: str) -> tuple[str, ChangelogTable]:
-    root = new_work_dir(spark, label)
-    log = _log(spark, base_dir).select("seq", "record")
-    jobs.replay_to_folder(spark, log, ["seq"], SPEND_REPLAY_BATCH_ROWS, f"{root}/replay")
-    stream = jobs.replay_stream(spark, f"{root}/replay", log.schema)
+    root, stream = _replayed_log(spark, base_dir, label, SPEND_REPLAY_BATCH_ROWS)
     state = ChangelogTable(f"{root}/state", ["key"], ["total", "count"])
     jobs.persistent_spend(stream, state, f"{root}/rejects", f"{root}/checkpoint")
     return root, state

@@ -10,7 +10,7 @@ from streamtally.operators import requests as R
 from streamtally.operators import impressions as I
 from streamtally.functions.text import decode_utf8, split_nonempty
 from streamtally.operators.ordering import running
-from streamtally.plans.common import SENTENCES, table, topic
+from streamtally.plans.common import SENTENCES, table, table_stream, topic
 from streamtally.session import new_work_dir
 from streamtally.sources.topics import resume
 from streamtally.streaming import jobs
@@ -106,8 +106,12 @@ def drop_missing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    updates = table(spark, base_dir, "location_updates")
-    return updates.groupBy("userid").agg(F.max_by("location", "seq").alias("location"))
+    """Latest location per user, kept by a stream over the updates that writes the
+    changed users of every micro-batch to a state table in bulk."""
+    root = new_work_dir(spark, "locations")
+    state = ChangelogTable(f"{root}/state", ["userid"], ["location", "seq"])
+    jobs.persistent_locations(table_stream(spark, base_dir, "location_updates"), state, f"{root}/checkpoint")
+    return state.current(spark, jobs.LOCATION_STATE).select("userid", "location")
 
 
 def location_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ LANDING_GROUP = "landing-raw"
 LANDING_MIN_RECORDS = 200
 LANDING_MAX_DELAY = "30s"
 PUBLISH_TOPIC = "impressions"
+CHANGELOG_TOPIC = "sentence-word-counts"
 
 # Unread records per stored position, in DuckDB SQL.
 CONSUMER_LAG_SQL = """
@@ -84,8 +85,9 @@ def topic_word_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running counts of the sentences topic split at non-word characters, published
     per micro-batch as changelog messages; returns the last value per key."""
     root = new_work_dir(spark, "topic-word-changelog")
-    state = ChangelogTable(f"{root}/changelog", ["key"], ["value"])
-    jobs.publish_count_changes(topic(spark, base_dir, [SENTENCES], stream=True), state, f"{root}/checkpoint")
+    state = ChangelogTable(f"{root}/changelog", ["key"], jobs.MESSAGE_VALUES)
+    jobs.publish_count_changes(topic(spark, base_dir, [SENTENCES], stream=True), state, f"{root}/checkpoint",
+                               CHANGELOG_TOPIC)
     return state.current(spark, jobs.MESSAGE_STATE).select("key", "value")
 
 

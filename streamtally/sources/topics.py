@@ -153,3 +153,17 @@ def count_changelog(counts: DataFrame, word_col: str = "word", count_col: str =
     count as 8 bytes, big-endian two's complement."""
     value = F.unhex(F.lpad(F.hex(F.col(count_col).cast("bigint")), 16, "0"))
     return counts.select(encode_utf8(word_col).alias("key"), value.alias("value"))
+
+
+def as_topic_records(messages: DataFrame, topic: str) -> DataFrame:
+    """``(key, value)`` messages in the full topic-record schema, for a folder that
+    stands in for an output topic; partition, offset and timestamps are left to the
+    topic and stay null."""
+    return messages.select(
+        "key", "value",
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("int").alias("timestampType"),
+    )

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from streamtally.functions.text import decode_utf8, plain_tokens, tokenizer
 from streamtally.operators.impressions import parse_impressions
 from streamtally.operators.ordering import ordered_rank
-from streamtally.sources.topics import count_changelog, decode_records
+from streamtally.sources.topics import TOPIC_SCHEMA, as_topic_records, count_changelog, decode_records
 from streamtally.streaming.state import ChangelogTable
 
 WORD_STATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -29,7 +29,9 @@ SPEND_STATE = T.StructType([
     T.StructField("total", T.DecimalType(28, 6)),
     T.StructField("count", T.LongType()),
 ])
-MESSAGE_STATE = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
+# Changelog messages kept in the topic-record schema, keyed by ``key``.
+MESSAGE_STATE = TOPIC_SCHEMA
+MESSAGE_VALUES = ["value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
 def run_until_drained(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> None:
@@ -83,6 +85,26 @@ def persistent_spend(log: DataFrame, table: ChangelogTable, rejects_path: str, c
     run_until_drained(writer, f"{checkpoint_root}/rejects", trigger)
 
 
+LOCATION_STATE = T.StructType([
+    T.StructField("userid", T.LongType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
+
+def latest_per_key(updates: DataFrame, key: str, value: str, seq: str) -> DataFrame:
+    """Running ``(key, value, seq)``: per key, the value of its update with the highest
+    ``seq`` (a null value is kept as null).  Works on batch and streaming input."""
+    return updates.groupBy(key).agg(F.max_by(value, seq).alias(value), F.max(seq).alias(seq))
+
+
+def persistent_locations(updates: DataFrame, table: ChangelogTable, checkpoint: str,
+                         trigger: dict | None = None) -> None:
+    """Keep each user's latest location from a stream of updates; every micro-batch
+    writes the users it changed to ``table`` in one bulk write."""
+    persist_aggregate(latest_per_key(updates, "userid", "location", "seq"), table, checkpoint, trigger)
+
+
 def spend_state(table: ChangelogTable, spark: SparkSession) -> DataFrame:
     """Current ``(key, total, count)`` of a spend table, totals as doubles."""
     cur = table.current(spark, SPEND_STATE)
@@ -139,11 +161,13 @@ def replay_stream(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 # -- topic changelogs, snapshots and landing ----------------------------------------------------
 
 
-def publish_count_changes(records: DataFrame, table: ChangelogTable, checkpoint: str,
+def publish_count_changes(records: DataFrame, table: ChangelogTable, checkpoint: str, out_topic: str,
                           tokenizer_name: str = "nonword", trigger: dict | None = None) -> None:
-    """Running word counts published as changelog messages: per micro-batch, every
-    word whose count changed, as ``(key bytes, 8-byte big-endian count)``."""
-    messages = count_changelog(word_counts_of_values(records, tokenizer_name))
+    """Running word counts published as changelog messages on ``out_topic``: per
+    micro-batch, every word whose count changed, as ``(key bytes, 8-byte big-endian
+    count)`` in the topic-record schema.  ``table`` is keyed by ``key`` with
+    :data:`MESSAGE_VALUES` as values."""
+    messages = as_topic_records(count_changelog(word_counts_of_values(records, tokenizer_name)), out_topic)
     persist_aggregate(messages, table, checkpoint, trigger)
 
 
@@ -192,12 +216,19 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
     return first.select("topic", "partition", "offset", "_r.key", "_r.value", "_r.timestamp", "_r.batch_id")
 
 
-def answer_stream(requests: DataFrame, answer: Callable[[DataFrame, int], DataFrame], out_root: str,
-                  checkpoint: str, trigger: dict | None = None) -> None:
-    """Answer each micro-batch of a request stream with ``answer(batch, batch_id)`` and
-    land the replies in ``out_root/batch_id=N`` (rewritten on retry)."""
+def land_each_batch(stream: DataFrame, transform: Callable[[DataFrame, int], DataFrame], out_root: str,
+                    checkpoint: str, trigger: dict | None = None) -> None:
+    """Apply ``transform(batch, batch_id)`` to every micro-batch of ``stream`` (for
+    example: answer a batch of requests against the current state, or count the rows
+    of a replayed batch) and land the result in ``out_root/micro_batch=N``, rewritten
+    if the batch is retried."""
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        transform(batch, batch_id).write.mode("overwrite").parquet(f"{out_root}/micro_batch={batch_id}")
+
+    run_until_drained(stream.writeStream.foreachBatch(land), checkpoint, trigger)
 
-    def reply(batch: DataFrame, batch_id: int) -> None:
-        answer(batch, batch_id).write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
 
-    run_until_drained(requests.writeStream.foreachBatch(reply), checkpoint, trigger)
+def landed_batches(spark: SparkSession, out_root: str) -> DataFrame:
+    """Everything landed by :func:`land_each_batch`, with the ``micro_batch`` id."""
+    return spark.read.option("basePath", out_root).parquet(f"{out_root}/micro_batch=*")
