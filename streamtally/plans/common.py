@@ -11,6 +11,9 @@ from streamtally.sources.topics import subscribe
 
 SENTENCES = "sentences"
 NOTICES = "notices"
+# State tables fold a snapshot every this many committed micro-batches, so reading
+# the current state scans at most this many batch folders beyond the snapshot.
+STATE_COMPACT_EVERY = 100
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import impressions as I
 from streamtally.operators import requests as R
-from streamtally.plans.common import table
+from streamtally.plans.common import STATE_COMPACT_EVERY, table
 from streamtally.session import new_work_dir
 from streamtally.streaming import jobs
 from streamtally.streaming.state import ChangelogTable
@@ -74,7 +74,7 @@ def count_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _replayed_spend(spark: SparkSession, base_dir: str, label: str) -> tuple[str, ChangelogTable]:
     root, stream = _replayed_log(spark, base_dir, label, SPEND_REPLAY_BATCH_ROWS)
-    state = ChangelogTable(f"{root}/state", ["key"], ["total", "count"])
+    state = ChangelogTable(f"{root}/state", ["key"], ["total", "count"], compact_every=STATE_COMPACT_EVERY)
     jobs.persistent_spend(stream, state, f"{root}/rejects", f"{root}/checkpoint")
     return root, state
 

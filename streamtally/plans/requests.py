@@ -10,7 +10,7 @@ from streamtally.operators import requests as R
 from streamtally.operators import impressions as I
 from streamtally.functions.text import decode_utf8, split_nonempty
 from streamtally.operators.ordering import running
-from streamtally.plans.common import SENTENCES, table, table_stream, topic
+from streamtally.plans.common import STATE_COMPACT_EVERY, SENTENCES, table, table_stream, topic
 from streamtally.session import new_work_dir
 from streamtally.sources.topics import resume
 from streamtally.streaming import jobs
@@ -74,7 +74,7 @@ def word_count_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word requests answered with the summed counts of their words, against the
     word-count state table kept by a restart-safe stream over the sentences topic."""
     root = new_work_dir(spark, "word-count-lookup")
-    state = ChangelogTable(f"{root}/state", ["word"], ["count"])
+    state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
     jobs.persistent_word_count(topic(spark, base_dir, [SENTENCES], stream=True), state, f"{root}/checkpoint")
     requests = R.requests_for(_calls(spark, base_dir), "words")
     return R.request_sum(requests, jobs.word_state(state, spark))
@@ -86,7 +86,7 @@ def topic_word_count_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "topic-word-count-lookup")
     stream = resume(topic(spark, base_dir, [SENTENCES], stream=True), table(spark, base_dir, "consumer_offsets"),
                     LOOKUP_GROUP, start="earliest")
-    state = ChangelogTable(f"{root}/state", ["word"], ["count"])
+    state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
     jobs.persistent_word_count(stream, state, f"{root}/checkpoint", tokenizer_name="strip_newlines")
     requests = R.requests_for(_calls(spark, base_dir), "words")
     return R.request_sum(requests, jobs.word_state(state, spark))
@@ -109,7 +109,7 @@ def _locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest location per user, kept by a stream over the updates that writes the
     changed users of every micro-batch to a state table in bulk."""
     root = new_work_dir(spark, "locations")
-    state = ChangelogTable(f"{root}/state", ["userid"], ["location", "seq"])
+    state = ChangelogTable(f"{root}/state", ["userid"], ["location", "seq"], compact_every=STATE_COMPACT_EVERY)
     jobs.persistent_locations(table_stream(spark, base_dir, "location_updates"), state, f"{root}/checkpoint")
     return state.current(spark, jobs.LOCATION_STATE).select("userid", "location")
 

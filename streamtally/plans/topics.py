@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.plans.common import NOTICES, SENTENCES, table, topic
+from streamtally.plans.common import STATE_COMPACT_EVERY, NOTICES, SENTENCES, table, topic
 from streamtally.session import new_work_dir
 from streamtally.sources import topics as T
 from streamtally.streaming import jobs
@@ -46,10 +46,17 @@ def topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records group tally-words reads from its stored positions, starting at the
-    latest offset where it has none."""
-    records = topic(spark, base_dir, [SENTENCES, NOTICES])
+    latest offset where it has none.
+
+    The records are read as a stream whose checkpoint keeps the positions reached, so
+    a restart continues after the last committed batch.
+    """
+    root = new_work_dir(spark, "topic-resume")
+    records = topic(spark, base_dir, [SENTENCES, NOTICES], stream=True)
     chosen = T.resume(records, table(spark, base_dir, "consumer_offsets"), RESUME_GROUP, start=T.LATEST)
-    return chosen.select("topic", "partition", "offset", "key", "value")
+    raw = chosen.select("topic", "partition", "offset", "key", "value")
+    jobs.land_each_batch(raw, lambda batch, _id: batch, f"{root}/read", f"{root}/checkpoint")
+    return jobs.landed_batches(spark, f"{root}/read").select("topic", "partition", "offset", "key", "value")
 
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,7 +92,7 @@ def topic_word_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running counts of the sentences topic split at non-word characters, published
     per micro-batch as changelog messages; returns the last value per key."""
     root = new_work_dir(spark, "topic-word-changelog")
-    state = ChangelogTable(f"{root}/changelog", ["key"], jobs.MESSAGE_VALUES)
+    state = ChangelogTable(f"{root}/changelog", ["key"], jobs.MESSAGE_VALUES, compact_every=STATE_COMPACT_EVERY)
     jobs.publish_count_changes(topic(spark, base_dir, [SENTENCES], stream=True), state, f"{root}/checkpoint",
                                CHANGELOG_TOPIC)
     return state.current(spark, jobs.MESSAGE_STATE).select("key", "value")
@@ -94,7 +101,7 @@ def topic_word_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 def persistent_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sentences topic folded into a restart-safe word-count state table."""
     root = new_work_dir(spark, "persistent-count")
-    state = ChangelogTable(f"{root}/state", ["word"], ["count"])
+    state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
     jobs.persistent_word_count(topic(spark, base_dir, [SENTENCES], stream=True), state, f"{root}/checkpoint")
     return jobs.word_state(state, spark).select("word", "count")
 

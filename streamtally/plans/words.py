@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.operators import words as W
-from streamtally.plans.common import NOTICES, SENTENCES, table, table_stream, topic
+from streamtally.plans.common import STATE_COMPACT_EVERY, NOTICES, SENTENCES, table, table_stream, topic
 from streamtally.sources.files import read_lines
 from streamtally.sources.topics import resume
 from streamtally.session import new_work_dir
@@ -105,7 +105,7 @@ def topic_word_report(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "topic-word-report")
     records = resume(topic(spark, base_dir, [SENTENCES], stream=True), table(spark, base_dir, "consumer_offsets"),
                      REPORT_GROUP, start="earliest")
-    state = ChangelogTable(f"{root}/state", ["word"], ["count"])
+    state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
     jobs.persistent_word_count(records, state, f"{root}/checkpoint", tokenizer_name="lower")
     counts = jobs.word_state(state, spark).select("word", "count")
     W.write_report(counts, f"{root}/report", " : ")
@@ -146,7 +146,7 @@ def replayed_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """File lines replayed in order as 10,000-line micro-batches into a persistent
     space-split word count; returns the state after the last batch."""
     root, stream = _replayed_lines(spark, base_dir, "replayed-line-counts")
-    state = ChangelogTable(f"{root}/state", ["word"], ["count"])
+    state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
     jobs.persist_aggregate(_plain_counts(stream), state, f"{root}/checkpoint")
     return jobs.word_state(state, spark).select("word", "count")
 
@@ -155,19 +155,16 @@ def batch_word_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     """The update-mode changelog of the replayed word count: per batch, the running
     count of every word that batch changed."""
     root, stream = _replayed_lines(spark, base_dir, "batch-word-deltas")
-    state = ChangelogTable(f"{root}/state", ["word"], ["count"])
+    state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
     jobs.persist_aggregate(_plain_counts(stream), state, f"{root}/checkpoint")
     return state.changes(spark, jobs.WORD_STATE).select("batch_id", "word", "count")
 
 
 def state_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The replayed word-count changelog folded into snapshots every 10 completed
-    batches; returns the current state ``(word, count, batch_id)``."""
+    """The replayed word-count changelog, folded into a snapshot every 10 completed
+    batches while the stream runs; returns the current state ``(word, count,
+    batch_id)``: the newest snapshot plus the later batch folders."""
     root, stream = _replayed_lines(spark, base_dir, "state-compaction")
-    state = ChangelogTable(f"{root}/state", ["word"], ["count"])
+    state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=SNAPSHOT_EVERY)
     jobs.persist_aggregate(_plain_counts(stream), state, f"{root}/checkpoint")
-    last = state.committed(spark).agg(F.max("batch_id")).first()[0]
-    if last is not None:
-        for upto in range(SNAPSHOT_EVERY - 1, int(last) + 1, SNAPSHOT_EVERY):
-            state.compact(spark, jobs.WORD_STATE, upto)
     return jobs.word_state(state, spark).select("word", "count", "batch_id")

@@ -28,12 +28,17 @@ class ChangelogTable:
     """Keyed state stored as ``changes/batch_id=N`` folders plus commit markers.
 
     ``keys`` name the key columns and ``values`` the value columns of a state row.
+    With ``compact_every=k``, every k-th committed batch also folds a snapshot, so
+    reading the current state never scans more than k batch folders past it.
     """
 
-    def __init__(self, root: str, keys: Sequence[str], values: Sequence[str]):
+    def __init__(self, root: str, keys: Sequence[str], values: Sequence[str], compact_every: int | None = None):
+        if compact_every is not None and compact_every < 1:
+            raise ValueError("compact_every must be positive")
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
+        self.compact_every = compact_every
 
     @property
     def changes_path(self) -> str:
@@ -54,12 +59,13 @@ class ChangelogTable:
         applied once.
         """
         spark = changed.sparkSession
-        changed.select(*self.keys, *self.values).write.mode("overwrite").parquet(
-            f"{self.changes_path}/batch_id={batch_id}"
-        )
+        rows = changed.select(*self.keys, *self.values)
+        rows.write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
         spark.createDataFrame([(int(batch_id),)], _MARKER_SCHEMA).write.mode("overwrite").parquet(
             f"{self.commits_path}/batch_id={batch_id}"
         )
+        if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
+            self.compact(spark, rows.schema, int(batch_id))
 
     def committed(self, spark: SparkSession) -> DataFrame:
         """Ids of the committed batches."""

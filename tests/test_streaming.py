@@ -108,3 +108,18 @@ def test_running_tally_stream_equals_batch(spark, scratch):
     want = sorted(tuple(r) for r in batch.select("seq", "word", "count", "global_count").collect())
     assert got == want
     assert [g for _, _, _, g in got] == list(range(1, 25))
+
+
+def test_compaction_during_stream_keeps_the_state(spark, scratch):
+    lines = [f"w{i % 7} x{i % 3} y" for i in range(60)]
+    folder = f"{scratch}/in"
+    _write_batches(spark, folder, [lines[i:i + 5] for i in range(0, 60, 5)])
+    plain = ChangelogTable(f"{scratch}/plain", ["word"], ["count"])
+    packed = ChangelogTable(f"{scratch}/packed", ["word"], ["count"], compact_every=4)
+    jobs.persist_aggregate(_counts(_stream(spark, folder)), plain, f"{scratch}/cp1")
+    jobs.persist_aggregate(_counts(_stream(spark, folder)), packed, f"{scratch}/cp2")
+    snaps = spark.read.parquet(f"{packed.snapshots_path}/done/*").select("upto").collect()
+    assert sorted(r["upto"] for r in snaps) == [3, 7, 11]
+    want = sorted(tuple(r) for r in jobs.word_state(plain, spark).collect())
+    assert sorted(tuple(r) for r in jobs.word_state(packed, spark).collect()) == want
+    assert dict((w, c) for w, c, _ in want)["y"] == 60
