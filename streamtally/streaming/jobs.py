@@ -119,16 +119,25 @@ def word_state(table: ChangelogTable, spark: SparkSession) -> DataFrame:
 # -- replaying stored tables as micro-batches -------------------------------------------------
 
 
-def assign_batches(df: DataFrame, order_cols: list[str], batch_size: int) -> DataFrame:
-    """``batch_id`` for every row: rows ranked 1..N in ``order_cols`` order, batch
-    ``b`` holding ranks ``b*batch_size+1`` to ``(b+1)*batch_size``."""
-    if batch_size < 1:
-        raise ValueError("batch size must be positive")
+def assign_batches(df: DataFrame, order_cols: list[str], batch_size: int, cycles: int = 1) -> DataFrame:
+    """``batch_id`` (and ``cycle``) for every row fed ``cycles`` times: within a cycle
+    rows are ranked 1..N in ``order_cols`` order and batch ``b`` of the cycle holds
+    ranks ``b*batch_size+1`` to ``(b+1)*batch_size``; no batch spans two cycles, so
+    cycle ``c`` continues the batch ids after the last batch of cycle ``c - 1``."""
+    if batch_size < 1 or cycles < 1:
+        raise ValueError("batch size and cycles must be positive")
     ranked = ordered_rank(df, order_cols, rank_col="_rank")
-    return ranked.withColumn("batch_id", F.floor((F.col("_rank") - 1) / F.lit(batch_size)).cast("bigint")).drop("_rank")
+    within = F.floor((F.col("_rank") - 1) / F.lit(batch_size)).cast("bigint")
+    if cycles == 1:
+        return ranked.withColumn("batch_id", within).drop("_rank")
+    rows = df.count()
+    per_cycle = -(-rows // batch_size)
+    repeated = ranked.withColumn("cycle", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(cycles - 1).cast("bigint"))))
+    return repeated.withColumn("batch_id", F.col("cycle") * F.lit(per_cycle) + within).drop("_rank")
 
 
-def replay_to_folder(spark: SparkSession, df: DataFrame, order_cols: list[str], batch_size: int, root: str) -> int:
+def replay_to_folder(spark: SparkSession, df: DataFrame, order_cols: list[str], batch_size: int, root: str,
+                     cycles: int = 1) -> int:
     """Write ``df`` as ordered replay batches under ``root``: one single-file folder per
     batch, written in batch order so a file stream source (ordered by modification
     time, one file per trigger) delivers batch ``b`` as micro-batch ``b``.
@@ -137,7 +146,10 @@ def replay_to_folder(spark: SparkSession, df: DataFrame, order_cols: list[str],
     reads only its partition.  Returns the number of batches.
     """
     staged = f"{root}/_staged"
-    assign_batches(df, order_cols, batch_size).write.mode("overwrite").partitionBy("batch_id").parquet(staged)
+    batched = assign_batches(df, order_cols, batch_size, cycles)
+    if "cycle" in batched.columns:
+        batched = batched.drop("cycle")
+    batched.write.mode("overwrite").partitionBy("batch_id").parquet(staged)
     stage = spark.read.parquet(staged)
     batches = stage.agg(F.max("batch_id")).first()[0]
     n = 0 if batches is None else int(batches) + 1

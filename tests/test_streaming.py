@@ -123,3 +123,27 @@ def test_compaction_during_stream_keeps_the_state(spark, scratch):
     want = sorted(tuple(r) for r in jobs.word_state(plain, spark).collect())
     assert sorted(tuple(r) for r in jobs.word_state(packed, spark).collect()) == want
     assert dict((w, c) for w, c, _ in want)["y"] == 60
+
+
+def test_assign_batches_cycles_do_not_share_batches(spark):
+    df = spark.createDataFrame([(i, f"r{i}") for i in range(7)], "seq long, record string")
+    got = sorted((r["cycle"], r["batch_id"], r["seq"]) for r in jobs.assign_batches(df, ["seq"], 3, cycles=2).collect())
+    want = sorted((c, c * 3 + i // 3, i) for c in range(2) for i in range(7))
+    assert got == want
+
+
+def test_location_stream_latest_arrival_wins(spark, scratch):
+    schema = "seq long, userid long, location string"
+    batches = [[(0, 1, "Oslo"), (1, 2, "Lima")],
+               [(2, 1, "Rome"), (2, 1, "Rome"), (3, 3, None)],
+               [(4, 2, "lima "), (5, 3, "")]]
+    folder = f"{scratch}/updates"
+    for b, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{b:04d}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(folder)
+    state = ChangelogTable(f"{scratch}/state", ["userid"], ["location", "seq"])
+    jobs.persistent_locations(stream, state, f"{scratch}/cp")
+    got = {r["userid"]: r["location"] for r in state.current(spark, jobs.LOCATION_STATE).collect()}
+    assert got == {1: "Rome", 2: "lima ", 3: ""}
+    assert state.committed(spark).count() == 3
