@@ -27,14 +27,14 @@ SAMPLE_ROWS = 20_000
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def _linear_bucket(df: DataFrame, col: str, rows_per_bucket: int) -> Column:
+def _linear_bucket(df: DataFrame, col: str, rows_per_bucket: int) -> tuple[Column, int]:
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     buckets = max(1, math.ceil((n or 0) / rows_per_bucket))
     if lo is None or buckets == 1 or hi == lo:
-        return F.lit(0)
+        return F.lit(0), 1
     width = (hi - lo) // buckets + 1
-    return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int")
+    return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int"), buckets
 
 
 def _tree(keys: Column, bounds: list[Column], lo: int, hi: int) -> Column:
@@ -45,22 +45,23 @@ def _tree(keys: Column, bounds: list[Column], lo: int, hi: int) -> Column:
     return F.when(keys < bounds[mid], _tree(keys, bounds, lo, mid)).otherwise(_tree(keys, bounds, mid + 1, hi))
 
 
-def _sampled_bucket(df: DataFrame, cols: list[str], rows_per_bucket: int) -> Column:
+def _sampled_bucket(df: DataFrame, cols: list[str], rows_per_bucket: int) -> tuple[Column, int]:
     n = df.count()
     buckets = min(MAX_TREE_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
     if buckets == 1:
-        return F.lit(0)
+        return F.lit(0), 1
     fraction = min(1.0, SAMPLE_ROWS / n)
     keys = df.select(F.struct(*cols).alias("k")).sample(fraction=fraction, seed=17).limit(SAMPLE_ROWS)
     sample = sorted(tuple(r["k"]) for r in keys.collect())
     step = len(sample) / buckets
     bounds = sorted({sample[int(i * step)] for i in range(1, buckets)})
     literals = [F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(cols, b)]) for b in bounds]
-    return _tree(F.struct(*cols), literals, 0, len(literals))
+    return _tree(F.struct(*cols), literals, 0, len(literals)), len(literals) + 1
 
 
-def order_buckets(df: DataFrame, order_cols: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
-    """A deterministic bucket index that grows with ``order_cols``."""
+def order_buckets(df: DataFrame, order_cols: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[Column, int]:
+    """A deterministic bucket index that grows with ``order_cols``, and the number of
+    buckets.  One bucket means the whole frame holds at most ``rows_per_bucket`` rows."""
     if len(order_cols) == 1 and isinstance(df.schema[order_cols[0]].dataType, _NUMERIC):
         return _linear_bucket(df, order_cols[0], rows_per_bucket)
     return _sampled_bucket(df, order_cols, rows_per_bucket)
@@ -86,14 +87,19 @@ def running(
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     part = list(partition_cols or [])
-    b = df.withColumn("_bucket", order_buckets(df, order_cols, rows_per_bucket)).withColumn("_value", value)
+    frame_end = 0 if inclusive else -1
+    bucket, buckets = order_buckets(df, order_cols, rows_per_bucket)
+    if buckets == 1:
+        # The frame holds at most one bucket of rows: number them in one pass.
+        whole = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.withColumn(out, agg(value).over(whole))
+    b = df.withColumn("_bucket", bucket).withColumn("_value", value)
     per_bucket = b.groupBy(*part, "_bucket").agg(agg("_value").alias("_bucket_agg"))
     earlier = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*part, "_bucket", agg("_bucket_agg").over(earlier).alias("_carried"))
     if not part:
         # One row per bucket: the bucket count is fixed before the job runs.
         carried = F.broadcast(carried)
-    frame_end = 0 if inclusive else -1
     within = Window.partitionBy(*part, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     local = agg("_value").over(within)
     if how == "sum":
@@ -133,7 +139,15 @@ def running_counts(
     counts are numbered inside it, and the offsets of earlier buckets (per key, and
     overall from a table with one row per bucket) are added.
     """
-    b = df.withColumn("_bucket", order_buckets(df, [order_col], rows_per_bucket))
+    bucket, buckets = order_buckets(df, [order_col], rows_per_bucket)
+    if buckets == 1:
+        # The frame holds at most one bucket of rows: number them in one pass.
+        return df.select(
+            "*",
+            F.row_number().over(Window.partitionBy(*key_cols).orderBy(order_col)).cast("bigint").alias(key_out),
+            F.row_number().over(Window.orderBy(order_col)).cast("bigint").alias(total_out),
+        )
+    b = df.withColumn("_bucket", bucket)
     per_key = b.groupBy(*key_cols, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(*key_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     key_offsets = per_key.select(*key_cols, "_bucket",
