@@ -15,6 +15,47 @@ from streamtally.streaming.state import ChangelogTable
 REPLAY_BATCH_ROWS = 1_000
 SPEND_REPLAY_BATCH_ROWS = 10_000
 
+# Every impression record parsed into key, exact price and reject reason, in DuckDB
+# SQL: the record is cut at underscores with the trailing-empty rule of Java's split,
+# the price piece is trimmed of characters up to U+0020, matched and cast with
+# rounding to decimal(18,6).
+IMPRESSIONS_PARSE_SQL = r"""
+WITH p AS (
+  SELECT seq, record,
+    CASE WHEN record IS NULL THEN NULL WHEN record = '' THEN [''] WHEN rtrim(record, '_') = '' THEN []
+         ELSE string_split(rtrim(record, '_'), '_') END AS parts
+  FROM impression_log),
+q AS (
+  SELECT seq, record, parts, regexp_replace(parts[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS piece FROM p),
+r AS (
+  SELECT seq, record, parts,
+    CASE WHEN len(parts) >= 3 AND regexp_full_match(piece, '[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(piece AS DECIMAL(18,6)) END AS price
+  FROM q)
+SELECT seq, record,
+  CASE WHEN price IS NOT NULL THEN parts[1] || '_' || parts[2] END AS key, price,
+  CASE WHEN record IS NULL THEN 'null record' WHEN len(parts) < 3 THEN 'too few parts'
+       WHEN price IS NULL THEN 'bad price' END AS error
+FROM r
+"""
+
+# Exact totals and record counts per accepted key, in DuckDB SQL.
+SPEND_BY_KEY_SQL = f"""
+SELECT key, sum(price)::DOUBLE AS total, count(*)::BIGINT AS count
+FROM ({IMPRESSIONS_PARSE_SQL}) WHERE error IS NULL GROUP BY key
+"""
+
+# Rejected rows and distinct rejected record strings per reason, in DuckDB SQL.
+IMPRESSION_REJECTS_SQL = f"""
+SELECT error, count(*)::BIGINT AS rows, count(DISTINCT record)::BIGINT AS records
+FROM ({IMPRESSIONS_PARSE_SQL}) WHERE error IS NOT NULL GROUP BY error
+"""
+
+# The impression log numbered into batches of 1,000 rows by sequence, in DuckDB SQL.
+REPLAY_BATCHES_SQL = """
+SELECT ((row_number() OVER (ORDER BY seq) - 1) // 1000)::BIGINT AS batch_id, seq, record FROM impression_log
+"""
+
 # Rows per replayed micro-batch of the impression log, in DuckDB SQL.
 COUNT_PER_BATCH_SQL = """
 SELECT batch_id, count(*)::BIGINT AS count FROM

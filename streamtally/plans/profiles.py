@@ -33,6 +33,29 @@ SELECT * FROM profiles WHERE id IN
   (SELECT lower(id) FROM profile_changes WHERE regexp_full_match(id, '[0-9a-fA-F]{24}'))
 """
 
+# Profiles plus the first insert of every new well-formed id, in DuckDB SQL.
+TABLE_INSERT_SQL = """
+WITH ins AS (
+  SELECT lower(id) AS id, name, school, interests FROM profile_changes
+  WHERE action = 'insert' AND regexp_full_match(id, '[0-9a-fA-F]{24}')
+  QUALIFY row_number() OVER (PARTITION BY lower(id) ORDER BY change_seq) = 1)
+SELECT id, name, school, interests FROM profiles
+UNION ALL
+SELECT id, name, school, interests FROM ins WHERE id NOT IN (SELECT lower(id) FROM profiles)
+"""
+
+# Profiles with the latest upsert per well-formed id replacing or adding the row, in
+# DuckDB SQL.
+TABLE_UPSERT_SQL = """
+WITH up AS (
+  SELECT lower(id) AS id, name, school, interests FROM profile_changes
+  WHERE action = 'upsert' AND regexp_full_match(id, '[0-9a-fA-F]{24}')
+  QUALIFY row_number() OVER (PARTITION BY lower(id) ORDER BY change_seq DESC) = 1)
+SELECT id, name, school, interests FROM profiles WHERE lower(id) NOT IN (SELECT id FROM up)
+UNION ALL
+SELECT id, name, school, interests FROM up
+"""
+
 # Profiles left after the well-formed delete requests, in DuckDB SQL.
 TABLE_DELETE_SQL = """
 SELECT * FROM profiles WHERE id NOT IN

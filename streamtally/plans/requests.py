@@ -23,6 +23,35 @@ EXCLAIM_REQUESTS_SQL = """
 SELECT DISTINCT request_id, args || '!!!' AS result FROM call_requests WHERE fn = 'exclaim'
 """
 
+# Sums of plus-separated 32-bit terms, or the reason there is none, in DuckDB SQL.
+ADD_REQUESTS_SQL = """
+WITH req AS (SELECT request_id, any_value(args) AS args FROM call_requests WHERE fn = 'add' GROUP BY request_id),
+t AS (SELECT request_id, args,
+        CASE WHEN args = '' THEN [''] WHEN rtrim(args, '+') = '' THEN []
+             ELSE string_split(rtrim(args, '+'), '+') END AS terms FROM req),
+v AS (SELECT request_id, args, terms,
+        list_transform(terms, lambda x: CASE WHEN regexp_full_match(x, '-?[0-9]+') THEN TRY_CAST(x AS INTEGER) END) AS vals
+      FROM t)
+SELECT request_id,
+  CASE WHEN args IS NULL OR len(terms) < 2 OR list_count(vals) < len(vals) THEN NULL
+       ELSE list_sum(list_transform(vals, lambda x: x::BIGINT))::BIGINT END AS result,
+  CASE WHEN args IS NULL OR len(terms) < 2 THEN 'fewer than two terms'
+       WHEN list_count(vals) < len(vals) THEN 'bad term' END AS error
+FROM v
+"""
+
+# Every user id named in a request with that user's latest location, in DuckDB SQL.
+LOCATION_LOOKUP_SQL = """
+WITH req AS (SELECT request_id, any_value(args) AS args FROM call_requests WHERE fn = 'userid' GROUP BY request_id),
+pieces AS (SELECT request_id, list_filter(string_split(args, ' '), lambda x: x <> '') AS w FROM req WHERE args IS NOT NULL),
+p AS (SELECT request_id, (i - 1)::INTEGER AS pos,
+             CASE WHEN regexp_full_match(w[i], '-?[0-9]+') THEN TRY_CAST(w[i] AS BIGINT) END AS userid
+      FROM pieces, range(1, len(w) + 1) r(i)),
+loc AS (SELECT userid, location FROM (SELECT DISTINCT seq, userid, location FROM location_updates)
+        QUALIFY row_number() OVER (PARTITION BY userid ORDER BY seq DESC) = 1)
+SELECT p.request_id, p.pos, p.userid, loc.location FROM p LEFT JOIN loc ON loc.userid = p.userid
+"""
+
 # Rows with a user id and a location, in DuckDB SQL.
 DROP_MISSING_SQL = """
 SELECT seq, userid, location, event_ts FROM location_updates WHERE userid IS NOT NULL AND location IS NOT NULL

@@ -31,6 +31,15 @@ WITH t AS (
 SELECT w AS word, count(*)::BIGINT AS count FROM (SELECT unnest(words) AS w FROM t) GROUP BY w
 """
 
+# Per-row running count of the row's word and of all rows, in sequence order, in
+# DuckDB SQL.
+TWO_STREAM_RUNNING_TALLY_SQL = """
+SELECT seq, stream_id, word,
+  row_number() OVER (PARTITION BY word ORDER BY seq)::BIGINT AS count,
+  row_number() OVER (ORDER BY seq)::BIGINT AS global_count
+FROM word_ticks WHERE stream_id IN (1, 2)
+"""
+
 # Space-split tokens with empty pieces dropped and their positions among kept tokens.
 TOKENS_PLAIN_SQL = """
 WITH t AS (SELECT path, line_no, list_filter(string_split(line, ' '), lambda x: x <> '') AS words FROM file_lines)

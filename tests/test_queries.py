@@ -24,6 +24,15 @@ CASES = [
     ("table_page", profiles.table_page, profiles.TABLE_PAGE_SQL),
     ("table_find_by_id", profiles.table_find_by_id, profiles.TABLE_FIND_BY_ID_SQL),
     ("table_delete", profiles.table_delete, profiles.TABLE_DELETE_SQL),
+    ("table_insert", profiles.table_insert, profiles.TABLE_INSERT_SQL),
+    ("table_upsert", profiles.table_upsert, profiles.TABLE_UPSERT_SQL),
+    ("two_stream_running_tally", words.two_stream_running_tally, words.TWO_STREAM_RUNNING_TALLY_SQL),
+    ("replay_batches", impressions.replay_batches, impressions.REPLAY_BATCHES_SQL),
+    ("impressions_parse", impressions.impressions_parse, impressions.IMPRESSIONS_PARSE_SQL),
+    ("spend_by_key", impressions.spend_by_key, impressions.SPEND_BY_KEY_SQL),
+    ("impression_rejects", impressions.impression_rejects, impressions.IMPRESSION_REJECTS_SQL),
+    ("add_requests", requests.add_requests, requests.ADD_REQUESTS_SQL),
+    ("location_lookup", requests.location_lookup, requests.LOCATION_LOOKUP_SQL),
 ]
 
 
@@ -46,7 +55,7 @@ def test_query_matches_sql(spark, data_dir, sf, name, query, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ["file_lines", "topic_records", "consumer_offsets", "impression_log", "call_requests",
-              "location_updates", "profiles", "profile_changes"]:
+              "location_updates", "profiles", "profile_changes", "word_ticks"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     want = Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
     df = query(spark, base)
