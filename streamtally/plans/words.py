@@ -40,14 +40,52 @@ SELECT seq, stream_id, word,
 FROM word_ticks WHERE stream_id IN (1, 2)
 """
 
-# Space-split tokens with empty pieces dropped and their positions among kept tokens.
-TOKENS_PLAIN_SQL = """
-WITH t AS (SELECT path, line_no, list_filter(string_split(line, ' '), lambda x: x <> '') AS words FROM file_lines)
-SELECT path, line_no, (i - 1)::INTEGER AS pos, words[i] AS token
-FROM t, range(1, len(words) + 1) r(i)
+
+
+def _token_rows_sql(words_expr: str) -> str:
+    """DuckDB SQL giving one ``(path, line_no, pos, token)`` row per element of the
+    list expression ``words_expr`` over ``file_lines``."""
+    return f"""
+WITH t AS (SELECT path, line_no, {words_expr} AS words FROM file_lines)
+SELECT path, line_no, (i - 1)::INTEGER AS pos, words[i] AS token FROM t, range(1, len(words) + 1) r(i)
 """
 
 
+def _java_split_sql(text: str, sep: str) -> str:
+    """DuckDB list expression splitting ``text`` at regex ``sep`` with Java's rules:
+    trailing separators are stripped first, an empty text gives one empty piece."""
+    stripped = f"regexp_replace({text}, '({sep})+$', '')"
+    return (f"(CASE WHEN {text} = '' THEN [''] WHEN {stripped} = '' THEN [] "
+            f"ELSE regexp_split_to_array({stripped}, '{sep}') END)")
+
+
+# Space-split tokens with empty pieces dropped and their positions among kept tokens,
+# in DuckDB SQL.
+TOKENS_PLAIN_SQL = _token_rows_sql("list_filter(string_split(line, ' '), lambda x: x <> '')")
+
+# Space-split pieces trimmed of characters up to U+0020, lower-cased, empty ones
+# dropped, in DuckDB SQL.
+TOKENS_NORMALIZED_SQL = _token_rows_sql(
+    r"list_filter(list_transform(string_split(line, ' '), "
+    r"lambda x: lower(regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))), lambda x: x <> '')")
+
+# Lower-cased lines split at spaces with Java's split rules, in DuckDB SQL.
+TOKENS_LOWER_SQL = _token_rows_sql(_java_split_sql("lower(line)", " "))
+
+# Lines with CR and LF deleted, split at spaces with Java's split rules, in DuckDB SQL.
+TOKENS_STRIP_NEWLINES_SQL = _token_rows_sql(_java_split_sql("replace(replace(line, chr(13), ''), chr(10), '')", " "))
+
+# Lower-cased lines split at runs outside ASCII word characters with Java's split
+# rules, in DuckDB SQL.
+TOKENS_NONWORD_SQL = _token_rows_sql(_java_split_sql("lower(line)", "[^A-Za-z0-9_]+"))
+
+# Word counts under each of the five tokenizers, in DuckDB SQL.
+TOKENIZER_WORD_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS tokenizer, token AS word, count(*)::BIGINT AS count FROM ({sql}) GROUP BY token"
+    for name, sql in [("plain", TOKENS_PLAIN_SQL), ("normalized", TOKENS_NORMALIZED_SQL), ("lower", TOKENS_LOWER_SQL),
+                      ("strip_newlines", TOKENS_STRIP_NEWLINES_SQL), ("nonword", TOKENS_NONWORD_SQL)])
+
+
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "file_lines")
 

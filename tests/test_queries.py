@@ -33,6 +33,11 @@ CASES = [
     ("impression_rejects", impressions.impression_rejects, impressions.IMPRESSION_REJECTS_SQL),
     ("add_requests", requests.add_requests, requests.ADD_REQUESTS_SQL),
     ("location_lookup", requests.location_lookup, requests.LOCATION_LOOKUP_SQL),
+    ("tokens_normalized", words.tokens_normalized, words.TOKENS_NORMALIZED_SQL),
+    ("tokens_lower", words.tokens_lower, words.TOKENS_LOWER_SQL),
+    ("tokens_strip_newlines", words.tokens_strip_newlines, words.TOKENS_STRIP_NEWLINES_SQL),
+    ("tokens_nonword", words.tokens_nonword, words.TOKENS_NONWORD_SQL),
+    ("tokenizer_word_counts", words.tokenizer_word_counts, words.TOKENIZER_WORD_COUNTS_SQL),
 ]
 
 
