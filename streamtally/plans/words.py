@@ -10,7 +10,7 @@ from streamtally.operators import words as W
 from streamtally.plans.common import STATE_COMPACT_EVERY, NOTICES, SENTENCES, table, table_stream, topic
 from streamtally.sources.files import read_lines
 from streamtally.sources.topics import resume
-from streamtally.session import new_work_dir
+from streamtally.session import new_work_dir, spread
 from streamtally.streaming import jobs
 from streamtally.streaming.running import running_tally_stream, tallied_rows
 from streamtally.streaming.state import ChangelogTable
@@ -125,8 +125,12 @@ def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tokenizer_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts of all file lines under each of the five tokenizers, side by side."""
-    return W.tokenizer_word_counts(_lines(spark, base_dir), "line", TOKENIZER_NAMES)
+    """Word counts of all file lines under each of the five tokenizers, side by side.
+
+    Five tokenizers make the per-line work heavy enough that a narrow scan is first
+    spread over the cluster's cores (a no-op on inputs that already scan wide).
+    """
+    return W.tokenizer_word_counts(spread(_lines(spark, base_dir)), "line", TOKENIZER_NAMES)
 
 
 def text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

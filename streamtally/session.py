@@ -50,3 +50,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow scan over the cluster before CPU-heavy per-row work.
+
+    A table stored as a few large row groups scans as a few partitions, which would
+    leave most cores idle while text is tokenized.  When ``df`` has fewer partitions
+    than ``min_partitions`` (default: the cluster's default parallelism) its rows are
+    redistributed round-robin; a wide scan, as on any large input, is left untouched,
+    so no shuffle is added there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
