@@ -69,5 +69,5 @@ def report_lines(counts: DataFrame, separator: str = ": ", word_col: str = "word
 
 
 def write_report(counts: DataFrame, path: str, separator: str = ": ") -> None:
-    """Write the word report as text files under ``path`` (replacing an earlier run)."""
-    report_lines(counts, separator).write.mode("overwrite").text(path)
+    """Write the word report as text files under ``path``, which must not exist yet."""
+    report_lines(counts, separator).write.text(path)

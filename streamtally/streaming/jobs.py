@@ -138,9 +138,10 @@ def assign_batches(df: DataFrame, order_cols: list[str], batch_size: int, cycles
 
 def replay_to_folder(spark: SparkSession, df: DataFrame, order_cols: list[str], batch_size: int, root: str,
                      cycles: int = 1) -> int:
-    """Write ``df`` as ordered replay batches under ``root``: one single-file folder per
-    batch, written in batch order so a file stream source (ordered by modification
-    time, one file per trigger) delivers batch ``b`` as micro-batch ``b``.
+    """Write ``df`` as ordered replay batches under ``root`` (a new folder): one
+    single-file folder per batch, written in batch order so a file stream source
+    (ordered by modification time, one file per trigger) delivers batch ``b`` as
+    micro-batch ``b``.
 
     The batches are first staged in one partitioned write, so each batch's own write
     reads only its partition.  Returns the number of batches.
@@ -149,13 +150,13 @@ def replay_to_folder(spark: SparkSession, df: DataFrame, order_cols: list[str],
     batched = assign_batches(df, order_cols, batch_size, cycles)
     if "cycle" in batched.columns:
         batched = batched.drop("cycle")
-    batched.write.mode("overwrite").partitionBy("batch_id").parquet(staged)
+    batched.write.partitionBy("batch_id").parquet(staged)
     stage = spark.read.parquet(staged)
     batches = stage.agg(F.max("batch_id")).first()[0]
     n = 0 if batches is None else int(batches) + 1
     for b in range(n):
         (stage.where(F.col("batch_id") == b).withColumn("batch_id", F.lit(b).cast("bigint"))
-         .repartition(1).write.mode("overwrite").parquet(f"{root}/batches/{b:012d}"))
+         .repartition(1).write.parquet(f"{root}/batches/{b:012d}"))
     return n
 
 
@@ -185,7 +186,8 @@ def publish_count_changes(records: DataFrame, table: ChangelogTable, checkpoint:
 
 def global_totals(records: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> None:
     """One running row ``(records, tokens)`` over a record stream, rewritten in full
-    to ``table_path`` after every micro-batch."""
+    to ``table_path`` after every micro-batch.  ``table_path`` is this job's own
+    one-row output table: give it a path no other data uses."""
     totals = records.agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.size(plain_tokens(decode_utf8("value")))).cast("bigint").alias("tokens"),
