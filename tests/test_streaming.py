@@ -147,3 +147,39 @@ def test_location_stream_latest_arrival_wins(spark, scratch):
     got = {r["userid"]: r["location"] for r in state.current(spark, jobs.LOCATION_STATE).collect()}
     assert got == {1: "Rome", 2: "lima ", 3: ""}
     assert state.committed(spark).count() == 3
+
+
+def test_landing_resumes_without_landing_twice(spark, scratch):
+    import datetime as dt
+
+    from streamtally.sources import topics as T
+
+    ts = dt.datetime(2026, 5, 4)
+
+    def records(lo, hi):
+        # Made-up records of one partition, for the test.
+        return spark.createDataFrame([(b"k", f"v{i}".encode(), "t", 0, i, ts, 0) for i in range(lo, hi)],
+                                     T.TOPIC_SCHEMA)
+
+    folder = f"{scratch}/topic"
+    records(0, 5).coalesce(1).write.parquet(f"{folder}/0000")
+    def stream():
+        return spark.readStream.schema(T.TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+
+    jobs.land_records(stream(), f"{scratch}/land", "g", f"{scratch}/cp")
+    records(5, 9).coalesce(1).write.parquet(f"{folder}/0001")
+    jobs.land_records(stream(), f"{scratch}/land", "g", f"{scratch}/cp")
+    landed = jobs.landed(spark, f"{scratch}/land")
+    assert sorted(r["offset"] for r in landed.collect()) == list(range(9))
+    raw = spark.read.option("basePath", f"{scratch}/land/landed").parquet(f"{scratch}/land/landed/batch_id=*")
+    assert raw.count() == 9
+    positions = spark.read.parquet(f"{scratch}/land/positions/batch_id=*").agg({"next_offset": "max"}).first()[0]
+    assert positions == 9
+
+
+def test_state_as_of_an_earlier_batch(spark, scratch):
+    state = ChangelogTable(f"{scratch}/state", ["word"], ["count"])
+    for b, n in enumerate([1, 4, 9]):
+        state.write_batch(spark.createDataFrame([("w", n)], "word string, count long"), b)
+    assert state.current(spark, jobs.WORD_STATE, before=2).first()["count"] == 4
+    assert state.current(spark, jobs.WORD_STATE, before=0).count() == 0
