@@ -163,6 +163,7 @@ def test_landing_resumes_without_landing_twice(spark, scratch):
 
     folder = f"{scratch}/topic"
     records(0, 5).coalesce(1).write.parquet(f"{folder}/0000")
+
     def stream():
         return spark.readStream.schema(T.TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
 
