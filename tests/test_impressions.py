@@ -47,3 +47,43 @@ def test_reject_summary_and_dedup(spark):
     summary = {r["error"]: (r["rows"], r["records"]) for r in I.reject_summary(I.parse_impressions(df)).collect()}
     assert summary == {"too few parts": (2, 1), "null record": (1, 0), "bad price": (2, 1)}
     assert I.drop_redelivered(df).count() == 5
+
+
+LOW = "".join(chr(i) for i in range(0x21))
+PRICE_RE = r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
+def _python_price(text):
+    """Sequential model of the price rule: trim, match, round half-up, fit decimal(18,6)."""
+    import re
+    from decimal import ROUND_HALF_UP, InvalidOperation
+
+    t = text.strip(LOW)
+    if not re.fullmatch(PRICE_RE, t):
+        return None
+    try:
+        d = Decimal(t).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return d if abs(d) < Decimal(10) ** 12 else None
+
+
+def test_price_rule_matches_decimal_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from streamtally.functions.parse import parse_price
+
+    piece = st.text(alphabet=list("0123456789.eE+- \t,d"), max_size=12)
+    numeric = st.builds(lambda a, b, e: f"{a}.{b}e{e}", st.integers(-10**13, 10**13), st.integers(0, 10**9),
+                        st.integers(-12, 14))
+
+    @settings(max_examples=40, deadline=None)
+    @given(st.lists(st.one_of(piece, numeric, st.decimals(allow_nan=False, allow_infinity=False).map(str)),
+                    min_size=1, max_size=30))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "p string")
+        got = [r[0] for r in df.select(parse_price("p")).collect()]
+        assert got == [_python_price(t) for t in texts]
+
+    check()
