@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.text import decode_utf8, split_nonempty
 from streamtally.operators import accumulate as A
-from streamtally.operators import requests as R
 from streamtally.operators import impressions as I
-from streamtally.functions.text import decode_utf8, split_nonempty
+from streamtally.operators import requests as R
 from streamtally.operators.ordering import running
-from streamtally.plans.common import STATE_COMPACT_EVERY, SENTENCES, table, table_stream, topic
+from streamtally.plans.common import SENTENCES, STATE_COMPACT_EVERY, table, table_stream, topic
 from streamtally.session import new_work_dir
 from streamtally.sources.topics import resume
 from streamtally.streaming import jobs

@@ -4,9 +4,8 @@ restart-safe landing."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from streamtally.plans.common import STATE_COMPACT_EVERY, NOTICES, SENTENCES, table, topic
+from streamtally.plans.common import NOTICES, SENTENCES, STATE_COMPACT_EVERY, table, topic
 from streamtally.session import new_work_dir
 from streamtally.sources import topics as T
 from streamtally.streaming import jobs

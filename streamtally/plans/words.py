@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.operators import words as W
-from streamtally.plans.common import STATE_COMPACT_EVERY, NOTICES, SENTENCES, table, table_stream, topic
+from streamtally.plans.common import NOTICES, SENTENCES, STATE_COMPACT_EVERY, table, table_stream, topic
 from streamtally.sources.files import read_lines
 from streamtally.sources.topics import resume
 from streamtally.session import new_work_dir, spread
