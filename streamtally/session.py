@@ -29,10 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     unset value is an error, because a machine-local folder is not visible to
     executors.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or sc.getConf().get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session has no local SparkContext
+        sc = None
+    if sc is None:
+        if not root:
+            raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
+        return root.rstrip("/")
+    root = root or sc.getConf().get(CHECKPOINT_DIR_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
@@ -61,7 +67,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     redistributed round-robin; a wide scan, as on any large input, is left untouched,
     so no shuffle is added there.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        width = df.rdd.getNumPartitions()
+    except Exception:  # a remote session exposes no partition counts: leave the plan as it is
+        return df
+    if width >= target:
         return df
     return df.repartition(target)
