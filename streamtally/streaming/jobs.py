@@ -10,6 +10,7 @@ passes a processing-time trigger instead.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ SPEND_STATE = T.StructType([
 # Changelog messages kept in the topic-record schema, keyed by ``key``.
 MESSAGE_STATE = TOPIC_SCHEMA
 MESSAGE_VALUES = ["value", "topic", "partition", "offset", "timestamp", "timestampType"]
+# Pause before rewriting a replay batch whose file time did not advance.
+REWRITE_PAUSE_SECONDS = 0.5
 
 
 def run_until_drained(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> None:
@@ -154,12 +157,27 @@ def replay_to_folder(spark: SparkSession, df: DataFrame, order_cols: list[str],
     stage = spark.read.parquet(staged)
     batches = stage.agg(F.max("batch_id")).first()[0]
     n = 0 if batches is None else int(batches) + 1
+    previous = None
     for b in range(n):
-        (stage.where(F.col("batch_id") == b).withColumn("batch_id", F.lit(b).cast("bigint"))
-         .repartition(1).write.parquet(f"{root}/batches/{b:012d}"))
+        path = f"{root}/batches/{b:012d}"
+        rows = stage.where(F.col("batch_id") == b).withColumn("batch_id", F.lit(b).cast("bigint")).repartition(1)
+        rows.write.parquet(path)
+        # The stream takes files in modification-time order: on a store with a coarse
+        # clock, rewrite this batch's own folder until its time is past the previous one.
+        stamp = _modification_time(spark, path)
+        while previous is not None and stamp <= previous:
+            time.sleep(REWRITE_PAUSE_SECONDS)
+            rows.write.mode("overwrite").parquet(path)
+            stamp = _modification_time(spark, path)
+        previous = stamp
     return n
 
 
+def _modification_time(spark: SparkSession, path: str):
+    """Latest modification time of the files under ``path``."""
+    return spark.read.parquet(path).agg(F.max("_metadata.file_modification_time")).first()[0]
+
+
 def replay_stream(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The replay batches under ``root`` as a stream, one batch per micro-batch."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
