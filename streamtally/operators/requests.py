@@ -49,13 +49,19 @@ def request_sum(requests: DataFrame, counts: DataFrame, key: str = "word", value
     """``(request_id, sum)``: the total of the stored values of each request's words.
 
     A repeated word counts each time, an unknown word adds 0 and a request with no
-    words (null or blank args) answers 0; no request loses its row.
+    words (null or blank args) answers 0; no request loses its row.  Repeats of a
+    word within one request are collapsed into one probe with a multiplicity before
+    the join, so a request that names a word many times sends one row for it.
     """
-    probes = probe_words(requests, outer=True).withColumnRenamed("word", key)
+    probes = (
+        requests.select("request_id", F.explode_outer(split_nonempty("args")).alias(key))
+        .groupBy("request_id", key)
+        .agg(F.count(F.col(key)).alias("_times"))
+    )
     return (
         lookup(probes, counts, key, value)
         .groupBy("request_id")
-        .agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("sum"))
+        .agg(F.coalesce(F.sum(F.col(value) * F.col("_times")), F.lit(0)).cast("bigint").alias("sum"))
     )
 
 
