@@ -7,6 +7,7 @@ DataFrame (batch or streaming) so the same code runs against a live topic
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,28 @@ def resume(records: DataFrame, offsets: DataFrame, group: str, start: str = LATE
     return joined.where(keep).drop("next_offset")
 
 
+def starting_offsets(offsets: DataFrame, group: str, partitions: dict[str, int], start: str = LATEST) -> str:
+    """The ``startingOffsets`` JSON for a Kafka stream that resumes a consumer group.
+
+    ``partitions`` gives each subscribed topic's partition count (the Kafka source
+    needs every partition named).  A partition with a stored position starts there;
+    the others start at ``start`` (-2 for earliest, -1 for latest).  The stored
+    positions of one group hold one row per partition, so they are read on the driver.
+    """
+    if start not in (EARLIEST, LATEST):
+        raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}")
+    default = -2 if start == EARLIEST else -1
+    stored = {
+        (r["topic"], r["partition"]): r["next_offset"]
+        for r in group_positions(offsets, group).where(F.col("topic").isin(list(partitions))).collect()
+    }
+    plan = {
+        t: {str(p): int(stored.get((t, p), default)) for p in range(n)}
+        for t, n in sorted(partitions.items())
+    }
+    return json.dumps(plan, sort_keys=True)
+
+
 def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Unread records per stored position: ``end_offset - next_offset`` (at least 0).
 

@@ -62,3 +62,13 @@ def test_messages_round_trip(spark):
                   for r in msgs.collect())
     assert back == [("-3", "a_b_1"), ("10", None)]
     assert msgs.select(F.countDistinct("topic")).first()[0] == 1
+
+
+def test_starting_offsets_for_a_broker(spark):
+    import json
+
+    ts = dt.datetime(2026, 5, 5)
+    stored = _offsets(spark, [("g", "words", 0, 4, ts), ("g", "words", 2, 7, ts), ("h", "words", 1, 9, ts)])
+    got = json.loads(T.starting_offsets(stored, "g", {"words": 3}, T.EARLIEST))
+    assert got == {"words": {"0": 4, "1": -2, "2": 7}}
+    assert json.loads(T.starting_offsets(stored, "g", {"words": 2}, T.LATEST)) == {"words": {"0": 4, "1": -1}}
