@@ -15,16 +15,17 @@ from streamtally.streaming.state import ChangelogTable
 REPLAY_BATCH_ROWS = 1_000
 SPEND_REPLAY_BATCH_ROWS = 10_000
 
-# Every impression record parsed into key, exact price and reject reason, in DuckDB
-# SQL: the record is cut at underscores with the trailing-empty rule of Java's split,
-# the price piece is trimmed of characters up to U+0020, matched and cast with
-# rounding to decimal(18,6).
-IMPRESSIONS_PARSE_SQL = r"""
+def _impressions_parse_sql(source: str) -> str:
+    """DuckDB SQL parsing every row of ``source`` into key, exact price and reject
+    reason: the record is cut at underscores with the trailing-empty rule of Java's
+    split, the price piece is trimmed of characters up to U+0020, matched and cast
+    with rounding to decimal(18,6)."""
+    return rf"""
 WITH p AS (
   SELECT seq, record,
     CASE WHEN record IS NULL THEN NULL WHEN record = '' THEN [''] WHEN rtrim(record, '_') = '' THEN []
          ELSE string_split(rtrim(record, '_'), '_') END AS parts
-  FROM impression_log),
+  FROM {source}),
 q AS (
   SELECT seq, record, parts, regexp_replace(parts[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS piece FROM p),
 r AS (
@@ -39,6 +40,16 @@ SELECT seq, record,
 FROM r
 """
 
+
+# Every impression record parsed into key, exact price and reject reason, in DuckDB SQL.
+IMPRESSIONS_PARSE_SQL = _impressions_parse_sql("impression_log")
+
+# Exact totals per key with each arrival sequence number counted once, in DuckDB SQL.
+IMPRESSION_DEDUP_SPEND_SQL = f"""
+SELECT key, sum(price)::DOUBLE AS total, count(*)::BIGINT AS count
+FROM ({_impressions_parse_sql("(SELECT DISTINCT seq, record FROM impression_log)")}) WHERE error IS NULL GROUP BY key
+"""
+
 # Exact totals and record counts per accepted key, in DuckDB SQL.
 SPEND_BY_KEY_SQL = f"""
 SELECT key, sum(price)::DOUBLE AS total, count(*)::BIGINT AS count

@@ -30,6 +30,7 @@ CASES = [
     ("replay_batches", impressions.replay_batches, impressions.REPLAY_BATCHES_SQL),
     ("impressions_parse", impressions.impressions_parse, impressions.IMPRESSIONS_PARSE_SQL),
     ("spend_by_key", impressions.spend_by_key, impressions.SPEND_BY_KEY_SQL),
+    ("impression_dedup_spend", impressions.impression_dedup_spend, impressions.IMPRESSION_DEDUP_SPEND_SQL),
     ("impression_rejects", impressions.impression_rejects, impressions.IMPRESSION_REJECTS_SQL),
     ("add_requests", requests.add_requests, requests.ADD_REQUESTS_SQL),
     ("location_lookup", requests.location_lookup, requests.LOCATION_LOOKUP_SQL),
