@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from streamtally.plans import impressions, profiles, requests, topics, words
+from streamtally.plans import deltas, impressions, profiles, requests, topics, words
 
 CASES = [
     ("word_count", words.word_count, words.WORD_COUNT_SQL),
@@ -39,6 +39,9 @@ CASES = [
     ("tokens_strip_newlines", words.tokens_strip_newlines, words.TOKENS_STRIP_NEWLINES_SQL),
     ("tokens_nonword", words.tokens_nonword, words.TOKENS_NONWORD_SQL),
     ("tokenizer_word_counts", words.tokenizer_word_counts, words.TOKENIZER_WORD_COUNTS_SQL),
+    ("accumulate_once", deltas.accumulate_once, deltas.ACCUMULATE_ONCE_SQL),
+    ("accumulate_restate", deltas.accumulate_restate, deltas.ACCUMULATE_RESTATE_SQL),
+    ("state_remove", deltas.state_remove, deltas.STATE_REMOVE_SQL),
 ]
 
 
@@ -61,7 +64,7 @@ def test_query_matches_sql(spark, data_dir, sf, name, query, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ["file_lines", "topic_records", "consumer_offsets", "impression_log", "call_requests",
-              "location_updates", "profiles", "profile_changes", "word_ticks"]:
+              "location_updates", "profiles", "profile_changes", "word_ticks", "batch_deltas"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     want = Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
     df = query(spark, base)
