@@ -56,6 +56,17 @@ SELECT key, sum(price)::DOUBLE AS total, count(*)::BIGINT AS count
 FROM ({IMPRESSIONS_PARSE_SQL}) WHERE error IS NULL GROUP BY key
 """
 
+# Price requests answered with the totals of their first requested key that has
+# one, in DuckDB SQL.
+IMPRESSION_SPEND_LOOKUP_SQL = f"""
+WITH spend AS ({SPEND_BY_KEY_SQL}),
+req AS (SELECT request_id, any_value(args) AS args FROM call_requests WHERE fn = 'prices' GROUP BY request_id),
+pieces AS (SELECT request_id, list_filter(string_split(args, ' '), lambda x: x <> '') AS w FROM req WHERE args IS NOT NULL),
+p AS (SELECT request_id, i AS pos, w[i] AS piece FROM pieces, range(1, len(w) + 1) r(i)),
+hit AS (SELECT p.request_id, arg_min(s.key, p.pos) AS key FROM p JOIN spend s ON s.key = p.piece GROUP BY p.request_id)
+SELECT req.request_id, s.key, s.total, s.count FROM req LEFT JOIN hit USING (request_id) LEFT JOIN spend s ON s.key = hit.key
+"""
+
 # Rejected rows and distinct rejected record strings per reason, in DuckDB SQL.
 IMPRESSION_REJECTS_SQL = f"""
 SELECT error, count(*)::BIGINT AS rows, count(DISTINCT record)::BIGINT AS records

@@ -10,6 +10,7 @@ from streamtally.operators import accumulate as A
 from streamtally.operators import impressions as I
 from streamtally.operators import requests as R
 from streamtally.operators.ordering import running
+from streamtally.plans import deltas
 from streamtally.plans.common import SENTENCES, STATE_COMPACT_EVERY, table, table_stream, topic
 from streamtally.session import new_work_dir
 from streamtally.sources.topics import resume
@@ -52,6 +53,16 @@ loc AS (SELECT userid, location FROM (SELECT DISTINCT seq, userid, location FROM
 SELECT p.request_id, p.pos, p.userid, loc.location FROM p LEFT JOIN loc ON loc.userid = p.userid
 """
 
+# Word requests answered with the summed values of the opaque merge, in DuckDB SQL.
+OPAQUE_STATE_LOOKUP_SQL = f"""
+WITH st AS ({deltas.ACCUMULATE_RESTATE_SQL}),
+req AS (SELECT request_id, any_value(args) AS args FROM call_requests WHERE fn = 'words' GROUP BY request_id),
+pieces AS (SELECT request_id, list_filter(string_split(args, ' '), lambda x: x <> '') AS w FROM req WHERE args IS NOT NULL),
+p AS (SELECT request_id, w[i] AS piece FROM pieces, range(1, len(w) + 1) r(i))
+SELECT req.request_id, coalesce(sum(st.value), 0)::BIGINT AS sum
+FROM req LEFT JOIN p USING (request_id) LEFT JOIN st ON st.key = p.piece GROUP BY req.request_id
+"""
+
 # Rows with a user id and a location, in DuckDB SQL.
 DROP_MISSING_SQL = """
 SELECT seq, userid, location, event_ts FROM location_updates WHERE userid IS NOT NULL AND location IS NOT NULL

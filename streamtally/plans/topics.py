@@ -29,6 +29,12 @@ SELECT o.group_id, o.topic, o."partition", o.next_offset,
 FROM consumer_offsets o LEFT JOIN ends e USING (topic, "partition")
 """
 
+# Every impression record as a message keyed by its decimal sequence number, in
+# DuckDB SQL.
+TABLE_TO_TOPIC_SQL = """
+SELECT 'impressions' AS topic, encode(seq::VARCHAR) AS key, encode(record) AS value FROM impression_log
+"""
+
 # Records the group tally-words reads with start "latest", in DuckDB SQL.
 TOPIC_RESUME_SQL = """
 SELECT r.topic, r."partition", r."offset", r.key, r.value

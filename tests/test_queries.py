@@ -42,6 +42,9 @@ CASES = [
     ("accumulate_once", deltas.accumulate_once, deltas.ACCUMULATE_ONCE_SQL),
     ("accumulate_restate", deltas.accumulate_restate, deltas.ACCUMULATE_RESTATE_SQL),
     ("state_remove", deltas.state_remove, deltas.STATE_REMOVE_SQL),
+    ("table_to_topic", topics.table_to_topic, topics.TABLE_TO_TOPIC_SQL),
+    ("impression_spend_lookup", impressions.impression_spend_lookup, impressions.IMPRESSION_SPEND_LOOKUP_SQL),
+    ("opaque_state_lookup", requests.opaque_state_lookup, requests.OPAQUE_STATE_LOOKUP_SQL),
 ]
 
 
