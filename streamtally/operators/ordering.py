@@ -23,6 +23,9 @@ ROWS_PER_BUCKET = 2_000_000
 MAX_TREE_BUCKETS = 512
 # Rows sampled to place the boundaries of a non-numeric order.
 SAMPLE_ROWS = 20_000
+# Largest bucket-offset table that is broadcast (one row per bucket, about 16 bytes
+# each); beyond it the planner chooses the join.
+MAX_BROADCAST_BUCKETS = 200_000
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -97,8 +100,8 @@ def running(
     per_bucket = b.groupBy(*part, "_bucket").agg(agg("_value").alias("_bucket_agg"))
     earlier = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*part, "_bucket", agg("_bucket_agg").over(earlier).alias("_carried"))
-    if not part:
-        # One row per bucket: the bucket count is fixed before the job runs.
+    if not part and buckets <= MAX_BROADCAST_BUCKETS:
+        # One row per bucket: the bucket count is known before the job runs.
         carried = F.broadcast(carried)
     within = Window.partitionBy(*part, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     local = agg("_value").over(within)
@@ -154,9 +157,11 @@ def running_counts(
                                  F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_key_offset"))
     per_bucket = per_key.groupBy("_bucket").agg(F.sum("_rows").alias("_rows"))
     all_earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket: the bucket count is fixed before the job runs.
-    all_offsets = F.broadcast(per_bucket.select(
-        "_bucket", F.coalesce(F.sum("_rows").over(all_earlier), F.lit(0)).alias("_all_offset")))
+    all_offsets = per_bucket.select(
+        "_bucket", F.coalesce(F.sum("_rows").over(all_earlier), F.lit(0)).alias("_all_offset"))
+    if buckets <= MAX_BROADCAST_BUCKETS:
+        # One row per bucket: the bucket count is known before the job runs.
+        all_offsets = F.broadcast(all_offsets)
     in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
     in_key = Window.partitionBy("_bucket", *key_cols).orderBy(order_col)
     local = b.repartition("_bucket").select(
