@@ -55,7 +55,11 @@ def _sampled_bucket(df: DataFrame, cols: list[str], rows_per_bucket: int) -> tup
         return F.lit(0), 1
     fraction = min(1.0, SAMPLE_ROWS / n)
     keys = df.select(F.struct(*cols).alias("k")).sample(fraction=fraction, seed=17).limit(SAMPLE_ROWS)
-    sample = sorted(tuple(r["k"]) for r in keys.collect())
+    # Boundaries come from keys without nulls; a key with nulls still compares (nulls
+    # first, as in an ascending sort), so it lands in a consistent bucket.
+    sample = sorted(t for t in (tuple(r["k"]) for r in keys.collect()) if None not in t)
+    if len(sample) < buckets:
+        return F.lit(0), 1
     step = len(sample) / buckets
     bounds = sorted({sample[int(i * step)] for i in range(1, buckets)})
     literals = [F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(cols, b)]) for b in bounds]
@@ -70,6 +74,35 @@ def order_buckets(df: DataFrame, order_cols: list[str], rows_per_bucket: int = R
     return _sampled_bucket(df, order_cols, rows_per_bucket)
 
 
+def _numeric_order(df: DataFrame, order_cols: list[str], rows_per_bucket: int) -> tuple[DataFrame, list[str]]:
+    """Replace a composite order whose last column is an integer by one integer key.
+
+    The distinct values of the leading columns (far fewer rows, such as file paths
+    before line numbers) are ranked first; the key is that rank times the span of the
+    last column plus its offset, so linear buckets apply however many rows there are.
+    Orders that do not fit are returned unchanged.
+    """
+    if len(order_cols) < 2 or not isinstance(df.schema[order_cols[-1]].dataType, _NUMERIC):
+        return df, order_cols
+    prefix, last = order_cols[:-1], order_cols[-1]
+    stats = df.agg(F.min(last).alias("lo"), F.max(last).alias("hi")).first()
+    if stats["lo"] is None:
+        return df, order_cols
+    span = stats["hi"] - stats["lo"] + 1
+    prefixes = df.select(*prefix).distinct()
+    ranked = running(prefixes, prefix, F.lit(1).cast("bigint"), "sum", "_prefix_rank", rows_per_bucket=rows_per_bucket)
+    if span * (prefixes.count() + 1) >= 2 ** 62:
+        return df, order_cols
+    renamed = ranked.select(*[F.col(c).alias(f"_prefix_{i}") for i, c in enumerate(prefix)], "_prefix_rank")
+    match = None
+    for i, c in enumerate(prefix):
+        cond = df[c].eqNullSafe(renamed[f"_prefix_{i}"])
+        match = cond if match is None else match & cond
+    keyed = df.join(renamed, match).withColumn(
+        "_order_key", F.col("_prefix_rank") * F.lit(span) + (F.col(last) - F.lit(stats["lo"])))
+    return keyed.drop("_prefix_rank", *[f"_prefix_{i}" for i in range(len(prefix))]), ["_order_key"]
+
+
 def running(
     df: DataFrame,
     order_cols: list[str],
@@ -91,11 +124,17 @@ def running(
     agg = F.sum if how == "sum" else F.max
     part = list(partition_cols or [])
     frame_end = 0 if inclusive else -1
+    columns = df.columns
     bucket, buckets = order_buckets(df, order_cols, rows_per_bucket)
     if buckets == 1:
         # The frame holds at most one bucket of rows: number them in one pass.
         whole = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
         return df.withColumn(out, agg(value).over(whole))
+    if len(order_cols) > 1:
+        keyed, key_cols = _numeric_order(df, order_cols, rows_per_bucket)
+        if key_cols != order_cols:
+            return running(keyed, key_cols, value, how, out, partition_cols, inclusive, rows_per_bucket).select(
+                *columns, out)
     b = df.withColumn("_bucket", bucket).withColumn("_value", value)
     per_bucket = b.groupBy(*part, "_bucket").agg(agg("_value").alias("_bucket_agg"))
     earlier = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

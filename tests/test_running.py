@@ -55,3 +55,15 @@ def test_running_counts_in_one_pass(spark):
         seen[w] = seen.get(w, 0) + 1
         want[seq] = (seen[w], g)
     assert got == want
+
+
+def test_composite_order_with_many_buckets(spark):
+    rnd = random.Random(11)
+    # Paths of very different sizes, one of them large.
+    rows = [(f"/data/f{rnd.choice([0, 0, 0, 1, 2, 3, 4])}.txt", n) for n in range(1200)]
+    rows = list({(p, n) for p, n in rows}) + [(None, 5), (None, 2)]
+    df = spark.createDataFrame(rows, "path string, line_no long")
+    got = {(r["path"], r["line_no"]): r["rank"] for r in ordered_rank(df, ["path", "line_no"], rows_per_bucket=100).collect()}
+    # Spark orders nulls first in ascending order.
+    want = {k: i for i, k in enumerate(sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])), 1)}
+    assert got == want
