@@ -43,3 +43,30 @@ def test_topic_scan_prunes_and_pushes(spark, data_dir):
     plan = _plan(words.topic_word_count_by_topic(spark, os.path.join(data_dir, "sf0.01")))
     assert "PushedFilters: [In(topic, [notices,sentences])]" in plan
     assert "ReadSchema: struct<value:binary,topic:string>" in plan
+
+
+def _single_partition_inputs(plan: str) -> list[str]:
+    """The operator directly below each ``Exchange SinglePartition`` of a plan."""
+    lines = [ln for ln in plan.splitlines() if "+-" in ln]
+    return [lines[i + 1] for i, ln in enumerate(lines[:-1]) if "Exchange SinglePartition" in ln]
+
+
+def test_bucketed_windows_never_gather_raw_rows(spark):
+    from pyspark.sql import functions as F
+
+    from streamtally.operators.ordering import ordered_rank, running, running_counts
+
+    df = spark.createDataFrame([(i, f"w{i % 5}") for i in range(3000)], "seq long, word string")
+    plans = [
+        ordered_rank(df, ["seq"], ["word"], "r", rows_per_bucket=500),
+        ordered_rank(df, ["seq"], rank_col="r", rows_per_bucket=500),
+        running_counts(df, "seq", ["word"], "c", "g", rows_per_bucket=500),
+        running(df, ["seq"], F.col("seq"), "max", "m", inclusive=False, rows_per_bucket=500),
+    ]
+    for df_out in plans:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df_out.explain()
+        for below in _single_partition_inputs(out.getvalue()):
+            # Only the per-bucket table (one row per bucket) is ever gathered in one task.
+            assert "HashAggregate" in below, below
