@@ -160,7 +160,7 @@ def replay_to_folder(spark: SparkSession, df: DataFrame, order_cols: list[str],
     previous = None
     for b in range(n):
         path = f"{root}/batches/{b:012d}"
-        rows = stage.where(F.col("batch_id") == b).withColumn("batch_id", F.lit(b).cast("bigint")).repartition(1)
+        rows = stage.where(F.col("batch_id") == b).withColumn("batch_id", F.lit(b).cast("bigint")).coalesce(1)
         rows.write.parquet(path)
         # The stream takes files in modification-time order: on a store with a coarse
         # clock, rewrite this batch's own folder until its time is past the previous one.
