@@ -34,7 +34,9 @@ def test_tokenizer_cases(spark, i):
 
 def test_decode_replaces_invalid_bytes(spark):
     # Made-up byte strings, including invalid UTF-8, for the test.
-    raw = [b"ok", b"caf\xc3\xa9", b"bad\xff\xfebytes", b"\xe8\x8d", None]
+    raw = [b"ok", b"caf\xc3\xa9", b"bad\xff\xfebytes", b"\xe8\x8d", None, b"\xc0\x80", b"\xed\xa0\x80",
+           b"\xe2\x82x", b"\xf0\x9f\x98", b"\xf8\x88\x80\x80\x80", b"\xe0\x80\x80", b"\xf4\x90\x80\x80",
+           b"\xf0\x9f\x98\x80", b"\xef\xbf\xbd"]
     df = spark.createDataFrame([(r,) for r in raw], "b binary")
     got = [r[0] for r in df.select(T.decode_utf8("b")).collect()]
     assert got == [None if r is None else r.decode("utf-8", "replace") for r in raw]
