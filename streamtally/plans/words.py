@@ -9,7 +9,7 @@ from streamtally.functions.text import decode_utf8
 from streamtally.operators import words as W
 from streamtally.plans.common import NOTICES, SENTENCES, STATE_COMPACT_EVERY, table, table_stream, topic
 from streamtally.sources.files import read_lines
-from streamtally.sources.topics import resume
+from streamtally.sources.topics import drop_producer_retries, resume
 from streamtally.session import new_work_dir, spread
 from streamtally.streaming import jobs
 from streamtally.streaming.running import running_tally_stream, tallied_rows
@@ -163,6 +163,13 @@ def topic_word_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts
 
 
+def topic_word_count_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Space-split word counts of the sentences topic with producer retries counted
+    once: ``(word, count)``."""
+    records = drop_producer_retries(topic(spark, base_dir, [SENTENCES]))
+    return jobs.word_counts_of_values(records, "plain")
+
+
 def topic_word_count_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per topic over both topics, from one subscription."""
     records = topic(spark, base_dir, [SENTENCES, NOTICES])

@@ -83,6 +83,14 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+def drop_producer_retries(records: DataFrame) -> DataFrame:
+    """Records with producer retries removed: a retry repeats the key, value and create
+    time of an earlier record of the same partition, so one record is kept per
+    ``(topic, partition, key, value, timestamp)``.  The deduplication is a shuffle on
+    that nearly unique combination, so no partition or key concentrates in one task."""
+    return records.dropDuplicates(["topic", "partition", "key", "value", "timestamp"])
+
+
 def group_positions(offsets: DataFrame, group: str) -> DataFrame:
     """Stored next offsets of one consumer group: ``(topic, partition, next_offset)``."""
     return offsets.where(F.col("group_id") == group).select("topic", "partition", "next_offset")
