@@ -72,3 +72,17 @@ def test_starting_offsets_for_a_broker(spark):
     got = json.loads(T.starting_offsets(stored, "g", {"words": 3}, T.EARLIEST))
     assert got == {"words": {"0": 4, "1": -2, "2": 7}}
     assert json.loads(T.starting_offsets(stored, "g", {"words": 2}, T.LATEST)) == {"words": {"0": 4, "1": -1}}
+
+
+def test_drop_producer_retries(spark):
+    ts, later = dt.datetime(2026, 5, 4), dt.datetime(2026, 5, 4, 1)
+    rows = [
+        (b"feed-1", b"a b", "words", 0, 0, ts, 0),
+        (b"feed-1", b"a b", "words", 0, 2, ts, 0),     # retry: same key, value and time
+        (None, b"c", "words", 0, 3, ts, 0),
+        (None, b"c", "words", 0, 4, ts, 0),            # retry with a null key
+        (b"feed-1", b"a b", "words", 0, 5, later, 0),  # same text sent again later: kept
+        (b"feed-1", b"a b", "words", 1, 0, ts, 0),     # other partition: kept
+    ]
+    kept = T.drop_producer_retries(spark.createDataFrame(rows, T.TOPIC_SCHEMA))
+    assert sorted((r["partition"], r["offset"]) for r in kept.collect()) == [(0, 0), (0, 3), (0, 5), (1, 0)]
