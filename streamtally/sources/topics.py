@@ -85,10 +85,13 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def drop_producer_retries(records: DataFrame) -> DataFrame:
     """Records with producer retries removed: a retry repeats the key, value and create
-    time of an earlier record of the same partition, so one record is kept per
-    ``(topic, partition, key, value, timestamp)``.  The deduplication is a shuffle on
-    that nearly unique combination, so no partition or key concentrates in one task."""
-    return records.dropDuplicates(["topic", "partition", "key", "value", "timestamp"])
+    time of an earlier record of the same partition, so per
+    ``(topic, partition, key, value, timestamp)`` only the record with the lowest
+    offset is kept.  The grouping is a shuffle on that nearly unique combination, so
+    no partition or key concentrates in one task."""
+    same = ["topic", "partition", "key", "value", "timestamp"]
+    first = records.groupBy(*same).agg(F.min_by(F.struct("offset", "timestampType"), "offset").alias("_first"))
+    return first.select("key", "value", "topic", "partition", "_first.offset", "timestamp", "_first.timestampType")
 
 
 def group_positions(offsets: DataFrame, group: str) -> DataFrame:
