@@ -58,7 +58,8 @@ def _sampled_bucket(df: DataFrame, cols: list[str], rows_per_bucket: int) -> tup
     # Boundaries come from keys without nulls; a key with nulls still compares (nulls
     # first, as in an ascending sort), so it lands in a consistent bucket.
     sample = sorted(t for t in (tuple(r["k"]) for r in keys.collect()) if None not in t)
-    if len(sample) < buckets:
+    buckets = min(buckets, len(sample))
+    if buckets <= 1:
         return F.lit(0), 1
     step = len(sample) / buckets
     bounds = sorted({sample[int(i * step)] for i in range(1, buckets)})
