@@ -7,6 +7,12 @@ bucket), aggregates each bucket, carries the aggregate of all earlier buckets ov
 table with one row per bucket and group, and finishes with a window inside each
 bucket.  Every task then holds at most one bucket of one group, even when a single
 group key carries a large share of all rows.
+
+Bucket boundaries come from the minimum and maximum of a single integer order column
+(linear buckets, as many as the row count needs).  A composite order whose last
+column is an integer is first turned into one integer key by ranking its distinct
+leading values; any other order is cut at sampled boundaries found by a binary search
+expression.  A frame that fits in one bucket is numbered with one plain window.
 """
 
 from __future__ import annotations
