@@ -184,3 +184,9 @@ def test_state_as_of_an_earlier_batch(spark, scratch):
         state.write_batch(spark.createDataFrame([("w", n)], "word string, count long"), b)
     assert state.current(spark, jobs.WORD_STATE, before=2).first()["count"] == 4
     assert state.current(spark, jobs.WORD_STATE, before=0).count() == 0
+
+
+def test_state_before_any_commit_is_empty(spark, scratch):
+    state = ChangelogTable(f"{scratch}/never", ["word"], ["count"])
+    assert state.committed(spark).count() == 0
+    assert jobs.word_state(state, spark).count() == 0
