@@ -153,9 +153,9 @@ def _leaf_assignments(patches: DataFrame, seq_col: str) -> DataFrame:
     )
 
 
-def _doc_leaves(docs: DataFrame, id_expr: Column) -> DataFrame:
-    """A collection as leaf rows ``(nid, leaf, v)``."""
-    return docs.select(id_expr.alias("nid"), F.inline(F.array(
+def _doc_leaves(docs: DataFrame, id_expr: Column, keep: list[str] | None = None) -> DataFrame:
+    """A collection as leaf rows ``(nid, leaf, v)``, with ``keep`` columns carried."""
+    return docs.select(id_expr.alias("nid"), *(keep or []), F.inline(F.array(
         F.struct(F.lit("name").alias("leaf"), F.col("name").alias("v")),
         F.struct(F.lit("school").alias("leaf"), F.col("school").alias("v")),
         F.struct(F.lit("interests").alias("leaf"), F.when(F.col("interests").isNotNull(), F.lit("1")).alias("v")),
@@ -260,15 +260,23 @@ def apply_changes(table: DataFrame, changes: DataFrame, seq_col: str = "change_s
         (n_upsert | (n_delete & has_i) | (F.col("n").isNull() & (F.col("p").isNotNull() | has_i))).alias("exists"),
     ).where("exists")
 
-    patches = (
-        ch.where(F.col("action") == "patch")
-        .join(base.select("nid", "base_seq"), "nid")
-        .where(F.col("seq") > F.col("base_seq"))
+    # One ordering for the base document and all patches: patch assignments rank
+    # 4*seq+2 (+1 for a nested field, applied after its whole struct), the base
+    # document's leaves rank 4*base_seq+4, so the latest event wins per leaf and
+    # patches before the base event fall behind it.  Ids without a base row have no
+    # document and are dropped.
+    assigned = _leaf_assignments(ch.where(F.col("action") == "patch"), "seq")
+    base_docs = base.select("nid", "base_seq", "doc.name", "doc.school", "doc.interests")
+    base_leaves = _doc_leaves(base_docs, F.col("nid"), keep=["base_seq"]).select(
+        "nid", "leaf", "v", (F.col("base_seq") * 4 + 4).alias("_rank"), F.lit(1).alias("_base"))
+    patch_leaves = assigned.select(
+        "nid", "leaf", "v", (F.col("seq") * 4 + 2 + (F.col("step") - F.col("seq") * 2)).alias("_rank"),
+        F.lit(0).alias("_base"))
+    latest = (
+        base_leaves.unionByName(patch_leaves)
+        .groupBy("nid", "leaf")
+        .agg(F.max_by("v", "_rank").alias("v"), F.max("_base").alias("_has_base"))
+        .where(F.col("_has_base") == 1)
+        .drop("_has_base")
     )
-    assigned = _leaf_assignments(patches, "seq")
-    base_docs = base.select("nid", "doc.name", "doc.school", "doc.interests")
-    leaves = _doc_leaves(base_docs, F.col("nid")).withColumn("_rank", F.lit(0).cast("bigint")).unionByName(
-        assigned.select("nid", "leaf", "v", (F.col("step") + 2).alias("_rank"))
-    )
-    latest = leaves.groupBy("nid", "leaf").agg(F.max_by("v", "_rank").alias("v"))
     return _assemble(latest)
