@@ -135,3 +135,17 @@ def test_apply_changes_matches_sequential_fold(spark):
     table = spark.createDataFrame([(k, *v) for k, v in start.items()], SCHEMA)
     got = docs(TB.apply_changes(table, spark.createDataFrame(changes, CHANGES)))
     assert got == _fold(start, changes)
+
+
+def test_patch_naming_whole_and_nested_field_applies_whole_first(spark):
+    t = four(spark)
+    ch = spark.createDataFrame([
+        (1, "patch", hid(1), None, None, None, ["interests.game", "interests"]),
+        (2, "patch", hid(2), None, None, ("chess", "golf"), ["interests", "interests.ball"]),
+    ], CHANGES)
+    got = docs(TB.apply_changes(t, ch))
+    # The whole struct is set first (here to null), then the nested field on a new struct.
+    assert got[hid(1)][2] == (None, None)
+    assert got[hid(2)][2] == ("chess", "golf")
+    patched, _ = TB.patch(t, ch)
+    assert docs(patched)[hid(1)][2] == (None, None)
