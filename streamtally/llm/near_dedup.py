@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import component_labels
-from streamtally.llm.frames import land, read_table, row_key, shuffle_width
+from streamtally.llm.frames import land, read_table, row_key, shuffle_width, unused
 from streamtally.llm.words import mix, window_hashes, word_slices
 
 SHINGLE = 5
@@ -277,6 +277,20 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     ).select("doc_id", "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep one document, the one with the smallest id, of every near-duplicate group.
+
+    Returns the columns of ``docs``.  Rows with equal id and text are one document and leave one
+    row; documents without words all stay.
+    """
+    (key,) = unused(docs, "key")
+    found = near_duplicate_components(docs, id_col, text_col)
+    alone = found.where("n_shingles = 0").select("key")
+    chosen = found.where("n_shingles > 0 and doc_id <=> component_id").groupBy("component_id").agg(F.min("key").alias("key"))
+    keys = alone.union(chosen.select("key")).withColumnRenamed("key", key)
+    return docs.withColumn(key, row_key(id_col, text_col)).dropDuplicates([key]).join(keys, key, "left_semi").select(docs.columns)
+
+
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one to keep.
 

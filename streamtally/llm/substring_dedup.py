@@ -22,6 +22,7 @@ one with probability n / 2**64.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,7 @@ _REPEATED, _KNOWN, _LENGTH = 128, 64, 63
 _RUN_WINDOWS = 28
 _BUCKETS_PER_PARTITION = 2
 
+_WORD = re.compile(rb"[^ \t-\r]+")
 _RUNS_SCHEMA = "bucket int, keys binary, firsts binary, codes binary, hashes binary"
 _SPANS_SCHEMA = "key long, first int, last int"
 
@@ -191,8 +193,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: i
 
     Returns the columns of ``docs`` and ``n_words long``, ``n_removed long``,
     ``removed array<struct<first int, last int>>`` (maximal word intervals, in order) and
-    ``kept_text string`` (the remaining words, unchanged, joined by one space).  If
-    ``docs`` has one of these names already, the new column's name gets underscores.
+    ``kept_text string`` (what is left, with its white space).  If ``docs`` has one of these names
+    already, the new column's name gets underscores.
 
     Words are runs of characters other than space, tab, line and page breaks.  Windows are
     judged on the texts as given, so all copies of a passage go.  Null texts have no words
@@ -215,17 +217,18 @@ def cut_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window: i
             counts, removed, intervals, texts = [], [], [], []
             at = batch.schema.get_field_index(text_col)
             for text, found in zip(batch.column(at), batch.column(batch.num_columns - 1), strict=True):
-                words = (text.as_py() or "").encode().split()
+                data = (text.as_py() or "").encode()
                 merged = merge_intervals([(s["first"], s["last"]) for s in found.as_py() or ()])
+                words = [m.span() for m in _WORD.finditer(data)] if merged else data.split()
                 kept, done = [], 0
                 for first, last in merged:
-                    kept += words[done:first]
-                    done = last
-                kept += words[done:]
+                    kept.append(data[done : words[first][0]])
+                    done = words[last - 1][1]
+                kept.append(data[done:])
                 counts.append(len(words))
-                removed.append(len(words) - len(kept))
+                removed.append(sum(last - first for first, last in merged))
                 intervals.append([{"first": a, "last": b} for a, b in merged])
-                texts.append(b" ".join(kept).decode())
+                texts.append(b"".join(kept).decode())
             span = pa.struct([("first", pa.int32()), ("last", pa.int32())])
             new = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(intervals, pa.list_(span)), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(batch.columns[:-1] + new, names=[*columns, *added])
@@ -242,6 +245,7 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
     kept words joined by single spaces.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]+", " "))
     return cut_repeated_passages(docs, "doc_id", "text").select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed"
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"), "removed"
     )
