@@ -40,11 +40,16 @@ _SEED = 17
 
 
 def _features(words: WordSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and buckets of the words and pairs of words; a row has each of its buckets once."""
+    """Row and bucket of every word and pair of words."""
     rows = words.rows()
     first, pairs = window_hashes(words, 2)
     buckets = (np.concatenate((words.hashes, pairs)) % np.uint64(BUCKETS)).astype(np.int64)
-    return np.divmod(np.unique(np.concatenate((rows, rows[first])) * BUCKETS + buckets), BUCKETS)
+    return np.concatenate((rows, rows[first])), buckets
+
+
+def _once(rows: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same rows and buckets, but each bucket of a row only once."""
+    return np.divmod(np.unique(rows * BUCKETS + buckets), BUCKETS)
 
 
 def ngram_counts(docs: DataFrame, text_col: str, target_col: str) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +60,7 @@ def ngram_counts(docs: DataFrame, text_col: str, target_col: str) -> tuple[np.nd
         for batch in batches:
             chosen = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
             for words in word_slices(batch.column(0), fold_case=False):
-                rows, buckets = _features(words)
+                rows, buckets = _once(*_features(words))
                 counts[0] += np.bincount(buckets, minlength=BUCKETS)
                 target = chosen[words.first_row + rows]
                 counts[1] += np.bincount(buckets[target], minlength=BUCKETS)
@@ -116,6 +121,8 @@ def importance_weights(docs: DataFrame, targets: DataFrame, name: str, id_col: s
             weights = [np.empty(0)]
             for words in word_slices(batch.column(at)):
                 rows, buckets = _features(words)
+                telling = model.value[buckets] != 0
+                rows, buckets = _once(rows[telling], buckets[telling])
                 weights.append(np.bincount(rows, weights=model.value[buckets], minlength=words.n_rows))
             weight = np.minimum(np.concatenate(weights) + EXCUSED, 0) * SHARPNESS
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weight)], names=[*batch.schema.names, name])
