@@ -10,6 +10,8 @@ documents appear in proportion to a power of their importance, without replaceme
 * Only n-grams that are clearly rarer in target text count, both by their ratio and against
   chance.  The others say little about a document, but in long ones their small errors would
   outweigh the telling ones.
+* Every n-gram has a bucket in each of two tables and counts only if both speak against it, so an
+  n-gram that shares one bucket with a telling one does no harm.
 * The size of the sample is the number of documents that would survive rejection sampling:
   the sum of all weights, which are one at most.
 * The models have a fixed number of buckets; every task counts its share of the corpus
@@ -29,7 +31,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from streamtally.llm.frames import land, read_table, row_key, unused
 from streamtally.llm.words import WordSlice, window_hashes, word_slices
 
-BUCKETS = 1 << 20
+BUCKETS = 1 << 20  # of each table
 TARGET_DOCUMENTS = 50_000  # labelled good documents that form the target model, at most
 MOST_RATIO = 0.35  # n-grams count if target text surely has them at most this often, relative to raw text
 LEAST_DEVIATIONS = 3.0  # ... and by this many standard deviations of the expected count too rarely
@@ -40,31 +42,37 @@ _SEED = 17
 
 
 def _features(words: WordSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Row and bucket of every word and pair of words."""
+    """Row and number of every word and pair of words; the number names a bucket in both tables."""
     rows = words.rows()
     first, pairs = window_hashes(words, 2)
-    buckets = (np.concatenate((words.hashes, pairs)) % np.uint64(BUCKETS)).astype(np.int64)
-    return np.concatenate((rows, rows[first])), buckets
+    numbers = (np.concatenate((words.hashes, pairs)) % np.uint64(BUCKETS * BUCKETS)).astype(np.int64)
+    return np.concatenate((rows, rows[first])), numbers
 
 
-def _once(rows: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same rows and buckets, but each bucket of a row only once."""
-    return np.divmod(np.unique(rows * BUCKETS + buckets), BUCKETS)
+def _once(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same rows and numbers, but each number of a row only once."""
+    return np.divmod(np.unique(rows * (BUCKETS * BUCKETS) + numbers), BUCKETS * BUCKETS)
+
+
+def _buckets(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of n-grams in the first and in the second table, which follows the first."""
+    return numbers % BUCKETS, BUCKETS + numbers // BUCKETS
 
 
 def ngram_counts(docs: DataFrame, text_col: str, target_col: str) -> tuple[np.ndarray, np.ndarray]:
     """Documents that have each bucket, of all and of those whose ``target_col`` is true."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), dtype=np.int64)
+        counts = np.zeros((2, 2 * BUCKETS), dtype=np.int64)
         for batch in batches:
             chosen = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
             for words in word_slices(batch.column(0), fold_case=False):
-                rows, buckets = _once(*_features(words))
-                counts[0] += np.bincount(buckets, minlength=BUCKETS)
+                rows, numbers = _once(*_features(words))
                 target = chosen[words.first_row + rows]
-                counts[1] += np.bincount(buckets[target], minlength=BUCKETS)
-        parts = range(0, BUCKETS, _PART)
+                for buckets in _buckets(numbers):
+                    counts[0] += np.bincount(buckets, minlength=2 * BUCKETS)
+                    counts[1] += np.bincount(buckets[target], minlength=2 * BUCKETS)
+        parts = range(0, 2 * BUCKETS, _PART)
         yield pa.RecordBatch.from_arrays(
             [pa.array(parts, pa.int64())] + [pa.array([row[p : p + _PART].tobytes() for p in parts], pa.binary()) for row in counts],
             names=["part", "raw", "target"],
@@ -81,8 +89,8 @@ def ngram_counts(docs: DataFrame, text_col: str, target_col: str) -> tuple[np.nd
 
     schema = "part long, raw binary, target binary"
     source = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(target_col).alias("target"))
-    parts = source.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()  # two arrays of BUCKETS counts
-    raw, target = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
+    parts = source.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()  # two arrays of 2 * BUCKETS counts
+    raw, target = np.zeros(2 * BUCKETS, dtype=np.int64), np.zeros(2 * BUCKETS, dtype=np.int64)
     for row in parts:
         raw[row["part"] : row["part"] + _PART] = np.frombuffer(row["raw"], dtype=np.int64)
         target[row["part"] : row["part"] + _PART] = np.frombuffer(row["target"], dtype=np.int64)
@@ -113,17 +121,19 @@ def importance_weights(docs: DataFrame, targets: DataFrame, name: str, id_col: s
     marked = texts.join(F.broadcast(ids), F.col("id") == F.col("target"), "left").select("text", F.col("target").isNotNull().alias("good"))
     share = marked.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
     ratios = log_ratios(*ngram_counts(marked, "text", "good"), share)
-    model = docs.sparkSession.sparkContext.broadcast(ratios)  # BUCKETS numbers of four bytes
+    model = docs.sparkSession.sparkContext.broadcast(ratios)  # 2 * BUCKETS numbers of four bytes
     at = docs.columns.index(text_col)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = [np.empty(0)]
             for words in word_slices(batch.column(at)):
-                rows, buckets = _features(words)
-                telling = model.value[buckets] != 0
-                rows, buckets = _once(rows[telling], buckets[telling])
-                weights.append(np.bincount(rows, weights=model.value[buckets], minlength=words.n_rows))
+                rows, numbers = _features(words)
+                telling = model.value[numbers % BUCKETS] < 0
+                rows, numbers = _once(rows[telling], numbers[telling])
+                one, other = _buckets(numbers)
+                against = np.maximum(model.value[one], model.value[other])
+                weights.append(np.bincount(rows, weights=against, minlength=words.n_rows))
             weight = np.minimum(np.concatenate(weights) + EXCUSED, 0) * SHARPNESS
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weight)], names=[*batch.schema.names, name])
 

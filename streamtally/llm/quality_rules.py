@@ -6,9 +6,9 @@ each rule votes either way on good and on bad documents, and gives each document
 probability to be good.  Documents with equal votes get equal probabilities, so the model is
 fitted on the counts of the distinct vote patterns; their number depends on the rules alone.
 
-Rules belong to one of two aspects, readable prose and civil language, as a document can be
-fine in one and fail in the other.  Each aspect has a model of its own, and a document's
-quality is the product of the two probabilities.
+Rules belong to one of three aspects, plain text, varied text and civil language, as a document
+can be fine in one and fail in another.  Each aspect has a model of its own, and a document's
+quality is the product of the three probabilities.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from streamtally.llm.words import mix, window_hashes, word_slices
 
 REPEAT_WINDOW = 5
 KEEP_PROBABILITY = 0.5
+PRIOR_SHARE = 0.05
+PRIOR_VOTES = [[0.05, 0.25, 0.7], [0.5, 0.25, 0.25]]  # bad, none and good votes, for good and for bad documents
 # Insults that mark uncivil text.
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 
@@ -37,14 +39,15 @@ def _vote(bad: str, good: str) -> Column:
 
 
 # Votes by name; shares are counts per word, character or letter.
-PROSE_RULES = {
+PLAIN_RULES = {
     "symbols": ("n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
     "symbol_density": ("n_symbols > 0.03 * word_chars", "n_symbols < 0.01 * word_chars"),
-    "capitals": ("n_upper > 0.5 * n_letters", "n_upper < 0.2 * n_letters"),
     "bare_marks": ("n_bare > 0.1 * n_words", "n_bare < 0.02 * n_words"),
+}
+VARIED_RULES = {
+    "capitals": ("n_upper > 0.5 * n_letters", "n_upper < 0.2 * n_letters"),
     "repeated_words": ("n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
-    "repeated_lines": ("n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0"),
-    "word_length": ("word_chars > 12 * n_words or word_chars < 2 * n_words", "word_chars between 3 * n_words and 9 * n_words"),
+    "repeated_lines": ("n_dup_lines > 0.5 * n_lines", "n_dup_lines <= 0.2 * n_lines"),
 }
 CIVIL_RULES = {
     "any_insult": ("n_insults > 0", "n_insults = 0"),
@@ -125,15 +128,18 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np
 
     ``patterns`` has a row of votes (-1, 0, 1) for each distinct pattern, ``counts`` its documents.
     Expectation-maximisation starts from the majority of the votes; every rule has, for good and
-    for bad documents, a probability of each vote, smoothed by one document.
+    for bad documents, a probability of each vote.  ``PRIOR_VOTES`` enter with the weight of
+    ``PRIOR_SHARE`` of the documents, which holds the model to the meaning of good and bad.
     """
+    prior_votes = PRIOR_SHARE * counts.sum() * np.array(PRIOR_VOTES)[:, None, :]
     good = 1 / (1 + np.exp(-2.0 * patterns.sum(axis=1)))
     votes = patterns[:, :, None] == np.array([-1, 0, 1])
     for _ in range(rounds):
         before = good
         share = np.stack((good, 1 - good)) * counts
         prior = (share.sum(axis=1) + 1) / (counts.sum() + 2)
-        chance = (np.einsum("cp,prv->crv", share, votes) + 1) / (share.sum(axis=1)[:, None, None] + 3)
+        chance = np.einsum("cp,prv->crv", share, votes) + prior_votes + 1e-3
+        chance /= chance.sum(axis=2, keepdims=True)
         log = np.log(prior)[:, None] + np.einsum("prv,crv->cp", votes, np.log(chance))
         good = 1 / (1 + np.exp(np.clip(log[1] - log[0], -500, 500)))
         if np.abs(good - before).max() < 1e-9:
@@ -148,7 +154,7 @@ def judge(measures: DataFrame) -> DataFrame:
     """
     spark = measures.sparkSession
     quality = F.lit(1.0)
-    for aspect, rules in (("prose", PROSE_RULES), ("civil", CIVIL_RULES)):
+    for aspect, rules in (("plain", PLAIN_RULES), ("varied", VARIED_RULES), ("civil", CIVIL_RULES)):
         votes = F.array(*(_vote(*rule) for rule in rules.values()))
         measures = measures.withColumn(f"{aspect}_votes", votes)
         # at most three to the power of the number of rules
@@ -173,5 +179,5 @@ def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (F.col("quality") >= KEEP_PROBABILITY)).alias("kept"), "quality", "prose", "civil",
+        failed.alias("base_failed"), (~failed & (F.col("quality") >= KEEP_PROBABILITY)).alias("kept"), "quality", "plain", "varied", "civil",
     )

@@ -133,7 +133,7 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
     new = np.ones(len(hit), dtype=bool)
     new[1:] = (run[1:] != run[:-1]) | (offset[1:] != offset[:-1] + 1)
     heads = np.flatnonzero(new)
-    tails = np.append(heads[1:], len(hit)) - 1
+    tails = np.append(heads, len(hit))[1:] - 1
     start = firsts[run[heads]].astype(np.int64) + offset[heads]
     end = firsts[run[tails]].astype(np.int64) + offset[tails] + window
     own = np.flatnonzero(known)

@@ -41,10 +41,13 @@ _RECORD = (
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder given as a path or URI, and the folder's path in it."""
-    if "://" not in folder and not folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder
-    return fs.FileSystem.from_uri(folder)
+    """The file system of a folder given as a path or URI, and the folder's path in it.
+
+    The folder is made if it does not exist.
+    """
+    store, root = fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+    store.create_dir(root, recursive=True)
+    return store, root
 
 
 def _header(value: str | None) -> str:
