@@ -48,7 +48,17 @@ def parse_price(c: Column | str) -> Column:
     values, Java suffixes such as ``3.0d`` and comma decimals are rejected.
     """
     t = java_trim(_col(c))
-    return F.when(t.rlike(PRICE_PATTERN), t.try_cast(PRICE_TYPE))
+    exponent = F.regexp_extract(t, r"[eE][+-]?0*([0-9]*)\z", 1)
+    size = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(exponent.try_cast("bigint"), F.lit((1 << 63) - 1)))
+    zero = F.lit(0).cast(PRICE_TYPE)
+    # An exponent beyond the number of digits and the type's range leaves nothing to
+    # compute; casting it would build a number of that many digits.
+    with_exponent = (
+        F.when(t.rlike(r"\A[+-]?[0.]+[eE]"), zero)
+        .when(size > F.length(t) + 40, F.when(t.rlike("[eE]-"), zero))
+        .otherwise(t.try_cast(PRICE_TYPE))
+    )
+    return F.when(t.rlike(PRICE_PATTERN), F.when(t.rlike("[eE]"), with_exponent).otherwise(t.try_cast(PRICE_TYPE)))
 
 
 def is_hex_id(c: Column | str) -> Column:

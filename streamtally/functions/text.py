@@ -65,17 +65,16 @@ def split_keep_leading(c: Column | str, sep_regex: str) -> Column:
     """Split with ``java.lang.String.split`` rules (limit 0).
 
     * empty input gives ``[""]``;
-    * the trailing run of separators is removed first, so trailing empty pieces are
-      dropped and an input of separators only gives ``[]``;
+    * trailing empty pieces are dropped, so an input of separators only gives ``[]``;
     * leading and inner empty pieces are kept;
     * null gives null.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, f"(?:{sep_regex})+\\z", "")
+    pieces = F.split(c, sep_regex)
+    last_filled = F.array_max(F.transform(pieces, lambda piece, i: F.when(piece != "", i + 1).otherwise(0)))
     return (
-        F.when(c == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, sep_regex))
+        F.when((c == "") | (F.element_at(pieces, -1) != ""), pieces)
+        .otherwise(F.slice(pieces, F.lit(1), last_filled))
     )
 
 

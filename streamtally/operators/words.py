@@ -64,8 +64,15 @@ def tokenizer_word_counts(df: DataFrame, text: str | Column, tokenizers: Sequenc
 
 
 def report_lines(counts: DataFrame, separator: str = ": ", word_col: str = "word", count_col: str = "count") -> DataFrame:
-    """Report text, one ``word<separator>count`` line per row, in a ``value`` column."""
-    return counts.select(F.concat(F.col(word_col), F.lit(separator), F.col(count_col).cast("string")).alias("value"))
+    """Report text, one ``word<separator>count`` line per row, in a ``value`` column.
+
+    Line feeds, carriage returns and backslashes inside a word are written as ``\\n``,
+    ``\\r`` and ``\\\\``, so every word takes one line.
+    """
+    word = F.col(word_col)
+    for char, escape in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        word = F.replace(word, F.lit(char), F.lit(escape))
+    return counts.select(F.concat(word, F.lit(separator), F.col(count_col).cast("string")).alias("value"))
 
 
 def write_report(counts: DataFrame, path: str, separator: str = ": ") -> None:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.session import new_work_dir, read_table
-from streamtally.sources.topics import subscribe
+from streamtally.sources.topics import ANY_FILE_AGE, subscribe
 
 SENTENCES = "sentences"
 NOTICES = "notices"
@@ -49,7 +49,7 @@ def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Table ``name`` read as a stream of its files."""
     path, options = stream_location(base_dir, name)
     schema = read_table(spark, base_dir, name).schema
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE).options(**options).parquet(path)
 
 
 def land(df: DataFrame, label: str) -> DataFrame:

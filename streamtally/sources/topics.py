@@ -45,6 +45,11 @@ def batching_options(min_records: int, max_delay: str) -> dict[str, str]:
     return {"minOffsetsPerTrigger": str(min_records), "maxTriggerDelay": max_delay}
 
 
+# A file stream skips files much older than the newest one it has seen; an archive may
+# receive such files after a restart, and they count too.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+
 def subscribe(
     spark: SparkSession,
     topics: Sequence[str],
@@ -66,6 +71,8 @@ def subscribe(
         return reader.format("kafka").option("subscribe", ",".join(topics)).options(**opts).load()
     if path is None:
         raise ValueError("an archived topic needs a path")
+    if stream:
+        opts = ANY_FILE_AGE | opts
     records = reader.schema(TOPIC_SCHEMA).format(fmt).options(**opts).load(path)
     return records.where(F.col("topic").isin(list(topics)))
 
