@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.frames import read_table, row_key
+from streamtally.llm.frames import land, read_table, row_key
 from streamtally.llm.url_filter import url_host
 
 LEAST_IMPORTANCE = 0.3
@@ -185,7 +185,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
         F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").alias("html"),
         row_key(id_col, url_col).alias("key"), F.coalesce(url_host(url_col), F.lit("")).alias("host"),
     )
-    judged = source.join(unimportant_nodes(_text_blocks(source)), "host", "left").select("page_id", "url", "html", "paths")
+    judged = source.join(unimportant_nodes(land(_text_blocks(source), "blocks")), "host", "left").select("page_id", "url", "html", "paths")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
