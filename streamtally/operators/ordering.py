@@ -1,113 +1,36 @@
 """Running aggregates over a total order without sending all rows through one task.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into a single
-partition.  :func:`running` instead cuts the order into contiguous buckets whose
-boundaries are fixed before the job runs (so a retried task puts every row in the same
-bucket), aggregates each bucket, carries the aggregate of all earlier buckets over a
-table with one row per bucket and group, and finishes with a window inside each
-bucket.  Every task then holds at most one bucket of one group, even when a single
-group key carries a large share of all rows.
-
-Bucket boundaries come from the minimum and maximum of a single integer order column
-(linear buckets, as many as the row count needs).  A composite order whose last
-column is an integer is first turned into one integer key by ranking its distinct
-leading values; any other order is cut at sampled boundaries found by a binary search
-expression.  A frame that fits in one bucket is numbered with one plain window.
+partition.  Here the rows are range-partitioned by their order instead and written once
+with the number of their partition, their bucket.  Spark places the boundaries by
+sampling the rows, so buckets hold similar numbers of rows however the values are
+distributed, and the written copy keeps every row in its bucket when a task is retried.
+A window numbers each bucket, and the totals of earlier buckets are added.
+
+The number of buckets is ``buckets``, or else follows ``spark.sql.shuffle.partitions``
+and adaptive execution like any other shuffle.  Only rows that are equal in all columns
+they are ordered by cannot be split between buckets.  Null keys and null order values
+are kept; nulls come first, as in an ascending sort.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Target number of rows per bucket; a bucket is the unit one task orders.
-ROWS_PER_BUCKET = 2_000_000
-# Upper bound on buckets for non-numeric orders, whose bucket function is a search tree.
-MAX_TREE_BUCKETS = 512
-# Rows sampled to place the boundaries of a non-numeric order.
-SAMPLE_ROWS = 20_000
-# Largest bucket-offset table that is broadcast (one row per bucket, about 16 bytes
-# each); beyond it the planner chooses the join.
-MAX_BROADCAST_BUCKETS = 200_000
-
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
-
-def _linear_bucket(df: DataFrame, col: str, rows_per_bucket: int) -> tuple[Column, int]:
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    buckets = max(1, math.ceil((n or 0) / rows_per_bucket))
-    if lo is None or buckets == 1 or hi == lo:
-        return F.lit(0), 1
-    width = (hi - lo) // buckets + 1
-    return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int"), buckets
-
-
-def _tree(keys: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index of the bucket of ``keys`` among ``bounds[lo:hi]`` by binary search."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(keys < bounds[mid], _tree(keys, bounds, lo, mid)).otherwise(_tree(keys, bounds, mid + 1, hi))
-
-
-def _sampled_bucket(df: DataFrame, cols: list[str], rows_per_bucket: int) -> tuple[Column, int]:
-    n = df.count()
-    buckets = min(MAX_TREE_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets == 1:
-        return F.lit(0), 1
-    fraction = min(1.0, SAMPLE_ROWS / n)
-    keys = df.select(F.struct(*cols).alias("k")).sample(fraction=fraction, seed=17).limit(SAMPLE_ROWS)
-    # Boundaries come from keys without nulls; a key with nulls still compares (nulls
-    # first, as in an ascending sort), so it lands in a consistent bucket.
-    sample = sorted(t for t in (tuple(r["k"]) for r in keys.collect()) if None not in t)
-    buckets = min(buckets, len(sample))
-    if buckets <= 1:
-        return F.lit(0), 1
-    step = len(sample) / buckets
-    bounds = sorted({sample[int(i * step)] for i in range(1, buckets)})
-    literals = [F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(cols, b)]) for b in bounds]
-    return _tree(F.struct(*cols), literals, 0, len(literals)), len(literals) + 1
-
-
-def order_buckets(df: DataFrame, order_cols: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[Column, int]:
-    """A deterministic bucket index that grows with ``order_cols``, and the number of
-    buckets.  One bucket means the whole frame holds at most ``rows_per_bucket`` rows."""
-    if len(order_cols) == 1 and isinstance(df.schema[order_cols[0]].dataType, _NUMERIC):
-        return _linear_bucket(df, order_cols[0], rows_per_bucket)
-    return _sampled_bucket(df, order_cols, rows_per_bucket)
-
-
-def _numeric_order(df: DataFrame, order_cols: list[str], rows_per_bucket: int) -> tuple[DataFrame, list[str]]:
-    """Replace a composite order whose last column is an integer by one integer key.
-
-    The distinct values of the leading columns (far fewer rows, such as file paths
-    before line numbers) are ranked first; the key is that rank times the span of the
-    last column plus its offset, so linear buckets apply however many rows there are.
-    Orders that do not fit are returned unchanged.
-    """
-    if len(order_cols) < 2 or not isinstance(df.schema[order_cols[-1]].dataType, _NUMERIC):
-        return df, order_cols
-    prefix, last = order_cols[:-1], order_cols[-1]
-    stats = df.agg(F.min(last).alias("lo"), F.max(last).alias("hi")).first()
-    if stats["lo"] is None:
-        return df, order_cols
-    span = stats["hi"] - stats["lo"] + 1
-    prefixes = df.select(*prefix).distinct()
-    ranked = running(prefixes, prefix, F.lit(1).cast("bigint"), "sum", "_prefix_rank", rows_per_bucket=rows_per_bucket)
-    if span * (prefixes.count() + 1) >= 2 ** 62:
-        return df, order_cols
-    renamed = ranked.select(*[F.col(c).alias(f"_prefix_{i}") for i, c in enumerate(prefix)], "_prefix_rank")
-    match = None
-    for i, c in enumerate(prefix):
-        cond = df[c].eqNullSafe(renamed[f"_prefix_{i}"])
-        match = cond if match is None else match & cond
-    keyed = df.join(renamed, match).withColumn(
-        "_order_key", F.col("_prefix_rank") * F.lit(span) + (F.col(last) - F.lit(stats["lo"])))
-    return keyed.drop("_prefix_rank", *[f"_prefix_{i}" for i in range(len(prefix))]), ["_order_key"]
+
+from streamtally.session import land
+
+
+def in_buckets(df: DataFrame, order_cols: list[str], buckets: int | None = None) -> DataFrame:
+    """A written copy of ``df`` with ``_bucket``: contiguous ranges of ``order_cols``,
+    numbered in ascending order."""
+    ranged = df.repartitionByRange(*([buckets] if buckets else []), *order_cols)
+    return land(ranged.withColumn("_bucket", F.spark_partition_id()), "ordered")
+
+
+def _group(cols: list[str]) -> Column:
+    """Key columns as one struct, which equals another also where fields are null."""
+    return F.struct(F.lit(0).alias("_"), *cols)
 
 
 def running(
@@ -118,7 +41,7 @@ def running(
     out: str,
     partition_cols: list[str] | None = None,
     inclusive: bool = True,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the running ``sum`` or ``max`` of ``value`` in ``order_cols`` order
     within each ``partition_cols`` group, including the row itself when ``inclusive``
@@ -130,33 +53,24 @@ def running(
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     part = list(partition_cols or [])
-    frame_end = 0 if inclusive else -1
-    columns = df.columns
-    bucket, buckets = order_buckets(df, order_cols, rows_per_bucket)
-    if buckets == 1:
-        # The frame holds at most one bucket of rows: number them in one pass.
-        whole = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
-        return df.withColumn(out, agg(value).over(whole))
-    if len(order_cols) > 1:
-        keyed, key_cols = _numeric_order(df, order_cols, rows_per_bucket)
-        if key_cols != order_cols:
-            return running(keyed, key_cols, value, how, out, partition_cols, inclusive, rows_per_bucket).select(
-                *columns, out)
-    b = df.withColumn("_bucket", bucket).withColumn("_value", value)
-    per_bucket = b.groupBy(*part, "_bucket").agg(agg("_value").alias("_bucket_agg"))
-    earlier = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*part, "_bucket", agg("_bucket_agg").over(earlier).alias("_carried"))
-    if not part and buckets <= MAX_BROADCAST_BUCKETS:
-        # One row per bucket: the bucket count is known before the job runs.
-        carried = F.broadcast(carried)
-    within = Window.partitionBy(*part, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = agg("_value").over(within)
+    rows = in_buckets(df.withColumn("_value", value), [*part, *order_cols], buckets).withColumn("_group", _group(part))
+    totals = rows.groupBy("_group", "_bucket").agg(agg("_value").alias("_total"))
+    earlier = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # Groups are contiguous, so only the first group of a bucket can have begun in an
+    # earlier one: this table has at most one row per bucket.
+    carried = (
+        totals.select("_group", "_bucket", agg("_total").over(earlier).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
+    )
+    within = Window.partitionBy("_group", "_bucket").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
+    numbered = rows.withColumn("_local", agg("_value").over(within)).join(
+        F.broadcast(carried), ["_group", "_bucket"], "left")
     if how == "sum":
-        total = F.when(local.isNull() & F.col("_carried").isNull(), F.lit(None)).otherwise(
-            F.coalesce(F.col("_carried"), F.lit(0)) + F.coalesce(local, F.lit(0)))
+        both = F.coalesce(F.col("_carried") + F.col("_local"), "_carried", "_local")
     else:
-        total = F.greatest(F.col("_carried"), local)
-    return b.join(carried, [*part, "_bucket"]).withColumn(out, total).drop("_bucket", "_value", "_carried")
+        both = F.greatest("_carried", "_local")
+    return numbered.select(*df.columns, both.alias(out))
 
 
 def ordered_rank(
@@ -164,13 +78,11 @@ def ordered_rank(
     order_cols: list[str],
     partition_cols: list[str] | None = None,
     rank_col: str = "rank",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row in ``order_cols`` order within
     its ``partition_cols`` group (over the whole frame when there is none)."""
-    ranked = running(df, order_cols, F.lit(1).cast("bigint"), "sum", rank_col, partition_cols,
-                     rows_per_bucket=rows_per_bucket)
-    return ranked.withColumn(rank_col, F.col(rank_col).cast("bigint"))
+    return running(df, order_cols, F.lit(1).cast("bigint"), "sum", rank_col, partition_cols, buckets=buckets)
 
 
 def running_counts(
@@ -179,46 +91,32 @@ def running_counts(
     key_cols: list[str],
     key_out: str,
     total_out: str,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add two running counts in ``order_col`` order: ``key_out`` over the rows with the
     same ``key_cols`` and ``total_out`` over all rows (both 1-based, row included).
 
-    One bucket assignment serves both: rows are exchanged once on the bucket, both
-    counts are numbered inside it, and the offsets of earlier buckets (per key, and
-    overall from a table with one row per bucket) are added.
+    One written copy serves both counts.
     """
-    bucket, buckets = order_buckets(df, [order_col], rows_per_bucket)
-    if buckets == 1:
-        # The frame holds at most one bucket of rows: number them in one pass.
-        return df.select(
-            "*",
-            F.row_number().over(Window.partitionBy(*key_cols).orderBy(order_col)).cast("bigint").alias(key_out),
-            F.row_number().over(Window.orderBy(order_col)).cast("bigint").alias(total_out),
-        )
-    b = df.withColumn("_bucket", bucket)
-    per_key = b.groupBy(*key_cols, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy(*key_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    key_offsets = per_key.select(*key_cols, "_bucket",
-                                 F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_key_offset"))
-    per_bucket = per_key.groupBy("_bucket").agg(F.sum("_rows").alias("_rows"))
+    rows = in_buckets(df, [order_col], buckets).withColumn("_group", _group(key_cols))
+    per_key = rows.groupBy("_group", "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    key_offsets = per_key.select("_group", "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_key_before"))
+    per_bucket = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     all_earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    all_offsets = per_bucket.select(
-        "_bucket", F.coalesce(F.sum("_rows").over(all_earlier), F.lit(0)).alias("_all_offset"))
-    if buckets <= MAX_BROADCAST_BUCKETS:
-        # One row per bucket: the bucket count is known before the job runs.
-        all_offsets = F.broadcast(all_offsets)
+    # One row per bucket.
+    offsets = F.broadcast(per_bucket.select(
+        "_bucket", F.coalesce(F.sum("_rows").over(all_earlier), F.lit(0)).alias("_all_before")))
     in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
-    in_key = Window.partitionBy("_bucket", *key_cols).orderBy(order_col)
-    local = b.repartition("_bucket").select(
-        "*",
-        F.row_number().over(in_bucket).alias("_all_local"),
-        F.row_number().over(in_key).alias("_key_local"),
-    )
+    in_key = Window.partitionBy("_group", "_bucket").orderBy("_all_local")
     return (
-        local.join(all_offsets, "_bucket")
-        .join(key_offsets, [*key_cols, "_bucket"])
-        .withColumn(key_out, (F.col("_key_local") + F.col("_key_offset")).cast("bigint"))
-        .withColumn(total_out, (F.col("_all_local") + F.col("_all_offset")).cast("bigint"))
-        .drop("_bucket", "_all_local", "_key_local", "_all_offset", "_key_offset")
+        rows.withColumn("_all_local", F.row_number().over(in_bucket))
+        .withColumn("_key_local", F.row_number().over(in_key))
+        .join(offsets, "_bucket")
+        .join(key_offsets, ["_group", "_bucket"])
+        .select(
+            *df.columns,
+            (F.col("_key_local") + F.col("_key_before")).cast("bigint").alias(key_out),
+            (F.col("_all_local") + F.col("_all_before")).cast("bigint").alias(total_out),
+        )
     )

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.session import new_work_dir, read_table
+from streamtally.session import read_table
 from streamtally.sources.topics import ANY_FILE_AGE, subscribe
 
 SENTENCES = "sentences"
@@ -50,15 +50,3 @@ def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     path, options = stream_location(base_dir, name)
     schema = read_table(spark, base_dir, name).schema
     return spark.readStream.schema(schema).options(**ANY_FILE_AGE).options(**options).parquet(path)
-
-
-def land(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder under the checkpoint root and read it back.
-
-    The result is computed once, survives the loss of executors and never overwrites
-    an input or an earlier result.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, label) + "/result"
-    df.write.parquet(path)
-    return spark.read.parquet(path)

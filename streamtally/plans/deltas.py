@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import accumulate as A
-from streamtally.plans.common import land, table
+from streamtally.plans.common import table
+from streamtally.session import land
 
 # Deliveries with their batch id (the largest among their rows) and staleness, and the
 # summed add deltas per key of the live deliveries: the common start of the merges,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import tables as TB
-from streamtally.plans.common import land, table
+from streamtally.plans.common import table
+from streamtally.session import land
 
 FIND_GAME = "chess3"
 FIND_SCHOOL = "Northvale School 1"

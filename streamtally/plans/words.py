@@ -188,10 +188,12 @@ def two_stream_running_tally(spark: SparkSession, base_dir: str) -> DataFrame:
     return tallied_rows(spark, root).select("seq", "stream_id", "word", "count", "global_count")
 
 
-def _replayed_lines(spark: SparkSession, base_dir: str, label: str) -> tuple[str, DataFrame]:
+def _replayed_lines(spark: SparkSession, base_dir: str, label: str,
+                    batches_per_file: int | None = None) -> tuple[str, DataFrame]:
     root = new_work_dir(spark, label)
     lines = _lines(spark, base_dir).select("path", "line_no", "line")
-    jobs.replay_to_folder(spark, lines, ["path", "line_no"], REPLAY_BATCH_LINES, f"{root}/replay")
+    jobs.replay_to_folder(spark, lines, ["path", "line_no"], REPLAY_BATCH_LINES, f"{root}/replay",
+                          batches_per_file=batches_per_file)
     return root, jobs.replay_stream(spark, f"{root}/replay", lines.schema)
 
 
@@ -212,7 +214,7 @@ def replayed_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_word_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     """The update-mode changelog of the replayed word count: per batch, the running
     count of every word that batch changed."""
-    root, stream = _replayed_lines(spark, base_dir, "batch-word-deltas")
+    root, stream = _replayed_lines(spark, base_dir, "batch-word-deltas", batches_per_file=1)
     state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
     jobs.persist_aggregate(_plain_counts(stream), state, f"{root}/checkpoint")
     return state.changes(spark, jobs.WORD_STATE).select("batch_id", "word", "count")
@@ -222,7 +224,7 @@ def state_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """The replayed word-count changelog, folded into a snapshot every 10 completed
     batches while the stream runs; returns the current state ``(word, count,
     batch_id)``: the newest snapshot plus the later batch folders."""
-    root, stream = _replayed_lines(spark, base_dir, "state-compaction")
+    root, stream = _replayed_lines(spark, base_dir, "state-compaction", batches_per_file=1)
     state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=SNAPSHOT_EVERY)
     jobs.persist_aggregate(_plain_counts(stream), state, f"{root}/checkpoint")
     return jobs.word_state(state, spark).select("word", "count", "batch_id")

@@ -7,7 +7,6 @@ local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,11 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def land(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back.
+
+    The result is computed once, survives the loss of executors and never overwrites
+    an input or an earlier result.
+    """
+    path = new_work_dir(df.sparkSession, label) + "/result"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -67,11 +73,5 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     redistributed round-robin; a wide scan, as on any large input, is left untouched,
     so no shuffle is added there.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        width = df.rdd.getNumPartitions()
-    except Exception:  # a remote session exposes no partition counts: leave the plan as it is
-        return df
-    if width >= target:
-        return df
-    return df.repartition(target)
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)

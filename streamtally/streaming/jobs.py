@@ -33,7 +33,9 @@ SPEND_STATE = T.StructType([
 # Changelog messages kept in the topic-record schema, keyed by ``key``.
 MESSAGE_STATE = TOPIC_SCHEMA
 MESSAGE_VALUES = ["value", "topic", "partition", "offset", "timestamp", "timestampType"]
-# Pause before rewriting a replay batch whose file time did not advance.
+# Rows in a file of replay batches, and so in a micro-batch of a replay.
+REPLAY_FILE_ROWS = 1_000_000
+# Pause before rewriting a replay file whose file time did not advance.
 REWRITE_PAUSE_SECONDS = 0.5
 
 
@@ -140,37 +142,36 @@ def assign_batches(df: DataFrame, order_cols: list[str], batch_size: int, cycles
 
 
 def replay_to_folder(spark: SparkSession, df: DataFrame, order_cols: list[str], batch_size: int, root: str,
-                     cycles: int = 1) -> int:
-    """Write ``df`` as ordered replay batches under ``root`` (a new folder): one
-    single-file folder per batch, written in batch order so a file stream source
-    (ordered by modification time, one file per trigger) delivers batch ``b`` as
-    micro-batch ``b``.
-
-    The batches are first staged in one partitioned write, so each batch's own write
-    reads only its partition.  Returns the number of batches.
+                     cycles: int = 1, batches_per_file: int | None = None) -> int:
+    """Write ``df`` as ordered replay batches under ``root`` (a new folder).
+
+    Every file holds ``batches_per_file`` whole batches (default: about
+    :data:`REPLAY_FILE_ROWS` rows), told apart by ``batch_id``.  Files are written in
+    batch order, so a file stream source (ordered by modification time, one file per
+    trigger) delivers the batches whole and in order, many to a micro-batch.  The
+    batches are first staged in one partitioned write, so each file's own write reads
+    only its partition.  Returns the number of batches.
     """
+    per_file = batches_per_file or max(1, REPLAY_FILE_ROWS // batch_size)
     staged = f"{root}/_staged"
-    batched = assign_batches(df, order_cols, batch_size, cycles)
-    if "cycle" in batched.columns:
-        batched = batched.drop("cycle")
-    batched.write.partitionBy("batch_id").parquet(staged)
-    stage = spark.read.parquet(staged)
-    batches = stage.agg(F.max("batch_id")).first()[0]
-    n = 0 if batches is None else int(batches) + 1
+    batched = assign_batches(df, order_cols, batch_size, cycles).select(*df.columns, "batch_id")
+    batched.withColumn("_file", F.floor(F.col("batch_id") / per_file)).write.partitionBy("_file").parquet(staged)
+    stage = spark.read.schema(T.StructType([*batched.schema, T.StructField("_file", T.LongType())])).parquet(staged)
+    last_batch, last_file = stage.agg(F.max("batch_id"), F.max("_file")).first()
     previous = None
-    for b in range(n):
-        path = f"{root}/batches/{b:012d}"
-        rows = stage.where(F.col("batch_id") == b).withColumn("batch_id", F.lit(b).cast("bigint")).coalesce(1)
+    for number in range(0 if last_file is None else last_file + 1):
+        path = f"{root}/batches/{number:012d}"
+        rows = stage.where(F.col("_file") == number).drop("_file").coalesce(1)
         rows.write.parquet(path)
         # The stream takes files in modification-time order: on a store with a coarse
-        # clock, rewrite this batch's own folder until its time is past the previous one.
+        # clock, rewrite this run's own file until its time is past the previous one.
         stamp = _modification_time(spark, path)
         while previous is not None and stamp <= previous:
             time.sleep(REWRITE_PAUSE_SECONDS)
             rows.write.mode("overwrite").parquet(path)
             stamp = _modification_time(spark, path)
         previous = stamp
-    return n
+    return 0 if last_batch is None else last_batch + 1
 
 
 def _modification_time(spark: SparkSession, path: str):
@@ -179,7 +180,7 @@ def _modification_time(spark: SparkSession, path: str):
 
 
 def replay_stream(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The replay batches under ``root`` as a stream, one batch per micro-batch."""
+    """The replay batches under ``root`` as a stream, one file of whole batches per micro-batch."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     return (
         spark.readStream.schema(full)
@@ -227,9 +228,9 @@ def land_records(records: DataFrame, root: str, group: str, checkpoint: str,
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        out = decode_records(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        out.write.mode("overwrite").parquet(f"{root}/landed/batch_id={batch_id}")
-        positions = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+        path = f"{root}/landed/batch_id={batch_id}"
+        decode_records(batch).write.mode("overwrite").parquet(path)
+        positions = batch.sparkSession.read.parquet(path).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
         positions.select(F.lit(group).alias("group_id"), "topic", "partition", "next_offset",
                          F.current_timestamp().alias("committed_at")) \
             .write.mode("overwrite").parquet(f"{root}/positions/batch_id={batch_id}")
@@ -238,14 +239,10 @@ def land_records(records: DataFrame, root: str, group: str, checkpoint: str,
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
-    """The landed records, each ``(topic, partition, offset)`` once (the earliest
-    batch wins should two batches ever hold the same record)."""
+    """The landed records with the batch that landed them."""
     rows = spark.read.option("basePath", f"{root}/landed").parquet(f"{root}/landed/batch_id=*")
-    rows = rows.withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    first = rows.groupBy("topic", "partition", "offset").agg(
-        F.min_by(F.struct("key", "value", "timestamp", "batch_id"), "batch_id").alias("_r")
-    )
-    return first.select("topic", "partition", "offset", "_r.key", "_r.value", "_r.timestamp", "_r.batch_id")
+    return rows.select("topic", "partition", "offset", "key", "value", "timestamp",
+                       F.col("batch_id").cast("bigint").alias("batch_id"))
 
 
 def land_each_batch(stream: DataFrame, transform: Callable[[DataFrame, int], DataFrame], out_root: str,

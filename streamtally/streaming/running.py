@@ -3,7 +3,7 @@
 A streaming aggregate in ``update`` mode emits one row per key and batch, not one per
 input row, so the per-row counts are computed inside ``foreachBatch``: each
 micro-batch is numbered with :func:`~streamtally.operators.ordering.running_counts`
-(no task holds more than one order bucket of one key) and offset by the counts of all
+(no task holds more than one order bucket) and offset by the counts of all
 earlier batches, read from two :class:`ChangelogTable` states as of the previous
 batch.  A retried batch therefore reads the same offsets and rewrites the same rows.
 """
@@ -40,14 +40,16 @@ def running_tally_stream(
     def tally(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         key_schema = T.StructType([batch.schema[c] for c in key_cols] + [T.StructField("count", T.LongType())])
-        prior = keys.current(spark, key_schema, before=batch_id).select(*key_cols, F.col("count").alias("_prior"))
+        # Keys are joined as structs, which are equal also where a key is null.
+        key = F.struct(*key_cols).alias("_key")
+        prior = keys.current(spark, key_schema, before=batch_id).select(key, F.col("count").alias("_prior"))
         total = totals.current(spark, _TOTAL_SCHEMA, before=batch_id).agg(F.max("total")).first()[0] or 0
         counted = running_counts(batch, order_col, key_cols, "_in_batch_key", "_in_batch_all")
         out = (
-            counted.join(prior, key_cols, "left")
+            counted.withColumn("_key", key).join(prior, "_key", "left")
             .withColumn(key_out, F.col("_in_batch_key") + F.coalesce(F.col("_prior"), F.lit(0)))
             .withColumn(total_out, F.col("_in_batch_all") + F.lit(total))
-            .drop("_in_batch_key", "_in_batch_all", "_prior")
+            .drop("_key", "_in_batch_key", "_in_batch_all", "_prior")
         )
         path = f"{root}/rows/batch_id={batch_id}"
         out.write.mode("overwrite").parquet(path)

@@ -58,10 +58,10 @@ def test_bucketed_windows_never_gather_raw_rows(spark):
 
     df = spark.createDataFrame([(i, f"w{i % 5}") for i in range(3000)], "seq long, word string")
     plans = [
-        ordered_rank(df, ["seq"], ["word"], "r", rows_per_bucket=500),
-        ordered_rank(df, ["seq"], rank_col="r", rows_per_bucket=500),
-        running_counts(df, "seq", ["word"], "c", "g", rows_per_bucket=500),
-        running(df, ["seq"], F.col("seq"), "max", "m", inclusive=False, rows_per_bucket=500),
+        ordered_rank(df, ["seq"], ["word"], "r", buckets=6),
+        ordered_rank(df, ["seq"], rank_col="r", buckets=6),
+        running_counts(df, "seq", ["word"], "c", "g", buckets=6),
+        running(df, ["seq"], F.col("seq"), "max", "m", inclusive=False, buckets=6),
     ]
     for df_out in plans:
         out = io.StringIO()

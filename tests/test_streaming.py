@@ -65,7 +65,7 @@ def test_uncommitted_folder_is_ignored_and_compaction_is_neutral(spark, scratch)
 
 def test_replay_batches_in_order(spark, scratch):
     df = spark.createDataFrame([(i, f"r{i}") for i in range(25)], "seq long, record string")
-    n = jobs.replay_to_folder(spark, df, ["seq"], 10, f"{scratch}/replay")
+    n = jobs.replay_to_folder(spark, df, ["seq"], 10, f"{scratch}/replay", batches_per_file=1)
     assert n == 3
     seen = []
 
@@ -77,10 +77,23 @@ def test_replay_batches_in_order(spark, scratch):
     assert seen == [(0, list(range(10))), (1, list(range(10, 20))), (2, list(range(20, 25)))]
 
 
+def test_replay_files_carry_whole_batches(spark, scratch):
+    df = spark.createDataFrame([(i, f"r{i}") for i in range(25)], "seq long, record string")
+    assert jobs.replay_to_folder(spark, df, ["seq"], 4, f"{scratch}/replay", batches_per_file=3) == 7
+    seen = []
+
+    def collect(batch, batch_id):
+        seen.append(sorted((r["batch_id"], r["seq"]) for r in batch.collect()))
+
+    stream = jobs.replay_stream(spark, f"{scratch}/replay", df.schema)
+    jobs.run_until_drained(stream.writeStream.foreachBatch(collect), f"{scratch}/cp")
+    assert seen == [[(i // 4, i) for i in part] for part in (range(12), range(12, 24), range(24, 25))]
+
+
 def test_persistent_spend_with_rejects(spark, scratch):
     rows = [(i, r) for i, r in enumerate(["1_1_3.0", "1_1_4.0", "bad", "1_1_5.0", "1_1_6.0", None])]
     df = spark.createDataFrame(rows, "seq long, record string")
-    jobs.replay_to_folder(spark, df, ["seq"], 3, f"{scratch}/replay")
+    jobs.replay_to_folder(spark, df, ["seq"], 3, f"{scratch}/replay", batches_per_file=1)
     state = ChangelogTable(f"{scratch}/state", ["key"], ["total", "count"])
     jobs.persistent_spend(jobs.replay_stream(spark, f"{scratch}/replay", df.schema), state,
                           f"{scratch}/rejects", f"{scratch}/cp")
