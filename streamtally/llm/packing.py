@@ -17,6 +17,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,14 @@ class TextEncoder:
         with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.robust = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
-        self.robust.encode_special_tokens = True
+        self.path = os.path.join(folder, f"{name}.json")
+
+    @cached_property
+    def robust(self) -> Tokenizer:
+        """The slower encoder, loaded once a text needs it."""
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def __call__(self, text: str) -> list[int]:
         if _LONG_SPACE.search(text):
