@@ -20,7 +20,7 @@ import pyarrow as pa
 SPACE_SEPARATED = "space"  # [^\x20\x09-\x0D]+
 ALPHANUMERIC = "alphanumeric"  # [^\x00-\x2F\x3A-\x60\x7B-\x7F]+, after lower-casing A-Z
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 _SEGMENT = 1 << 20
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
