@@ -39,4 +39,6 @@ def data_dir():
 def scratch(spark):
     from streamtally.session import new_work_dir
 
-    return new_work_dir(spark, "test")
+    path = new_work_dir(spark, "test")
+    os.makedirs(path)
+    return path
