@@ -14,6 +14,9 @@ Deliveries are sequential, but each merge reduces to aggregates per key once eve
 delivery knows whether it is stale (its batch id is below one seen earlier), so the
 whole log is merged in a few shuffles instead of one job per delivery.
 
+:func:`merge_once`, :func:`merge_restate` and :func:`merge_removals` apply the same rules to one
+delivery and a stored state, for jobs that write the state back after every batch.
+
 An ``add`` row without a delta adds 0: its key is present in that delivery.  A
 delivery's batch id is the largest batch id among its rows (all rows of a delivery
 normally share one).
@@ -50,10 +53,9 @@ def _live_adds(deltas: DataFrame, dl: DataFrame) -> DataFrame:
     live = dl.where(~F.col("stale")).select("delivery", "batch_id")
     return (
         deltas.where(F.col("op") == ADD)
-        .drop("batch_id")
-        .join(live, "delivery")
-        .groupBy("key", "delivery", "batch_id")
+        .groupBy("key", "delivery")
         .agg(F.sum(F.coalesce(F.col("delta"), F.lit(0))).alias("delta"))
+        .join(live, "delivery")
     )
 
 
@@ -140,3 +142,73 @@ def remove_keys(deltas: DataFrame) -> DataFrame:
         stamped_last = stamped_last & (F.col("_last_rm") > F.lit(cut))
     tomb = ~live & stamped_last
     return keys.where(live | tomb).select("key", F.when(live, F.col("_value")).cast("bigint").alias("value"))
+
+
+def _with_delivery(state: DataFrame, deltas: DataFrame) -> DataFrame:
+    """State columns of every key beside ``_add``, the sum its delivery adds (null: none), and
+    ``_removed``.  Keys meet in one aggregation, which also sums a popular key's rows early."""
+    stored = [c for c in state.columns if c != "key"]
+    rows = state.unionByName(
+        deltas.select(
+            "key",
+            F.when(F.col("op") == ADD, F.coalesce(F.col("delta"), F.lit(0))).alias("_add"),
+            (F.col("op") == REMOVE).alias("_removed"),
+        ),
+        allowMissingColumns=True,
+    )
+    return rows.groupBy("key").agg(
+        *[F.max(c).alias(c) for c in stored],
+        F.sum("_add").alias("_add"),
+        F.coalesce(F.max("_removed"), F.lit(False)).alias("_removed"),
+    )
+
+
+def merge_once(state: DataFrame, deltas: DataFrame, batch_id: int, latest: int | None = None) -> DataFrame:
+    """Add one delivery ``(key, delta, op)`` to the state ``(key, value, batch_id)``.
+
+    A key that carries ``batch_id`` already stays as it is.  ``latest`` is the highest batch id
+    delivered before; a delivery below it is stale and changes nothing.
+    """
+    if latest is not None and batch_id < latest:
+        return state
+    adds = F.col("_add").isNotNull() & ~F.col("batch_id").eqNullSafe(F.lit(batch_id))
+    return _with_delivery(state, deltas).where(F.col("value").isNotNull() | F.col("_add").isNotNull()).select(
+        "key",
+        F.when(adds, F.coalesce("value", F.lit(0)) + F.col("_add")).otherwise(F.col("value")).cast("bigint").alias("value"),
+        F.when(adds, F.lit(batch_id)).otherwise(F.col("batch_id")).cast("bigint").alias("batch_id"),
+    )
+
+
+def merge_restate(state: DataFrame, deltas: DataFrame, batch_id: int, latest: int | None = None) -> DataFrame:
+    """Add one delivery to the state ``(key, value, prev, batch_id)``, in place of earlier attempts.
+
+    Keys that an earlier attempt of ``batch_id`` touched start again from ``prev``, and go if they
+    had no value before it and the retry lacks them.  ``latest`` is as in :func:`merge_once`.
+    """
+    if latest is not None and batch_id < latest:
+        return state
+    retried = F.col("batch_id").eqNullSafe(F.lit(batch_id))
+    before = F.when(retried, F.col("prev")).otherwise(F.col("value"))
+    touched = retried | F.col("_add").isNotNull()
+    value = F.when(F.col("_add").isNotNull(), F.coalesce(before, F.lit(0)) + F.col("_add")).otherwise(before)
+    return _with_delivery(state, deltas).select(
+        "key",
+        value.cast("bigint").alias("value"),
+        F.when(touched, before).otherwise(F.col("prev")).cast("bigint").alias("prev"),
+        F.when(touched, F.lit(batch_id)).otherwise(F.col("batch_id")).cast("bigint").alias("batch_id"),
+    ).where(F.col("value").isNotNull())
+
+
+def merge_removals(state: DataFrame, deltas: DataFrame, batch_id: int) -> DataFrame:
+    """Apply the adds and then the removals of one delivery to ``(key, value, batch_id)``.
+
+    A removed key stays as a tombstone, a null value with the batch id of its removal, until a
+    delivery of another batch comes.  Keys with a value have no batch id here.
+    """
+    value = F.when(~F.col("_removed"), F.coalesce(F.coalesce("value", F.lit(0)) + F.col("_add"), F.col("value")))
+    tombstone = F.col("_removed") | F.col("batch_id").eqNullSafe(F.lit(batch_id))
+    return _with_delivery(state, deltas).select(
+        "key",
+        value.cast("bigint").alias("value"),
+        F.when(value.isNull() & tombstone, F.lit(batch_id)).cast("bigint").alias("batch_id"),
+    ).where(F.col("value").isNotNull() | F.col("batch_id").isNotNull())

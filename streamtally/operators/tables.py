@@ -12,8 +12,8 @@ Ordered change logs are resolved per id without a sequential fold: each change i
 turned into assignments of the document's leaf fields (``name``, ``school``, whether
 ``interests`` is present, ``interests.game``, ``interests.ball``), and the final value
 of each leaf is its last assignment after the last whole-document event.  All of that
-is ``groupBy(id)`` aggregation with map-side combine, so a popular id does not put its
-raw changes into one task.
+is ``groupBy(id)`` aggregation of the change log with map-side combine, so a popular id does
+not put its raw changes into one task.  Stored documents are only joined with the outcome.
 """
 
 from __future__ import annotations
@@ -153,9 +153,9 @@ def _leaf_assignments(patches: DataFrame, seq_col: str) -> DataFrame:
     )
 
 
-def _doc_leaves(docs: DataFrame, id_expr: Column, keep: list[str] | None = None) -> DataFrame:
-    """A collection as leaf rows ``(nid, leaf, v)``, with ``keep`` columns carried."""
-    return docs.select(id_expr.alias("nid"), *(keep or []), F.inline(F.array(
+def _doc_leaves(docs: DataFrame) -> DataFrame:
+    """A collection as leaf rows ``(nid, leaf, v)``."""
+    return docs.select(F.lower("id").alias("nid"), F.inline(F.array(
         F.struct(F.lit("name").alias("leaf"), F.col("name").alias("v")),
         F.struct(F.lit("school").alias("leaf"), F.col("school").alias("v")),
         F.struct(F.lit("interests").alias("leaf"), F.when(F.col("interests").isNotNull(), F.lit("1")).alias("v")),
@@ -164,16 +164,31 @@ def _doc_leaves(docs: DataFrame, id_expr: Column, keep: list[str] | None = None)
     )))
 
 
-def _assemble(leaves: DataFrame) -> DataFrame:
-    """Leaf rows ``(nid, leaf, v)`` back into documents."""
-    pivot = leaves.groupBy("nid").agg(*[
-        F.max_by("v", F.when(F.col("leaf") == leaf, F.lit(1))).alias(leaf.replace(".", "_")) for leaf in LEAVES
+def _edit(docs: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Set the leaves of ``docs`` to their last assigned values.
+
+    ``docs`` has a column ``since``: only assignments after it count, and all do where it
+    is null.  Only the assignments are grouped.  Documents meet them in one join and
+    otherwise pass through as they are, under their stored ids.
+    """
+    edits = assigned.groupBy("nid").agg(*[
+        F.max_by(F.struct("seq", "v"), F.when(F.col("leaf") == leaf, F.col("step"))).alias(f"_{leaf.replace('.', '_')}")
+        for leaf in LEAVES
     ])
-    interests = F.when(
-        F.col("interests").isNotNull(),
-        F.struct(F.col("interests_game").alias("game"), F.col("interests_ball").alias("ball")),
-    ).cast(INTERESTS_TYPE)
-    return pivot.select(F.col("nid").alias("id"), "name", "school", interests.alias("interests"))
+
+    def value(leaf: str, stored: Column) -> Column:
+        edit = F.col(f"_{leaf}")
+        return F.when(edit.isNotNull() & (F.col("since").isNull() | (edit["seq"] > F.col("since"))), edit["v"]).otherwise(stored)
+
+    present = value("interests", F.when(F.col("interests").isNotNull(), F.lit("1"))).isNotNull()
+    interests = F.struct(value("interests_game", F.col("interests.game")).alias("game"),
+                         value("interests_ball", F.col("interests.ball")).alias("ball"))
+    return docs.join(edits, F.lower(docs["id"]) == edits["nid"], "left").select(
+        "id",
+        value("name", F.col("name")).alias("name"),
+        value("school", F.col("school")).alias("school"),
+        F.when(present, interests).cast(INTERESTS_TYPE).alias("interests"),
+    )
 
 
 def patch(table: DataFrame, patches: DataFrame, seq_col: str = "change_seq") -> tuple[DataFrame, DataFrame]:
@@ -185,16 +200,17 @@ def patch(table: DataFrame, patches: DataFrame, seq_col: str = "change_seq") ->
     nested field, creating the struct with a null sibling if it was null.
     """
     req = patches.withColumn("nid", normalize_hex_id("id"))
-    existing = table.select(F.lower("id").alias("nid"), F.lit(True).alias("_found"))
-    valid = req.where(F.col("nid").isNotNull()).join(existing, "nid", "left_semi")
-    assigned = _leaf_assignments(valid, seq_col)
+    named = req.where(F.col("nid").isNotNull())
+    asked = table.join(named, F.lower(table["id"]) == named["nid"], "left_semi")
+    existing = asked.select(F.lower("id").alias("nid"), F.lit(True).alias("_found")).distinct()
+    assigned = _leaf_assignments(named, seq_col)
 
-    base = _doc_leaves(table, F.lower("id"))
+    base = _doc_leaves(asked)
     # Previous value of each assigned leaf: the last earlier assignment, else the
     # document's own value.  "Last earlier" is the running maximum of (step, value)
     # over strictly earlier steps, bucketed so a popular id is spread over tasks.
     touched = assigned.select("nid", "leaf").distinct()
-    history = assigned.select("nid", "leaf", "v", "seq", "step").unionByName(
+    history = assigned.join(existing, "nid", "left_semi").select("nid", "leaf", "v", "seq", "step").unionByName(
         base.join(touched, ["nid", "leaf"], "left_semi").select(
             "nid", "leaf", "v", F.lit(None).cast("bigint").alias("seq"), F.lit(-1).cast("bigint").alias("step")))
     prior = running(history, ["step"], F.struct("step", "v"), "max", "_prev", partition_cols=["nid", "leaf"],
@@ -214,11 +230,7 @@ def patch(table: DataFrame, patches: DataFrame, seq_col: str = "change_seq") ->
         )
     )
 
-    final_leaves = base.withColumn("_rank", F.lit(0).cast("bigint")).unionByName(
-        assigned.select("nid", "leaf", "v", (F.col("step") + 2).alias("_rank"))
-    )
-    latest = final_leaves.groupBy("nid", "leaf").agg(F.max_by("v", "_rank").alias("v"))
-    return _assemble(latest), report
+    return _edit(table.withColumn("since", F.lit(None).cast("bigint")), assigned), report
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, seq_col: str = "change_seq") -> DataFrame:
@@ -243,40 +255,16 @@ def apply_changes(table: DataFrame, changes: DataFrame, seq_col: str = "change_s
         .groupBy("nid")
         .agg(F.min_by(F.struct("seq", _doc_struct().alias("doc")), F.col("seq")).alias("i"))
     )
-    start = table.select(F.lower("id").alias("nid"), _doc_struct().alias("p"))
-    keys = (
-        start.join(last_whole, "nid", "full")
-        .join(first_insert, "nid", "full")
-    )
-    n_upsert = F.col("n.action") == "upsert"
-    n_delete = F.col("n.action") == "delete"
-    has_i = F.col("i").isNotNull()
-    base = keys.select(
-        "nid",
-        F.when(n_upsert, F.col("n.seq")).when(n_delete & has_i, F.col("i.seq")).when(n_delete, F.col("n.seq"))
-        .when(F.col("p").isNotNull(), F.lit(-1).cast("bigint")).when(has_i, F.col("i.seq")).alias("base_seq"),
-        F.when(n_upsert, F.col("n.doc")).when(n_delete & has_i, F.col("i.doc")).when(n_delete, F.lit(None))
-        .when(F.col("p").isNotNull(), F.col("p")).when(has_i, F.col("i.doc")).alias("doc"),
-        (n_upsert | (n_delete & has_i) | (F.col("n").isNull() & (F.col("p").isNotNull() | has_i))).alias("exists"),
-    ).where("exists")
-
-    # One ordering for the base document and all patches: patch assignments rank
-    # 4*seq+2 (+1 for a nested field, applied after its whole struct), the base
-    # document's leaves rank 4*base_seq+4, so the latest event wins per leaf and
-    # patches before the base event fall behind it.  Ids without a base row have no
-    # document and are dropped.
-    assigned = _leaf_assignments(ch.where(F.col("action") == "patch"), "seq")
-    base_docs = base.select("nid", "base_seq", "doc.name", "doc.school", "doc.interests")
-    base_leaves = _doc_leaves(base_docs, F.col("nid"), keep=["base_seq"]).select(
-        "nid", "leaf", "v", (F.col("base_seq") * 4 + 4).alias("_rank"), F.lit(1).alias("_base"))
-    patch_leaves = assigned.select(
-        "nid", "leaf", "v", (F.col("seq") * 4 + 2 + (F.col("step") - F.col("seq") * 2)).alias("_rank"),
-        F.lit(0).alias("_base"))
-    latest = (
-        base_leaves.unionByName(patch_leaves)
-        .groupBy("nid", "leaf")
-        .agg(F.max_by("v", "_rank").alias("v"), F.max("_base").alias("_has_base"))
-        .where(F.col("_has_base") == 1)
-        .drop("_has_base")
+    kept = table.join(last_whole, F.lower(table["id"]) == last_whole["nid"], "left_anti")
+    existing = table.select(F.lower("id").alias("_stored"))
+    deleted = F.col("n.action") == "delete"
+    created = (
+        last_whole.join(first_insert, "nid", "full")
+        .where(F.col("n").isNull() | ~deleted | F.col("i").isNotNull())
+        .join(existing, (F.col("nid") == F.col("_stored")) & F.col("n").isNull(), "left_anti")
+        .select("nid", F.when(F.col("n").isNull() | deleted, F.struct("i.seq", "i.doc"))
+                .otherwise(F.struct("n.seq", "n.doc")).alias("base"))
     )
-    return _assemble(latest)
+    base = documents(kept).withColumn("since", F.lit(None).cast("bigint")).unionByName(created.select(
+        F.col("nid").alias("id"), "base.doc.name", "base.doc.school", "base.doc.interests", F.col("base.seq").alias("since")))
+    return _edit(base, _leaf_assignments(ch.where(F.col("action") == "patch"), "seq"))

@@ -92,3 +92,37 @@ def test_merges_match_sequential_application(spark):
     assert got_once == once
     assert got_opaque == opaque
     assert got_removed == removed
+
+
+def test_merging_one_delivery_at_a_time_matches_the_whole_log(spark):
+    # Retries with equal and with other rows, a stale id, and a key removed, kept and added again.
+    deliveries = [
+        (1, [("a", 2), ("b", 1), (None, 4)]),
+        (2, [("a", 3), ("c", 4), ("b", None)]),
+        (2, [("a", 5)]),
+        (1, [("a", 7)]),
+        (3, [("b", 6), ("a", None)]),
+        (3, [("b", 6), ("d", 1)]),
+    ]
+    once = spark.createDataFrame([], "key string, value long, batch_id long")
+    restated = spark.createDataFrame([], "key string, value long, prev long, batch_id long")
+    removed, latest = once, None
+    for batch, items in deliveries:
+        deltas = _deltas(spark, [(batch, items)])
+        # The state is stored between deliveries, as a job would do.
+        once, restated, removed = (
+            spark.createDataFrame(state.collect(), state.schema)
+            for state in (
+                A.merge_once(once, deltas, batch, latest),
+                A.merge_restate(restated, deltas, batch, latest),
+                A.merge_removals(removed, deltas, batch),
+            )
+        )
+        latest = batch if latest is None else max(latest, batch)
+    want_once, want_restated, want_removed = _sequential(deliveries)
+    assert {r["key"]: (r["value"], r["batch_id"]) for r in once.collect()} == want_once
+    assert {r["key"]: (r["value"], r["prev"], r["batch_id"]) for r in restated.collect()} == want_restated
+    assert {r["key"]: r["value"] for r in removed.collect()} == want_removed
+    log = _deltas(spark, deliveries)
+    assert sorted(once.collect(), key=str) == sorted(A.accumulate_once(log)[0].collect(), key=str)
+    assert sorted(restated.collect(), key=str) == sorted(A.accumulate_restate(log)[0].collect(), key=str)

@@ -149,3 +149,29 @@ def test_patch_naming_whole_and_nested_field_applies_whole_first(spark):
     assert got[hid(2)][2] == ("chess", "golf")
     patched, _ = TB.patch(t, ch)
     assert docs(patched)[hid(1)][2] == (None, None)
+
+
+def test_changes_leave_other_documents_as_stored(spark):
+    # Two stored ids that differ only in case stay two documents, and keep their spelling.
+    i = "ab" * 12
+    t = spark.createDataFrame([(i, "low", None, None), (i.upper(), "up", None, None), (hid(1), "x", "s", ("g", None))], SCHEMA)
+    ch = spark.createDataFrame([(1, "patch", hid(1), "y", None, None, ["name"])], CHANGES)
+    for result in (TB.apply_changes(t, ch), TB.patch(t, ch)[0]):
+        assert docs(result) == {i: ("low", None, None), i.upper(): ("up", None, None), hid(1): ("y", "s", ("g", None))}
+
+
+def test_changes_do_not_take_stored_documents_apart(spark, tmp_path):
+    four(spark).write.parquet(f"{tmp_path}/stored")
+    t = spark.read.parquet(f"{tmp_path}/stored")
+    ch = spark.createDataFrame([(1, "patch", hid(1), "y", None, None, ["name"])], CHANGES)
+    plan = TB.apply_changes(t, ch)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = {n: len(line) - len(line.lstrip(" :+-")) for n, line in enumerate(plan)}
+    scans = [n for n, line in enumerate(plan) if "parquet" in line]
+    assert scans
+    for n in scans:
+        above, level = [], depth[n]
+        for m in range(n - 1, -1, -1):
+            if depth[m] < level:
+                above.append(plan[m])
+                level = depth[m]
+        assert not [line for line in above if "Aggregate" in line or "Generate" in line]
