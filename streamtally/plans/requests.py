@@ -145,18 +145,21 @@ def drop_missing(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq", "userid", "location", "event_ts")
 
 
-def _locations(spark: SparkSession, base_dir: str) -> DataFrame:
+def _locations(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Latest location per user, kept by a stream over the updates that writes the
     changed users of every micro-batch to a state table in bulk."""
-    root = new_work_dir(spark, "locations")
+    root = run_dir or new_work_dir(spark, "locations")
     state = ChangelogTable(f"{root}/state", ["userid"], ["location", "seq"], compact_every=STATE_COMPACT_EVERY)
     jobs.persistent_locations(table_stream(spark, base_dir, "location_updates"), state, f"{root}/checkpoint")
     return state.current(spark, jobs.LOCATION_STATE).select("userid", "location")
 
 
-def location_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each user's location from the update with the highest arrival sequence."""
-    return _locations(spark, base_dir)
+def location_upsert(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Each user's location from the update with the highest arrival sequence.
+
+    A job that passes the same ``run_dir`` again continues after its last committed batch.
+    """
+    return _locations(spark, base_dir, run_dir)
 
 
 def location_lookup(spark: SparkSession, base_dir: str) -> DataFrame:

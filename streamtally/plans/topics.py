@@ -1,5 +1,10 @@
 """Queries over topic records: decoding, resuming, lag, publishing, changelogs and
-restart-safe landing."""
+restart-safe landing.
+
+Streams keep their checkpoint, state and output in a run folder.  By default each call opens a
+new one and reads the topic from its start; a job that passes the same ``run_dir`` again
+continues after the last batch that it committed.
+"""
 
 from __future__ import annotations
 
@@ -49,14 +54,14 @@ def topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.decode_records(topic(spark, base_dir, [SENTENCES, NOTICES]))
 
 
-def topic_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_resume(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Records group tally-words reads from its stored positions, starting at the
     latest offset where it has none.
 
     The records are read as a stream whose checkpoint keeps the positions reached, so
     a restart continues after the last committed batch.
     """
-    root = new_work_dir(spark, "topic-resume")
+    root = run_dir or new_work_dir(spark, "topic-resume")
     records = topic(spark, base_dir, [SENTENCES, NOTICES], stream=True)
     chosen = T.resume(records, table(spark, base_dir, "consumer_offsets"), RESUME_GROUP, start=T.LATEST)
     raw = chosen.select("topic", "partition", "offset", "key", "value")
@@ -78,41 +83,46 @@ def table_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def topic_landing_once(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_landing_once(spark: SparkSession, base_dir: str, run_dir: str | None = None, after: str | None = None) -> DataFrame:
     """The sentences topic landed in a table from group landing-raw's stored
     positions (all offsets where it has none), in restart-safe micro-batches.
 
+    ``after`` names the run folder of an earlier landing: a new run then starts where that one
+    committed its positions, which also works when its checkpoint is lost.
+
     Against a broker, subscribe with ``T.batching_options(LANDING_MIN_RECORDS,
     LANDING_MAX_DELAY)`` so each batch buffers at least 200 records.
     """
-    root = new_work_dir(spark, "topic-landing")
+    root = run_dir or new_work_dir(spark, "topic-landing")
     stream = topic(spark, base_dir, [SENTENCES], stream=True)
     positions = table(spark, base_dir, "consumer_offsets")
+    if after is not None:
+        positions = T.furthest_positions(positions, jobs.landing_positions(spark, after))
     records = T.resume(stream, positions, LANDING_GROUP, start=T.EARLIEST)
     jobs.land_records(records, root, LANDING_GROUP, f"{root}/checkpoint")
     return jobs.landed(spark, root)
 
 
-def topic_word_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_word_changelog(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running counts of the sentences topic split at non-word characters, published
     per micro-batch as changelog messages; returns the last value per key."""
-    root = new_work_dir(spark, "topic-word-changelog")
+    root = run_dir or new_work_dir(spark, "topic-word-changelog")
     state = ChangelogTable(f"{root}/changelog", ["key"], jobs.MESSAGE_VALUES, compact_every=STATE_COMPACT_EVERY)
     jobs.publish_count_changes(topic(spark, base_dir, [SENTENCES], stream=True), state, f"{root}/checkpoint",
                                CHANGELOG_TOPIC)
     return state.current(spark, jobs.MESSAGE_STATE).select("key", "value")
 
 
-def persistent_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def persistent_count(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """The sentences topic folded into a restart-safe word-count state table."""
-    root = new_work_dir(spark, "persistent-count")
+    root = run_dir or new_work_dir(spark, "persistent-count")
     state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
     jobs.persistent_word_count(topic(spark, base_dir, [SENTENCES], stream=True), state, f"{root}/checkpoint")
     return jobs.word_state(state, spark).select("word", "count")
 
 
-def global_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def global_snapshot(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """One running row over the sentences stream: records and words seen so far."""
-    root = new_work_dir(spark, "global-snapshot")
+    root = run_dir or new_work_dir(spark, "global-snapshot")
     jobs.global_totals(topic(spark, base_dir, [SENTENCES], stream=True), f"{root}/snapshot", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/snapshot")

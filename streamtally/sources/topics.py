@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +107,13 @@ def group_positions(offsets: DataFrame, group: str) -> DataFrame:
     return offsets.where(F.col("group_id") == group).select("topic", "partition", "next_offset")
 
 
+def furthest_positions(*offsets: DataFrame) -> DataFrame:
+    """Several tables of stored positions as one, with the furthest position of each group's partition."""
+    keys = ["group_id", "topic", "partition"]
+    rows = [o.select(*keys, "next_offset") for o in offsets]
+    return reduce(DataFrame.unionByName, rows).groupBy(*keys).agg(F.max("next_offset").alias("next_offset"))
+
+
 def resume(records: DataFrame, offsets: DataFrame, group: str, start: str = LATEST) -> DataFrame:
     """Records a consumer group reads: from its stored position where one exists,
     else from ``start`` (``earliest`` reads every stored record, ``latest`` none).

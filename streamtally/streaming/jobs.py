@@ -238,6 +238,13 @@ def land_records(records: DataFrame, root: str, group: str, checkpoint: str,
     run_until_drained(records.writeStream.foreachBatch(land), checkpoint, trigger)
 
 
+def landing_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Positions that :func:`land_records` committed under ``root``:
+    ``(group_id, topic, partition, next_offset)``, the furthest of each partition."""
+    committed = spark.read.option("basePath", f"{root}/positions").parquet(f"{root}/positions/batch_id=*")
+    return committed.groupBy("group_id", "topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+
+
 def landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed records with the batch that landed them."""
     rows = spark.read.option("basePath", f"{root}/landed").parquet(f"{root}/landed/batch_id=*")
