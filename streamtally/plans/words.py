@@ -10,7 +10,7 @@ from streamtally.operators import words as W
 from streamtally.plans.common import NOTICES, SENTENCES, STATE_COMPACT_EVERY, table, table_stream, topic
 from streamtally.sources.files import read_lines
 from streamtally.sources.topics import drop_producer_retries, resume
-from streamtally.session import new_work_dir, spread
+from streamtally.session import land, new_work_dir, spread
 from streamtally.streaming import jobs
 from streamtally.streaming.running import running_tally_stream, tallied_rows
 from streamtally.streaming.state import ChangelogTable
@@ -141,7 +141,7 @@ def text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 def file_word_report(spark: SparkSession, paths: list[str], report_path: str) -> DataFrame:
     """Normalized word counts over every line of the files under ``paths``; writes the
     ``word: count`` report to ``report_path`` and returns ``(word, count)``."""
-    counts = W.text_word_count(read_lines(spark, paths), "line", "normalized")
+    counts = land(W.text_word_count(read_lines(spark, paths), "line", "normalized"), "file-word-counts")
     W.write_report(counts, report_path, ": ")
     return counts
 
@@ -158,7 +158,7 @@ def topic_word_report(spark: SparkSession, base_dir: str) -> DataFrame:
                      REPORT_GROUP, start="earliest")
     state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
     jobs.persistent_word_count(records, state, f"{root}/checkpoint", tokenizer_name="lower")
-    counts = jobs.word_state(state, spark).select("word", "count")
+    counts = land(jobs.word_state(state, spark).select("word", "count"), "topic-word-counts")
     W.write_report(counts, f"{root}/report", " : ")
     return counts
 
