@@ -9,11 +9,15 @@ fitted on the counts of the distinct vote patterns; their number depends on the
 Rules belong to one of three aspects, plain text, varied text and civil language, as a document
 can be fine in one and fail in another.  Each aspect has a model of its own, and a document's
 quality is the product of the three probabilities.
+
+Uncivil words differ by language and vary in their endings.  Their beginnings are learned for each
+language from documents labelled as toxic or not: those that far more toxic documents hold.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,10 +32,16 @@ REPEAT_WINDOW = 5
 KEEP_PROBABILITY = 0.5
 PRIOR_SHARE = 0.05
 PRIOR_VOTES = [[0.05, 0.25, 0.7], [0.5, 0.25, 0.25]]  # bad, none and good votes, for good and for bad documents
-# Insults that mark uncivil text.
+# Beginnings of insults that mark uncivil text in any language.
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_bare", "n_insults"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_bare", "n_insults", "n_rude"]
+
+LABELLED_DOCUMENTS = 2_000  # toxic documents of a language that its beginnings are learned from, at most; as many others
+BEGINNING_LENGTHS = range(3, 9)
+LEAST_RATIO = 3.0  # a learned beginning is in so many times more of the toxic documents
+LEAST_SURPRISE = 14.0  # ... and chance alone would bring that with a probability under exp(-14)
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 def _vote(bad: str, good: str) -> Column:
@@ -50,20 +60,77 @@ VARIED_RULES = {
     "repeated_lines": ("n_dup_lines > 0.5 * n_lines", "n_dup_lines <= 0.2 * n_lines"),
 }
 CIVIL_RULES = {
-    "any_insult": ("n_insults > 0", "n_insults = 0"),
-    "insult_share": ("n_insults > 0.003 * n_words", "n_insults = 0"),
-    "several_insults": ("n_insults > 1", "n_insults = 0"),
+    "any_insult": ("n_insults > 0 or n_rude > 2", "n_insults = 0 and n_rude < 2"),
+    "insult_share": ("n_insults > 0.003 * n_words or n_rude > 2 and n_rude > 0.01 * n_words", "n_insults = 0 and n_rude < 2"),
+    "several_insults": ("n_insults > 1 or n_rude > 3", "n_insults = 0 and n_rude < 3"),
 }
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", insults: list[str] = INSULTS) -> DataFrame:
+def learn_beginnings(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, list[str]]:
+    """Word beginnings of each language that mark toxic documents.
+
+    ``labels`` has an id and a boolean, true for toxic documents.  Of every language, a hashed sample of
+    about ``LABELLED_DOCUMENTS`` toxic and as many other documents is read.  A language without enough
+    toxic documents to tell is left out; a null language counts as an empty name.
+    """
+    names = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{lang_col}`"), F.lit("")).alias("lang"))
+    labelled = names.join(labels.toDF("id", "toxic").dropna().groupBy("id").agg(F.max("toxic").alias("toxic")), "id")
+    labelled = land(labelled, "labelled")
+    sizes = labelled.groupBy("lang", "toxic").agg(F.count("*").alias("n"))  # two rows for each language
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    sample = labelled.join(F.broadcast(sizes), ["lang", "toxic"]).where(place * F.col("n") < LABELLED_DOCUMENTS).select("id", "toxic").distinct()
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{lang_col}`"), F.lit("")).alias("lang"), F.col(f"`{text_col}`").alias("text"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):  # bounds the beginnings held at a time
+                found: dict[tuple[str, bool], Counter] = {}
+                for lang, text, toxic in zip(*(column.slice(first, 256).to_pylist() for column in batch.columns), strict=True):
+                    words = set(_WORD.findall((text or "").lower()))
+                    starts = {w[:n] for w in words for n in BEGINNING_LENGTHS if len(w) >= n}
+                    found.setdefault((lang, toxic), Counter()).update(starts | {""})  # the empty one counts documents
+                for (lang, toxic), counts in found.items():
+                    held, none = pa.array(counts.values(), pa.int64()), pa.array(np.zeros(len(counts), dtype=np.int64))
+                    columns = [pa.array([lang] * len(counts), pa.string()), pa.array(counts.keys(), pa.string()), *((held, none) if toxic else (none, held))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "start", "toxic", "other"])
+
+    held = texts.join(F.broadcast(sample), "id").select("lang", "text", "toxic").mapInArrow(count, "lang string, start string, toxic long, other long")
+    held = land(held.groupBy("lang", "start").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "beginnings")
+    totals = held.where("start = ''").selectExpr("lang", "toxic as all_toxic", "other as all_other")
+    telling = (
+        held.where("start != '' and toxic > 0").join(F.broadcast(totals), "lang")
+        .withColumn("expected", F.expr("(toxic + other) * all_toxic / (all_toxic + all_other)"))
+        .where(f"toxic * all_other >= {LEAST_RATIO} * all_toxic * (other + 2 * sqrt(other) + 1)")
+        .where(f"toxic > expected and toxic * ln(toxic / expected) - toxic + expected >= {LEAST_SURPRISE}")
+    )
+    by_lang: dict[str, dict[str, int]] = {}
+    for row in telling.select("lang", "start", "toxic").collect():  # from a sample of bounded size
+        by_lang.setdefault(row["lang"], {})[row["start"]] = row["toxic"]
+    return {lang: _shortest(found) for lang, found in by_lang.items()}
+
+
+def _shortest(found: dict[str, int]) -> list[str]:
+    """Beginnings without those that a shorter one covers; one that nearly always goes on alike is taken longer."""
+    vague = {start[:-1] for start, n in found.items() if n >= 0.9 * found.get(start[:-1], np.inf)}
+    chosen: list[str] = []
+    for start in sorted(found.keys() - vague, key=lambda s: (len(s), s)):
+        if not start.startswith(tuple(chosen)):
+            chosen.append(start)
+    return chosen
+
+
+def measure(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", insults: list[str] = INSULTS,
+    lang_col: str | None = None, beginnings: dict[str, list[str]] | None = None,
+) -> DataFrame:
     """Counts that the rules use, one row for each document: ``doc_id`` and ``MEASURES``, all long.
 
     Words are runs of characters other than ASCII white space.  ``word_chars`` are code points in
     words; ``n_symbols`` characters of ``#*$%&|<>``; ``n_dup_lines`` lines with a word that equal an
     earlier line, of ``n_lines`` with a word; ``n_repeat_words`` words inside windows of five words
     that occur at least twice in the text; ``n_upper`` of ``n_letters`` ASCII letters; ``n_bare``
-    words of symbols only; ``n_insults`` words from ``insults``.  Null and empty texts have zeros.
+    words of symbols only; ``n_insults`` words that begin as one of ``insults``; ``n_rude`` words that begin as one of
+    ``beginnings`` of the document's language.  Null and empty texts have zeros.
     """
     symbols = np.zeros(256, dtype=np.int64)
     symbols[[*b"#*$%&|<>"]] = 1
@@ -71,7 +138,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ins
     upper[[*range(65, 91)]] = letters[[*range(65, 91), *range(97, 123)]] = 1
     points = np.ones(256, dtype=np.int64)
     points[0x80:0xC0] = 0  # later bytes of a character
-    insult = re.compile(rb"(?<![a-z])(?:" + b"|".join(re.escape(w.encode()) for w in insults) + rb")(?![a-z])") if insults else None
+    insult = re.compile(rb"(?<![a-z])(?:" + b"|".join(re.escape(w.encode()) for w in insults) + rb")") if insults else None
+    learned = {lang: tuple(starts) for lang, starts in (beginnings or {}).items()}
 
     def totals(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         sums = np.concatenate(([0], np.cumsum(values)))
@@ -105,20 +173,23 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ins
                 add("n_upper", per_row(totals(upper[words.data], words.starts, words.ends)))
                 add("n_letters", per_row(totals(letters[words.data], words.starts, words.ends)))
                 add("n_repeat_words", repeated(words))
-                lines, copies, rude = [], [], []
-                for text in batch.column(1).slice(words.first_row, words.n_rows):
-                    data = (text.as_py() or "").encode()
+                lines, copies, insulting, rude = [], [], [], []
+                for text, lang in zip(*(batch.column(c).slice(words.first_row, words.n_rows).to_pylist() for c in (1, 2)), strict=True):
+                    data, starts = (text or "").encode(), learned.get(lang)
                     filled = [line for line in data.split(b"\n") if line.strip()]
                     lines.append(len(filled))
                     copies.append(len(filled) - len(set(filled)))
-                    rude.append(len(insult.findall(data.lower())) if insult else 0)
+                    insulting.append(len(insult.findall(data.lower())) if insult else 0)
+                    rude.append(sum(w.startswith(starts) for w in _WORD.findall(text.lower())) if starts and text else 0)
                 add("n_lines", lines)
                 add("n_dup_lines", copies)
-                add("n_insults", rude)
+                add("n_insults", insulting)
+                add("n_rude", rude)
             values = [pa.array(np.concatenate(columns[name]) if columns[name] else [], pa.int64()) for name in MEASURES]
             yield pa.RecordBatch.from_arrays([batch.column(0), *values], names=["doc_id", *MEASURES])
 
-    source = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+    lang = F.coalesce(F.col(f"`{lang_col}`"), F.lit("")) if lang_col else F.lit("")
+    source = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"), lang.alias("lang"))
     kind = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(count, f"doc_id {kind}, " + ", ".join(f"{name} long" for name in MEASURES))
 
@@ -175,7 +246,9 @@ def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     repeated windows.  ``kept`` is false for those, and otherwise tells whether the document is more
     likely good than bad.
     """
-    judged = judge(land(measure(read_table(spark, base_dir, "documents")), "measures"))
+    docs = read_table(spark, base_dir, "documents")
+    beginnings = learn_beginnings(docs, read_table(spark, base_dir, "labels").selectExpr("doc_id", "toxic = 1"))
+    judged = judge(land(measure(docs, lang_col="lang", beginnings=beginnings), "measures"))
     failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -118,6 +118,22 @@ def test_quality_rules(spark):
     assert quality_rules.judge(quality_rules.measure(_docs(spark, []))).count() == 0
 
 
+def test_uncivil_words_are_learned_by_language(spark):
+    rng = random.Random(8)
+    prose = lambda: [rng.choice("der die das und ein haus baum weg".split()) for _ in range(60)]
+    # made-up insults with varying endings
+    rows = [(i, " ".join(prose() + [f"Blödzack{rng.choice('abcdefgh')}{rng.choice('xyz')}" for _ in range(4 * (i % 5 == 0))]), "de") for i in range(300)]
+    rows += [(1000, "two idiots and more idiots", "en"), (1001, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, i % 5 == 0) for i in range(200)], "doc_id long, toxic boolean")
+    learned = quality_rules.learn_beginnings(docs, labels)
+    assert learned == {"de": ["blödzack"]}
+    found = {r.doc_id: r for r in quality_rules.judge(quality_rules.measure(docs, lang_col="lang", beginnings=learned)).collect()}
+    assert all((found[i].civil < 0.5) == (i % 5 == 0) for i in range(300))
+    assert found[1000].n_insults == 2 and found[1000].civil < 0.5
+    assert quality_rules.learn_beginnings(docs, labels.limit(0)) == {}
+
+
 def test_importance_holds_out(spark):
     rng = random.Random(3)
     prose = lambda: " ".join(rng.choice("a b c d e f g h i j k l m n".split()) for _ in range(40))
