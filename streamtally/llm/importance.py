@@ -7,6 +7,9 @@ documents appear in proportion to a power of their importance, without replaceme
 
 * The models hold, for each bucket of n-grams, the share of documents that have one; a document
   counts each of its buckets once.
+* Words vary in their endings, so repeated word beginnings count as n-grams too: one that a document
+  has three times is an n-gram for "at least twice" and one for "at least three times".  Beginnings of
+  different lengths overlap; only the most telling one of a document enters its importance.
 * Only n-grams that are clearly rarer in target text count, both by their ratio and against
   chance.  The others say little about a document, but in long ones their small errors would
   outweigh the telling ones.
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from streamtally.llm.frames import land, read_table, row_key, unused
-from streamtally.llm.words import WordSlice, window_hashes, word_slices
+from streamtally.llm.words import WordSlice, beginning_hashes, mix, window_hashes, word_slices
 
 BUCKETS = 1 << 20  # of each table
 TARGET_DOCUMENTS = 50_000  # labelled good documents that form the target model, at most
@@ -37,6 +40,8 @@ MOST_RATIO = 0.35  # n-grams count if target text surely has them at most this o
 LEAST_DEVIATIONS = 3.0  # ... and by this many standard deviations of the expected count too rarely
 EXCUSED = 1.5  # evidence against a document that chance alone may bring, as a log ratio
 SHARPNESS = 3.0  # power of the importance by which documents are sampled; one samples in proportion
+BEGINNING_BYTES = (4, 5, 6, 7)  # lengths of word beginnings
+MOST_REPEATS = 4  # more occurrences of a beginning say no more
 _PART = 1 << 14
 _SEED = 17
 
@@ -49,6 +54,21 @@ def _features(words: WordSlice) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((rows, rows[first])), numbers
 
 
+def _repeated_beginnings(words: WordSlice) -> tuple[np.ndarray, np.ndarray]:
+    """Row and number of every word beginning found at least twice, three times and so on in a row."""
+    all_rows, rows, numbers = words.rows(), [], []
+    for size in BEGINNING_BYTES:
+        index, hashes = beginning_hashes(words, size)
+        order = np.lexsort((hashes, all_rows[index]))
+        row, start = all_rows[index][order], hashes[order]
+        for times in range(2, MOST_REPEATS + 1):
+            # equal beginnings of a row stand together
+            again = np.flatnonzero((row[times - 1 :] == row[: 1 - times]) & (start[times - 1 :] == start[: 1 - times]))
+            rows.append(row[again])
+            numbers.append(mix(start[again] + np.uint64(8 * size + times)) % np.uint64(BUCKETS * BUCKETS))
+    return np.concatenate(rows), np.concatenate(numbers).astype(np.int64)
+
+
 def _once(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same rows and numbers, but each number of a row only once."""
     return np.divmod(np.unique(rows * (BUCKETS * BUCKETS) + numbers), BUCKETS * BUCKETS)
@@ -67,7 +87,7 @@ def ngram_counts(docs: DataFrame, text_col: str, target_col: str) -> tuple[np.nd
         for batch in batches:
             chosen = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
             for words in word_slices(batch.column(0), fold_case=False):
-                rows, numbers = _once(*_features(words))
+                rows, numbers = _once(*map(np.concatenate, zip(_features(words), _repeated_beginnings(words), strict=True)))
                 target = chosen[words.first_row + rows]
                 for buckets in _buckets(numbers):
                     counts[0] += np.bincount(buckets, minlength=2 * BUCKETS)
@@ -124,16 +144,23 @@ def importance_weights(docs: DataFrame, targets: DataFrame, name: str, id_col: s
     model = docs.sparkSession.sparkContext.broadcast(ratios)  # 2 * BUCKETS numbers of four bytes
     at = docs.columns.index(text_col)
 
+    def evidence(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and log ratios of the n-grams that count, each once for a row."""
+        telling = model.value[numbers % BUCKETS] < 0
+        rows, numbers = _once(rows[telling], numbers[telling])
+        one, other = _buckets(numbers)
+        return rows, np.maximum(model.value[one], model.value[other])
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = [np.empty(0)]
             for words in word_slices(batch.column(at)):
-                rows, numbers = _features(words)
-                telling = model.value[numbers % BUCKETS] < 0
-                rows, numbers = _once(rows[telling], numbers[telling])
-                one, other = _buckets(numbers)
-                against = np.maximum(model.value[one], model.value[other])
-                weights.append(np.bincount(rows, weights=against, minlength=words.n_rows))
+                rows, against = evidence(*_features(words))
+                weight = np.bincount(rows, weights=against, minlength=words.n_rows)
+                rows, against = evidence(*_repeated_beginnings(words))
+                strongest = np.zeros(words.n_rows)
+                np.minimum.at(strongest, rows, against)
+                weights.append(weight + strongest)
             weight = np.minimum(np.concatenate(weights) + EXCUSED, 0) * SHARPNESS
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weight)], names=[*batch.schema.names, name])
 

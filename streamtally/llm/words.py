@@ -170,3 +170,10 @@ def window_hashes(words: WordSlice, size: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.flatnonzero(left >= size)
     inverses = _powers(pow(_WORD_BASE, -1, 1 << 64), n)
     return first, mix((sums[first + size] - sums[first]) * inverses[first])
+
+
+def beginning_hashes(words: WordSlice, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index and hash of the first ``size`` bytes of every word that has as many; A-Z count as a-z."""
+    long = np.flatnonzero(words.ends - words.starts >= size)
+    starts = words.starts[long]
+    return long, _hash_words(words.data, starts, starts + size, _tables(SPACE_SEPARATED, True)[1])

@@ -146,6 +146,17 @@ def test_importance_holds_out(spark):
     assert importance.resample(_docs(spark, []), good).count() == 0
 
 
+def test_importance_sees_varied_endings(spark):
+    rng = random.Random(4)
+    ending = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6))
+    prose = lambda: " ".join(rng.choice("a b c d e f g h i j k l m n".split()) for _ in range(40))
+    # made-up insults, no two alike
+    rows = [(i, " ".join([prose(), *(f"zackig{ending()}" for _ in range(4 if i % 4 == 0 else i % 2))])) for i in range(800)]
+    good = spark.createDataFrame([(i,) for i in range(800) if i % 4 and i % 3], "doc_id long")
+    kept = {r.doc_id for r in importance.resample(_docs(spark, rows), good).where("kept_").collect()}
+    assert sum(i in kept for i in range(0, 800, 4)) <= 20 and sum(i in kept for i in range(800) if i % 4) >= 570
+
+
 def test_archives_round_trip(spark):
     long = "<p>é" + "x" * 200
     rows = [(1, "http://b.a.org/x?y", long), (2, "http://a.org/", long), (3, None, "short"), (4, "http://a.org/", "short"), (5, "u\r\nv", None), (None, "n", long)]
