@@ -2,7 +2,7 @@
 
 Fixed rules decide first.  For all other URLs, FP-growth finds combinations of URL tokens
 (host names, path words, file endings, query keys) that occur mostly on bad pages.  A rule is
-kept if enough labelled URLs support it, enough of those are bad, and no shorter rule
+kept if enough bad URLs hold it, few others do, and no shorter rule
 says the same.  Each rule is filed under its rarest token; a URL looks up its tokens there and
 is blocked if it has all tokens of a rule found.
 
@@ -25,10 +25,8 @@ FIXED_RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.6
-MIN_PAGES = 20  # labelled pages behind a rule, whatever the support share
-_BAD = "label=bad"
+MIN_PAGES = 20  # bad pages behind a rule, however many are labelled
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,29 +56,36 @@ def url_tokens(url: str) -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame, url_col: str = "url", bad_col: str = "bad", min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    labelled: DataFrame, url_col: str = "url", bad_col: str = "bad", min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Token combinations that mark bad URLs.
 
     ``labelled`` has one row for each labelled URL and a boolean column that is true for bad ones;
-    rows with a null in either are left out.  Returns ``rule array<string>, confidence double,
-    support double``.  No labelled rows, or none that are bad, give an empty table.  A rule that
-    contains all tokens of another rule of the same or higher confidence is dropped.
+    rows with a null in either are left out.  Combinations are mined from the bad URLs alone, so other
+    URLs only affect a rule's confidence if they hold its tokens.  Returns ``rule array<string>,
+    confidence double, pages long`` (bad URLs behind the rule).  Fewer than ``min_pages`` bad rows give
+    an empty table.  A rule that contains all tokens of another rule of the same or higher confidence
+    is dropped.
     """
     tokens = labelled.where(f"`{url_col}` is not null and `{bad_col}` is not null").select(
-        F.when(F.col(f"`{bad_col}`"), F.array_append(url_tokens(url_col), F.lit(_BAD))).otherwise(url_tokens(url_col)).alias("items")
+        url_tokens(url_col).alias("items"), F.col(f"`{bad_col}`").alias("bad")
     )
     tokens = land(tokens, "url-tokens")
-    count = tokens.count()
-    empty = labelled.sparkSession.createDataFrame([], "rule array<string>, confidence double, support double")
-    if not count:
-        return empty
-    support = max(min_support, MIN_PAGES / count)
-    if support > 1:
-        return empty
-    found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(tokens).associationRules
+    bad, good = tokens.where("bad").select("items"), tokens.where("not bad").select("items")
+    count = bad.count()
+    if count < min_pages:
+        return labelled.sparkSession.createDataFrame([], "rule array<string>, confidence double, pages long")
+    # half a page less, so that rounding never asks for one more
+    found = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / count).fit(bad).freqItemsets
+    sets = land(found.select(F.array_sort("items").alias("rule"), F.col("freq").alias("pages")), "url-token-sets")
+    held = good.select(F.explode("items").alias("token")).groupBy("token").agg(F.count("*").alias("urls"))
+    rarest = F.min_by("token", F.struct(F.coalesce("urls", F.lit(0)), "token")).alias("token")
+    filed = sets.select("rule", F.explode("rule").alias("token")).join(held, "token", "left").groupBy("rule").agg(rarest)
+    looked_up = good.select("items", F.explode("items").alias("token")).join(filed, "token")
+    others = looked_up.where(F.size(F.array_except("rule", "items")) == 0).groupBy("rule").agg(F.count("*").alias("others"))
+    confidence = F.col("pages") / (F.col("pages") + F.coalesce("others", F.lit(0)))
     rules = land(
-        found.where(F.array_contains("consequent", _BAD)).select(F.array_sort("antecedent").alias("rule"), "confidence", "support"), "url-rules"
+        sets.join(others, "rule", "left").select("rule", confidence.alias("confidence"), "pages").where(F.col("confidence") >= min_confidence), "url-rules"
     )
     # A rule's parts differ from it in one token each: it is enough to look those up.
     parts = rules.select("rule", "confidence", F.explode("rule").alias("left_out")).select(

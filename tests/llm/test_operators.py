@@ -191,3 +191,10 @@ def test_url_rules(spark):
     assert found["HTTP://A.Example.com/en/q?x#y"] == ("a.example.com", "/en/q", "example.com/en/", "block")
     assert found[None] == found["no scheme"] == ("", "", None, "allow")
     assert url_filter.mine_rules(labelled.limit(0)).count() == 0
+
+
+def test_url_rules_ignore_unrelated_urls(spark):
+    rows = [(f"http://win.org/{i}", True) for i in range(25)] + [(f"http://site{i % 50}.net/{i}", False) for i in range(30_000)]
+    urls = spark.createDataFrame([("http://win.org/x",), ("http://site1.net/x",)], "url string")
+    found = {r.url: r.verdict for r in url_filter.judge_urls(urls, spark.createDataFrame(rows, "url string, bad boolean"), rules=[]).collect()}
+    assert found == {"http://win.org/x": "block", "http://site1.net/x": "allow"}
