@@ -7,7 +7,7 @@ texts occur.  A node is worth keeping as far as two things say so:
 * Presentation: what its tags, classes and ids call it.  Articles and main parts are content;
   menus, headers, footers, side bars, notices, adverts, forms and comments are not.
 * Content: one minus the mean entropy of its texts over the host's pages.  A text that occurs
-  on all pages alike has entropy one, a text of one page zero.
+  on all pages alike has entropy one, a text of one page zero.  Copies of a page count as one.
 
 Content decides only where presentation is silent: articles may quote each other, and adverts
 may differ on every page.  Branches of low importance are removed from every page of the host,
@@ -163,13 +163,13 @@ def unimportant_nodes(blocks: DataFrame) -> DataFrame:
     The entropy of a text is taken over the pages it occurs on, to the base of the number of pages
     with the node; a text found once on each of n pages has log(n) / log(pages).
     """
-    texts = blocks.groupBy("host", "path", "text_hash").agg(F.approx_count_distinct("page", 0.01).alias("found"), F.count("*").alias("blocks"))
+    texts = blocks.groupBy("host", "path", "text_hash").agg(F.approx_count_distinct("page", 0.01).alias("found"))
     pages = blocks.groupBy("host", "path").agg(F.approx_count_distinct("page", 0.01).alias("pages"))
     nodes = (
         texts.join(pages, ["host", "path"])
         .where(f"pages >= {LEAST_PAGES}")
         .groupBy("host", "path")
-        .agg((1 - F.sum(F.col("blocks") * F.least(F.log("found") / F.log("pages"), F.lit(1.0))) / F.sum("blocks")).alias("importance"))
+        .agg((1 - F.sum(F.col("found") * F.least(F.log("found") / F.log("pages"), F.lit(1.0))) / F.sum("found")).alias("importance"))
     )
     return nodes.where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("path").alias("paths"))
 
@@ -183,7 +183,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """
     source = pages.select(
         F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").alias("html"),
-        row_key(id_col, url_col).alias("key"), F.coalesce(url_host(url_col), F.lit("")).alias("host"),
+        row_key(html_col).alias("key"), F.coalesce(url_host(url_col), F.lit("")).alias("host"),
     )
     judged = source.join(unimportant_nodes(land(_text_blocks(source), "blocks")), "host", "left").select("page_id", "url", "html", "paths")
 

@@ -181,6 +181,14 @@ def test_main_text(spark):
     assert (found[90], found[91], found[92]) == ("", "", "bare")
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<body><div class=story>Story {}</div>"
+    rows = [(i, f"http://one.org/{i}", page.format(0)) for i in range(5)]
+    rows += [(10 + i, f"http://two.org/{i}", page.format(max(i, 7))) for i in range(10)]  # eight copies
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "Story 0" for i in range(5)} | {10 + i: f"Story {max(i, 7)}" for i in range(10)}
+
+
 def test_url_rules(spark):
     rows = [(f"http://{'win' if i % 3 == 0 else 'fine'}.org/{'casino' if i % 3 == 0 else 'news'}/{i}", i % 3 == 0) for i in range(300)]
     labelled = spark.createDataFrame([*rows, (None, True)], "url string, bad boolean")
