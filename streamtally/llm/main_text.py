@@ -5,7 +5,8 @@ tree: each node is a path of tags with their classes and ids, and knows on how m
 texts occur.  A node is worth keeping as far as two things say so:
 
 * Presentation: what its tags, classes and ids call it.  Articles and main parts are content;
-  menus, headers, footers, side bars, notices, adverts, forms and comments are not.
+  menus, headers, footers, side bars, notices, adverts, forms and comments are not.  An element
+  around an article is a wrapper, whatever its name, unless it holds comments, navigation or an aside.
 * Content: one minus the mean entropy of its texts over the host's pages.  A text that occurs
   on all pages alike has entropy one, a text of one page zero.  Copies of a page count as one.
 
@@ -46,12 +47,19 @@ BOILERPLATE_WORDS = frozenset(
     " subscription signup login share sharing social comment comments reply replies discussion disqus respond form search pagination pager contentinfo"
     " complementary".split()
 )
+# Tags and words of boilerplate in which articles are comments or links to other pages.
+FIRM = frozenset("aside nav menu navbar navigation breadcrumb breadcrumbs related recommended comment comments reply replies discussion disqus respond".split())
 # An opening tag of the first kind ends an open element of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SPACE = re.compile(r"\s+")
 _WORD = re.compile(r"[a-z]+")
 
 
+def _inner_role(outer: int, mark: int | None) -> int:
+    """Role of an element: only an article or main part ends boilerplate, and nothing ends firm boilerplate."""
+    return outer if mark is None or outer == -2 else mark
+
+
 class PageText(HTMLParser):
     """Collects the text blocks of a page, each with the style path of its element.
 
@@ -60,33 +68,39 @@ class PageText(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = []  # tag, style path, role
+        self.open: list[tuple[str, str, int]] = []  # tag, style path, number of the element
+        self.outer: list[int] = [-1]  # number of each element's parent; the first element stands for the page
+        self.marks: list[int | None] = [0]  # what each element says of its role; null if it follows its parent
+        self.roles: list[int] = [0]  # roles as far as the page is read
+        self.loose: list[tuple[int, int]] = []  # depth and number of open boilerplate that may be a wrapper
         self.hidden = 0
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, int, str]] = []  # style path, role, text
+        self.blocks: list[tuple[str, int, str]] = []  # style path, number of the element, text
 
     def _flush(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         self.parts.clear()
         if text:
             blocks = [e for e in self.open if e[0] in BLOCKS]
-            path, role = blocks[-1][1:] if blocks else ("", 0)
-            self.blocks.append((path, role, text))
+            path, element = blocks[-1][1:] if blocks else ("", 0)
+            self.blocks.append((path, element, text))
 
     def _close(self, depth: int) -> None:
         if any(e[0] in BLOCKS for e in self.open[depth:]):
             self._flush()
         self.hidden -= sum(e[0] in HIDDEN for e in self.open[depth:])
         del self.open[depth:]
+        while self.loose and self.loose[-1][0] >= depth:
+            self.loose.pop()
 
-    def _role(self, tag: str, words: str, outer: int) -> int:
-        """1 in an article or main part, -1 in boilerplate, 0 elsewhere; boilerplate stays so."""
-        named = BOILERPLATE_WORDS.intersection(_WORD.findall(words.lower()))
-        if outer < 0 or tag in BOILERPLATE or tag == "header" and outer == 0:
-            return -1
+    def _mark(self, tag: str, words: str, outer: int) -> int | None:
+        """1 for articles and main parts, -2 for firm and -1 for other boilerplate, null for all else."""
         if tag in CONTENT:
             return 1
-        return -1 if named and tag not in ("html", "body", "h1") else outer
+        named = BOILERPLATE_WORDS.intersection(_WORD.findall(words.lower())) if tag not in ("html", "body", "h1") else frozenset()
+        if tag in FIRM or named & FIRM:
+            return -2
+        return -1 if named or tag in BOILERPLATE or tag == "header" and outer == 0 else None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br" or tag == "hr" and self.hidden == 0:
@@ -105,9 +119,19 @@ class PageText(HTMLParser):
             self._flush()
         given = dict(attrs)
         words = " ".join(filter(None, (given.get("class"), given.get("id"), given.get("role"))))
-        path, role = self.open[-1][1:] if self.open else ("", 0)
+        path, outer = self.open[-1][1:] if self.open else ("", 0)
+        mark = self._mark(tag, words, self.roles[outer])
+        if mark == 1 and self.roles[outer] > -2:
+            for _, wrapper in self.loose:
+                self.marks[wrapper] = None
+            self.loose.clear()
+        elif mark == -1:
+            self.loose.append((len(self.open), len(self.marks)))
+        self.outer.append(outer)
+        self.marks.append(mark)
+        self.roles.append(_inner_role(self.roles[outer], mark))
         style = tag + "".join(f".{w}" for w in sorted((given.get("class") or "").split()))
-        self.open.append((tag, f"{path}>{style}" if tag in BLOCKS else path, self._role(tag, words, role)))
+        self.open.append((tag, f"{path}>{style}" if tag in BLOCKS else path, len(self.marks) - 1))
         self.hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -127,11 +151,15 @@ class PageText(HTMLParser):
 
     @classmethod
     def read(cls, html: str | None) -> list[tuple[str, int, str]]:
+        """Style path, role and text of each block: 1 in an article or main part, negative in boilerplate, 0 elsewhere."""
         page = cls()
         page.feed(html or "")
         page.close()
         page._flush()
-        return page.blocks
+        roles = [0]
+        for outer, mark in zip(page.outer[1:], page.marks[1:], strict=True):
+            roles.append(_inner_role(roles[outer], mark))
+        return [(path, roles[element], text) for path, element, text in page.blocks]
 
 
 def _text_blocks(pages: DataFrame) -> DataFrame:

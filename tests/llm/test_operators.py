@@ -189,6 +189,13 @@ def test_copies_of_a_page_are_no_template(spark):
     assert found == {i: "Story 0" for i in range(5)} | {10 + i: f"Story {max(i, 7)}" for i in range(10)}
 
 
+def test_articles_in_wrappers_are_content():
+    text = lambda html: [t for _, role, t in main_text.PageText.read(html) if role >= 0]
+    assert text("<div class=has-sidebar><p>Lead</p><article>Story<div class=share>no</div></article><nav>no</nav></div><form>no</form>") == ["Lead", "Story"]
+    assert text("<form id=search-page><main>Story</main><div class=ad>no</div></form>") == ["Story"]
+    assert text("<div class=comments><article>no</article></div><aside><article>no</article></aside><nav><main>no</main></nav>") == []
+
+
 def test_url_rules(spark):
     rows = [(f"http://{'win' if i % 3 == 0 else 'fine'}.org/{'casino' if i % 3 == 0 else 'news'}/{i}", i % 3 == 0) for i in range(300)]
     labelled = spark.createDataFrame([*rows, (None, True)], "url string, bad boolean")
