@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -109,6 +110,18 @@ def test_licences(spark):
     assert found == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, [])}
 
 
+def test_full_licence_texts(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    longest = {name: max((t for n, t in licences.KNOWN_TEXTS if n == name), key=len) for name in names}
+    wrapped = {name: "\n".join(textwrap.wrap(text, 61)) for name, text in longest.items() if name.startswith("BSD")}
+    rows = [(i, wrapped.get(name, longest[name])) for i, name in enumerate(names)]
+    rows.append((100, "Some text.\n" + licences.KNOWN_TEXTS[0][1].replace("\n", " ") + "\nMore text."))
+    known = licences.known_digests(spark.createDataFrame(licences.KNOWN_TEXTS, "licence string, text string"))
+    found = {r.doc_id: (r.licence, r.notices) for r in licences.find_licences(_docs(spark, rows), known).collect()}
+    assert {i: found[i][0] for i in range(len(names))} == dict(enumerate(names))
+    assert found[100] == (None, ["MIT"])
+
+
 def test_quality_rules(spark):
     prose = "the quick brown fox jumps over some lazy dogs near that old river bank today number {}"
     rows = [(i, prose.format(i)) for i in range(60)] + [(100 + i, " ".join(f"w{i}{j}###" for j in range(20))) for i in range(12)]
