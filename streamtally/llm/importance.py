@@ -59,13 +59,12 @@ def _repeated_beginnings(words: WordSlice) -> tuple[np.ndarray, np.ndarray]:
     all_rows, rows, numbers = words.rows(), [], []
     for size in BEGINNING_BYTES:
         index, hashes = beginning_hashes(words, size)
-        order = np.lexsort((hashes, all_rows[index]))
-        row, start = all_rows[index][order], hashes[order]
+        places = np.sort(all_rows[index] * (BUCKETS * BUCKETS) + (hashes % np.uint64(BUCKETS * BUCKETS)).astype(np.int64))
         for times in range(2, MOST_REPEATS + 1):
             # equal beginnings of a row stand together
-            again = np.flatnonzero((row[times - 1 :] == row[: 1 - times]) & (start[times - 1 :] == start[: 1 - times]))
-            rows.append(row[again])
-            numbers.append(mix(start[again] + np.uint64(8 * size + times)) % np.uint64(BUCKETS * BUCKETS))
+            row, start = np.divmod(places[: 1 - times][places[times - 1 :] == places[: 1 - times]], BUCKETS * BUCKETS)
+            rows.append(row)
+            numbers.append(mix(start.astype(np.uint64) + np.uint64((8 * size + times) << 40)) % np.uint64(BUCKETS * BUCKETS))
     return np.concatenate(rows), np.concatenate(numbers).astype(np.int64)
 
 
