@@ -24,10 +24,10 @@ normally share one).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.ordering import running
+from streamtally.operators.ordering import running, running_values
 
 ADD = "add"
 REMOVE = "remove"
@@ -109,6 +109,40 @@ def accumulate_restate(deltas: DataFrame) -> tuple[DataFrame, DataFrame]:
     return state, dl.where("stale").select("delivery", "batch_id")
 
 
+def delivery_journal(deltas: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What every delivery of an opaque merge finds and leaves: ``(delivery, batch_id, key,
+    before, after)``, and the stale deliveries.
+
+    A delivery has a row for each key it adds to, and for each key that an earlier attempt
+    of its batch stored and that it lacks, which rolls back.  Null means not stored.  The
+    attempts of a batch follow each other, and all start from the value before the batch:
+    the sum of the last attempts of earlier batches.  So a row needs only that sum and the
+    key's deltas in this attempt and the one before, not a merge for every delivery.
+    """
+    dl = deliveries(deltas)
+    live = running_values(dl.where(~F.col("stale")), ["delivery"], {"_previous": F.col("delivery")}, "max", ["batch_id"],
+                          inclusive=False).select("delivery", "batch_id", "_previous")
+    last_of_batch = live.groupBy("batch_id").agg(F.max("delivery").alias("_last"))
+    adds = _live_adds(deltas, dl)
+    per_batch = adds.join(last_of_batch, "batch_id").groupBy("key", "batch_id").agg(
+        F.min("delivery").alias("_first"), F.sum(F.when(F.col("delivery") == F.col("_last"), F.col("delta"))).alias("_kept"))
+    based = running(per_batch, ["batch_id"], F.col("_kept"), "sum", "_base", ["key"], inclusive=False)
+    attempts = based.join(live, "batch_id").where(F.col("delivery") >= F.col("_first"))
+    own = adds.select("key", "delivery", F.col("delta").alias("_own"))
+    earlier = adds.select("key", F.col("delivery").alias("_previous"), F.col("delta").alias("_earlier"))
+
+    def value(delta: str) -> Column:
+        return F.when(F.col(delta).isNotNull(), F.coalesce("_base", F.lit(0)) + F.col(delta)).otherwise(F.col("_base"))
+
+    rows = attempts.join(own, ["key", "delivery"], "left").join(earlier, ["key", "_previous"], "left").select(
+        "delivery", "batch_id", "key",
+        value("_earlier").cast("bigint").alias("before"),
+        value("_own").cast("bigint").alias("after"),
+    )
+    touched = F.col("before").isNotNull() | F.col("after").isNotNull()
+    return rows.where(touched), dl.where("stale").select("delivery", "batch_id")
+
+
 def remove_keys(deltas: DataFrame) -> DataFrame:
     """Counts with removals, every delivery applied as given: ``(key, value)``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.parse import parse_price
 from streamtally.functions.text import split_keep_leading
+from streamtally.session import land
 
 NULL_RECORD = "null record"
 TOO_FEW_PARTS = "too few parts"
@@ -74,3 +75,23 @@ def reject_summary(parsed: DataFrame, record_col: str = "record") -> DataFrame:
 def drop_redelivered(log: DataFrame, seq_col: str = "seq") -> DataFrame:
     """One row per arrival sequence number (redelivered copies are identical rows)."""
     return log.dropDuplicates([seq_col])
+
+
+def spend_report(parsed: DataFrame) -> DataFrame:
+    """``(part1, part2, total, count, share)``: spend per key, with a subtotal row for each
+    first key part (``part2`` null) and one grand total (both null).
+
+    ``share`` is a row's part of the grand total, null where that is 0.  One aggregation
+    gives all three levels, and totals are exact until they become doubles, so subtotals
+    add up.  Without accepted records there is no row.
+    """
+    parts = accepted(parsed).select(
+        F.substring_index("key", "_", 1).alias("part1"), F.substring_index("key", "_", -1).alias("part2"), "price")
+    report = land(
+        parts.rollup("part1", "part2").agg(
+            F.sum("price").alias("total"), F.count(F.lit(1)).alias("count"), F.grouping_id().alias("level")),
+        "spend-report")
+    grand = report.where(F.col("level") == 3).select("total").first()
+    share = F.lit(None) if grand is None or not grand[0] else F.col("total").cast("double") / F.lit(float(grand[0]))
+    return report.select("part1", "part2", F.col("total").cast("double").alias("total"), "count",
+                         share.cast("double").alias("share"))

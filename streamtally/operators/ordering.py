@@ -15,6 +15,8 @@ are kept; nulls come first, as in an ascending sort.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,44 +35,60 @@ def _group(cols: list[str]) -> Column:
     return F.struct(F.lit(0).alias("_"), *cols)
 
 
-def running(
+def running_values(
     df: DataFrame,
     order_cols: list[str],
-    value: Column,
+    values: dict[str, Column],
     how: str,
-    out: str,
     partition_cols: list[str] | None = None,
     inclusive: bool = True,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the running ``sum`` or ``max`` of ``value`` in ``order_cols`` order
-    within each ``partition_cols`` group, including the row itself when ``inclusive``
-    (else over strictly earlier rows; null when there is none).
+    """Add one column for each entry of ``values``: the running ``sum`` or ``max`` of that
+    value in ``order_cols`` order within each ``partition_cols`` group, including the row
+    itself when ``inclusive`` (else over strictly earlier rows; null when there is none).
 
-    Rows that tie on ``order_cols`` are ordered arbitrarily among themselves.
+    All values share one written copy.  Rows that tie on ``order_cols`` are ordered
+    arbitrarily among themselves.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     part = list(partition_cols or [])
-    rows = in_buckets(df.withColumn("_value", value), [*part, *order_cols], buckets).withColumn("_group", _group(part))
-    totals = rows.groupBy("_group", "_bucket").agg(agg("_value").alias("_total"))
+    rows = in_buckets(df.withColumns({f"_value_{out}": value for out, value in values.items()}), [*part, *order_cols], buckets)
+    rows = rows.withColumn("_group", _group(part))
+    totals = rows.groupBy("_group", "_bucket").agg(*[agg(f"_value_{out}").alias(f"_total_{out}") for out in values])
     earlier = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # Groups are contiguous, so only the first group of a bucket can have begun in an
     # earlier one: this table has at most one row per bucket.
     carried = (
-        totals.select("_group", "_bucket", agg("_total").over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        totals.select("_group", "_bucket", *[agg(f"_total_{out}").over(earlier).alias(f"_carried_{out}") for out in values])
+        .where(reduce(Column.__or__, [F.col(f"_carried_{out}").isNotNull() for out in values]))
     )
     within = Window.partitionBy("_group", "_bucket").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
-    numbered = rows.withColumn("_local", agg("_value").over(within)).join(
+    numbered = rows.withColumns({f"_local_{out}": agg(f"_value_{out}").over(within) for out in values}).join(
         F.broadcast(carried), ["_group", "_bucket"], "left")
-    if how == "sum":
-        both = F.coalesce(F.col("_carried") + F.col("_local"), "_carried", "_local")
-    else:
-        both = F.greatest("_carried", "_local")
-    return numbered.select(*df.columns, both.alias(out))
+
+    def both(out: str) -> Column:
+        before, local = F.col(f"_carried_{out}"), F.col(f"_local_{out}")
+        return F.coalesce(before + local, before, local) if how == "sum" else F.greatest(before, local)
+
+    return numbered.select(*df.columns, *[both(out).alias(out) for out in values])
+
+
+def running(
+    df: DataFrame,
+    order_cols: list[str],
+    value: Column,
+    how: str,
+    out: str,
+    partition_cols: list[str] | None = None,
+    inclusive: bool = True,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add the single running column ``out`` (see :func:`running_values`)."""
+    return running_values(df, order_cols, {out: value}, how, partition_cols, inclusive, buckets)
 
 
 def ordered_rank(

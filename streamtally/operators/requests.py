@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.parse import strict_int32, strict_int64
 from streamtally.functions.text import split_keep_leading, split_nonempty
+from streamtally.operators.ordering import running
 
 FEWER_THAN_TWO = "fewer than two terms"
 BAD_TERM = "bad term"
@@ -113,3 +114,18 @@ def resolve_ids(requests: DataFrame, locations: DataFrame) -> DataFrame:
     return pieces.join(locations.select("userid", "location"), "userid", "left").select(
         "request_id", "pos", "userid", "location"
     )
+
+
+def counts_as_of(increments: DataFrame, probes: DataFrame) -> DataFrame:
+    """``(request_id, sum)``: for each request, the count of its words at its own time.
+
+    ``increments`` are ``(word, t, inc)`` and ``probes`` ``(request_id, word, t)``.  An increment
+    counts for the probes of its word at the same or a later ``t``.  Both are merged in time order,
+    and a bucketed running sum gives each probe its count, so a word that many records and many
+    requests hold costs no more than its rows.
+    """
+    after = F.lit(1)  # probes come after increments of the same instant
+    merged = increments.select("word", "t", F.lit(0).alias("turn"), "inc", F.lit(None).cast("bigint").alias("request_id")).unionByName(
+        probes.select("word", "t", after.alias("turn"), F.lit(0).cast("bigint").alias("inc"), "request_id"))
+    counted = running(merged, ["t", "turn"], F.col("inc"), "sum", "as_of", partition_cols=["word"])
+    return counted.where(F.col("turn") == after).groupBy("request_id").agg(F.sum("as_of").cast("bigint").alias("sum"))

@@ -87,3 +87,12 @@ def accumulate_restate(spark: SparkSession, base_dir: str) -> DataFrame:
 def state_remove(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed counts with removals applied as tombstones."""
     return A.remove_keys(_deltas(spark, base_dir))
+
+
+def delivery_journal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored value that every delivery finds and leaves for each key it touches, as
+    ``(delivery, batch_id, key, before, after)``; stale deliveries are written beside it."""
+    journal, stale = A.delivery_journal(_deltas(spark, base_dir))
+    result = land(journal, "delivery-journal")
+    land(stale, "delivery-journal-stale")
+    return result

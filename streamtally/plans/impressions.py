@@ -50,6 +50,15 @@ SELECT key, sum(price)::DOUBLE AS total, count(*)::BIGINT AS count
 FROM ({_impressions_parse_sql("(SELECT DISTINCT seq, record FROM impression_log)")}) WHERE error IS NULL GROUP BY key
 """
 
+# Totals per key, per first key part and over all, with their shares, in DuckDB SQL.
+SPEND_REPORT_SQL = f"""
+WITH t AS (SELECT string_split(key, '_')[1] AS part1, string_split(key, '_')[2] AS part2, sum(price) AS total, count(*) AS n
+           FROM ({_impressions_parse_sql("(SELECT DISTINCT seq, record FROM impression_log)")}) WHERE error IS NULL
+           GROUP BY ROLLUP (part1, part2))
+SELECT part1, part2, total::DOUBLE AS total, n::BIGINT AS count,
+       total::DOUBLE / nullif((SELECT total FROM t WHERE part1 IS NULL), 0)::DOUBLE AS share FROM t
+"""
+
 # Exact totals and record counts per accepted key, in DuckDB SQL.
 SPEND_BY_KEY_SQL = f"""
 SELECT key, sum(price)::DOUBLE AS total, count(*)::BIGINT AS count
@@ -110,6 +119,12 @@ def impression_dedup_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.spend_by_key(I.parse_impressions(I.drop_redelivered(_log(spark, base_dir))))
 
 
+def spend_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals per key, subtotals per first key part, the grand total and each one's share of it,
+    counting each arrival sequence number once."""
+    return I.spend_report(I.parse_impressions(I.drop_redelivered(_log(spark, base_dir))))
+
+
 def _replayed_log(spark: SparkSession, base_dir: str, label: str, batch_rows: int) -> tuple[str, DataFrame]:
     """The impression log written as ordered replay batches and read back as a stream."""
     root = new_work_dir(spark, label)

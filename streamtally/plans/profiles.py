@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import tables as TB
+from streamtally.operators.history import versions
 from streamtally.plans.common import table
 from streamtally.session import land
 
@@ -124,3 +125,9 @@ def table_delete(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_change_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole change log applied in order, written to a new path."""
     return land(TB.apply_changes(_profiles(spark, base_dir), _changes(spark, base_dir)), "profile-change-apply")
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version that each profile has had, with the changes that began and ended it:
+    ``(id, from_seq, to_seq, name, school, interests)``."""
+    return versions(_profiles(spark, base_dir), _changes(spark, base_dir))

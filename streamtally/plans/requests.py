@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import decode_utf8, split_nonempty
 from streamtally.operators import accumulate as A
 from streamtally.operators import impressions as I
 from streamtally.operators import requests as R
-from streamtally.operators.ordering import running
 from streamtally.plans import deltas
 from streamtally.plans.common import SENTENCES, STATE_COMPACT_EVERY, table, table_stream, topic
 from streamtally.session import new_work_dir
 from streamtally.sources.topics import resume
 from streamtally.streaming import jobs
+from streamtally.streaming.answers import ANSWERS, HOURLY_ANSWERS, answer_stream, answered, hourly_answer_stream
 from streamtally.streaming.state import ChangelogTable
 
 LOOKUP_GROUP = "tally-changes"
+REPEATED_WORD = "the"
 
 # Replies to exclaim requests, in DuckDB SQL.
 EXCLAIM_REQUESTS_SQL = """
@@ -68,6 +68,17 @@ DROP_MISSING_SQL = """
 SELECT seq, userid, location, event_ts FROM location_updates WHERE userid IS NOT NULL AND location IS NOT NULL
 """
 
+# The count of one word as of every full UTC hour, in DuckDB SQL.
+REPEATED_WORD_REQUEST_SQL = """
+WITH r AS (SELECT epoch_us("timestamp") // 3600000000 AS h,
+                  len(list_filter(string_split(translate(decode(value), chr(13) || chr(10), ''), ' '), lambda x: x = 'the')) AS n
+           FROM topic_records WHERE topic = 'sentences'),
+hours AS (SELECT unnest(range(min(h), max(h) + 1)) AS h FROM r),
+per AS (SELECT h, sum(n) AS n FROM r GROUP BY h)
+SELECT make_timestamp((h + 1) * 3600000000)::TIMESTAMPTZ AS asked_at, (sum(coalesce(n, 0)) OVER (ORDER BY h))::BIGINT AS sum
+FROM hours LEFT JOIN per USING (h)
+"""
+
 # Latest location per user by arrival sequence, in DuckDB SQL.
 LOCATION_UPSERT_SQL = """
 SELECT userid, location FROM
@@ -200,35 +211,27 @@ def request_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return replies.join(args, "request_id").select("request_id", "fn", "args", "reply", "error")
 
 
-def _instant(col: str):
-    """A timestamp as an even number (twice its microseconds), leaving the odd number
-    after it for probes that must sort after every event of the same instant."""
-    return F.unix_micros(F.col(col)) * 2
+def live_request_answers(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Word requests answered from the sentences topic while both stream in.
+
+    An answer counts the records stamped at or before the request's arrival, and is corrected
+    when such a record arrives late.  Returns ``(request_id, sum, words)``: the total count of the
+    request's words, and how many words it has.
+    """
+    root = run_dir or new_work_dir(spark, "live-answers")
+    calls = table_stream(spark, base_dir, "call_requests").where(F.col("fn") == "words")
+    answers = answer_stream(topic(spark, base_dir, [SENTENCES], stream=True), calls.select("request_id", "args", "received_at"),
+                            root, f"{root}/checkpoint")
+    return answered(answers, spark, ANSWERS)
 
 
-def live_request_answers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word requests answered against the word counts as they stood when each request
-    arrived: the counts of all sentences records stamped at or before ``received_at``.
+def repeated_word_request(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The count of ``the`` in the sentences topic as asked for at every full UTC hour.
 
-    This is what an answerer sees while the count stream keeps up with the topic, made
-    repeatable by using the time axis instead of wall-clock races.  Count increments
-    and probes are merged per word in time order (probes after increments of the same
-    instant) and a bucketed running sum gives each probe the count as of its time.
-    Returns ``(request_id, sum, words)``.
+    Returns ``(asked_at, sum)``.  Answers are given while the topic streams in, and late records
+    correct them.
     """
-    records = topic(spark, base_dir, [SENTENCES])
-    increments = (
-        records.select(F.explode(split_nonempty(decode_utf8("value"))).alias("word"), _instant("timestamp").alias("t"))
-        .groupBy("word", "t").agg(F.count(F.lit(1)).alias("inc"))
-        .select("word", "t", "inc", F.lit(None).cast("bigint").alias("request_id"))
-    )
-    requests = R.requests_for(_calls(spark, base_dir), "words").join(
-        _calls(spark, base_dir).select("request_id", "received_at").dropDuplicates(["request_id"]), "request_id")
-    probes = R.probe_words(requests).join(requests.select("request_id", "received_at"), "request_id").select(
-        "word", (_instant("received_at") + 1).alias("t"), F.lit(0).cast("bigint").alias("inc"), "request_id")
-    merged = running(increments.unionByName(probes), ["t"], F.col("inc"), "sum", "as_of", partition_cols=["word"])
-    answered = merged.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(
-        F.sum("as_of").cast("bigint").alias("sum"), F.count(F.lit(1)).alias("words"))
-    return requests.select("request_id").join(answered, "request_id", "left").select(
-        "request_id", F.coalesce("sum", F.lit(0)).cast("bigint").alias("sum"),
-        F.coalesce("words", F.lit(0)).cast("bigint").alias("words"))
+    root = run_dir or new_work_dir(spark, "repeated-request")
+    records = topic(spark, base_dir, [SENTENCES], stream=True)
+    answers = hourly_answer_stream(records, REPEATED_WORD, "strip_newlines", root, f"{root}/checkpoint")
+    return answered(answers, spark, HOURLY_ANSWERS)

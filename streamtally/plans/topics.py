@@ -8,10 +8,13 @@ continues after the last batch that it committed.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.plans.common import NOTICES, SENTENCES, STATE_COMPACT_EVERY, table, topic
-from streamtally.session import new_work_dir
+from streamtally.session import land, new_work_dir
 from streamtally.sources import topics as T
 from streamtally.streaming import jobs
 from streamtally.streaming.state import ChangelogTable
@@ -24,6 +27,7 @@ LANDING_MIN_RECORDS = 200
 LANDING_MAX_DELAY = "30s"
 PUBLISH_TOPIC = "impressions"
 CHANGELOG_TOPIC = "sentence-word-counts"
+REWIND_TO = datetime(2026, 5, 8, tzinfo=timezone.utc)
 
 # Unread records per stored position, in DuckDB SQL.
 CONSUMER_LAG_SQL = """
@@ -40,6 +44,15 @@ TABLE_TO_TOPIC_SQL = """
 SELECT 'impressions' AS topic, encode(seq::VARCHAR) AS key, encode(record) AS value FROM impression_log
 """
 
+# Records from 8 May 2026 on, and whether the group tally-words had read them, in DuckDB SQL.
+TOPIC_REWIND_SQL = """
+WITH s AS (SELECT topic, "partition", min("offset") AS start FROM topic_records
+           WHERE "timestamp" >= TIMESTAMPTZ '2026-05-08 00:00:00+00' GROUP BY ALL)
+SELECT r.topic, r."partition", r."offset", r.key, r.value, coalesce(r."offset" < o.next_offset, false) AS again
+FROM topic_records r JOIN s ON s.topic = r.topic AND s."partition" = r."partition" AND r."offset" >= s.start
+LEFT JOIN consumer_offsets o ON o.group_id = 'tally-words' AND o.topic = r.topic AND o."partition" = r."partition"
+"""
+
 # Records the group tally-words reads with start "latest", in DuckDB SQL.
 TOPIC_RESUME_SQL = """
 SELECT r.topic, r."partition", r."offset", r.key, r.value
@@ -126,3 +139,42 @@ def global_snapshot(spark: SparkSession, base_dir: str, run_dir: str | None = No
     root = run_dir or new_work_dir(spark, "global-snapshot")
     jobs.global_totals(topic(spark, base_dir, [SENTENCES], stream=True), f"{root}/snapshot", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/snapshot")
+
+
+def landing_restart(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The sentences topic landed in two runs: ``(topic, partition, offset, key, value,
+    timestamp, run)``.
+
+    The first run lands what group landing-raw had read by its stored positions, and commits its
+    own positions after each write.  The second one starts from those and lands all other records.
+    A record that is missing, or landed twice, fails the query.  Both runs continue when the query is
+    called again with the same ``run_dir``.
+    """
+    root = run_dir or new_work_dir(spark, "landing-restart")
+    stream = topic(spark, base_dir, [SENTENCES], stream=True)
+    first = T.read_before(stream, table(spark, base_dir, "consumer_offsets"), LANDING_GROUP)
+    jobs.land_records(first, f"{root}/first", LANDING_GROUP, f"{root}/first/checkpoint")
+    rest = T.resume(stream, jobs.landing_positions(spark, f"{root}/first"), LANDING_GROUP, start=T.EARLIEST)
+    jobs.land_records(rest, f"{root}/second", LANDING_GROUP, f"{root}/second/checkpoint")
+    both = jobs.landed(spark, f"{root}/first").withColumn("run", F.lit(1)).unionByName(
+        jobs.landed(spark, f"{root}/second").withColumn("run", F.lit(2)))
+    jobs.require_landed_once(topic(spark, base_dir, [SENTENCES]), both)
+    return both.drop("batch_id")
+
+
+def topic_rewind(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of both topics from 8 May 2026 on, read again by group tally-words: ``(topic,
+    partition, offset, key, value, again)``.
+
+    ``again`` tells whether the group had read a record before.  Its new positions are written once
+    the records are.
+    """
+    found = T.rewind(topic(spark, base_dir, [SENTENCES, NOTICES]), table(spark, base_dir, "consumer_offsets"), RESUME_GROUP, REWIND_TO)
+    result = land(found.select("topic", "partition", "offset", "key", "value", "again"), "topic-rewind")
+    land(T.positions_after(result, RESUME_GROUP), "topic-rewind-positions")
+    return result
+
+
+def topic_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaps, tombstones, undecodable values and late records of every archived partition."""
+    return T.audit(table(spark, base_dir, "topic_records"))

@@ -12,8 +12,9 @@ from streamtally.sources.files import read_lines
 from streamtally.sources.topics import drop_producer_retries, resume
 from streamtally.session import land, new_work_dir, spread
 from streamtally.streaming import jobs
-from streamtally.streaming.running import running_tally_stream, tallied_rows
+from streamtally.streaming.running import count_stream, require_same_counts, running_tally_stream, tallied_rows
 from streamtally.streaming.state import ChangelogTable
+from streamtally.streaming.trends import published_lists, trend_stream
 
 TOKENIZER_NAMES = ["plain", "normalized", "lower", "strip_newlines", "nonword"]
 REPLAY_BATCH_LINES = 10_000
@@ -40,6 +41,10 @@ SELECT seq, stream_id, word,
 FROM word_ticks WHERE stream_id IN (1, 2)
 """
 
+# Every row's word with its count so far, in DuckDB SQL.
+RUNNING_COUNT_STREAM_SQL = """
+SELECT seq, word, row_number() OVER (PARTITION BY word ORDER BY seq)::BIGINT AS count FROM word_ticks
+"""
 
 
 def _token_rows_sql(words_expr: str) -> str:
@@ -188,6 +193,28 @@ def two_stream_running_tally(spark: SparkSession, base_dir: str) -> DataFrame:
     return tallied_rows(spark, root).select("seq", "stream_id", "word", "count", "global_count")
 
 
+def running_count_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every word of both tick streams with its count so far, in arrival (``seq``) order.
+
+    The counts are kept as streaming state; a call with the same ``run_dir`` goes on from there.
+    A difference from a batch run over the whole table fails the query.
+    """
+    root = run_dir or new_work_dir(spark, "running-count-stream")
+    count_stream(table_stream(spark, base_dir, "word_ticks"), "seq", "word", f"{root}/rows", f"{root}/checkpoint")
+    counted = spark.read.parquet(f"{root}/rows").select("seq", "word", "count")
+    require_same_counts(counted, table(spark, base_dir, "word_ticks"), "seq", "word")
+    return counted
+
+
+def trending_words(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """For every UTC hour of the sentences topic, the ten words whose use rose most over the hour
+    before: ``(hour, rank, word, count, previous)``.  Lists are published while the topic streams in
+    and revised when late records arrive."""
+    root = run_dir or new_work_dir(spark, "trending-words")
+    lists = trend_stream(topic(spark, base_dir, [SENTENCES], stream=True), "nonword", root, f"{root}/checkpoint", STATE_COMPACT_EVERY)
+    return published_lists(lists, spark)
+
+
 def _replayed_lines(spark: SparkSession, base_dir: str, label: str,
                     batches_per_file: int | None = None) -> tuple[str, DataFrame]:
     root = new_work_dir(spark, label)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.functions.text import decode_utf8, encode_utf8
+from streamtally.operators.ordering import running
 
 # The record schema of Spark's Kafka source.
 TOPIC_SCHEMA = T.StructType([
@@ -130,6 +132,71 @@ def resume(records: DataFrame, offsets: DataFrame, group: str, start: str = LATE
     return joined.where(keep).drop("next_offset")
 
 
+def read_before(records: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
+    """Records that a consumer group had read when its positions were stored: those below the
+    stored position of their partition, and none where there is no position."""
+    joined = records.join(group_positions(offsets, group), ["topic", "partition"])
+    return joined.where(F.col("offset") < F.col("next_offset")).select(*records.columns)
+
+
+def offsets_at(records: DataFrame, time: datetime) -> DataFrame:
+    """``(topic, partition, start_offset)``: the lowest offset of each partition whose
+    timestamp is at or after ``time``; a partition without such a record has no row.
+
+    Against a broker, the ``startingTimestamp`` option of the Kafka source does this.
+    """
+    since = records.where(F.col("timestamp") >= F.lit(time))
+    return since.groupBy("topic", "partition").agg(F.min("offset").alias("start_offset"))
+
+
+def rewind(records: DataFrame, offsets: DataFrame, group: str, time: datetime) -> DataFrame:
+    """Records from ``time`` on, wherever the group's stored positions are.
+
+    Reading starts at :func:`offsets_at`, so late records behind that offset are included.
+    Adds ``again``: whether the group had read the record before.
+    """
+    # Both sides of these joins have one row for each partition.
+    chosen = records.join(offsets_at(records, time), ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
+    read = F.coalesce(F.col("offset") < F.col("next_offset"), F.lit(False))
+    return chosen.join(group_positions(offsets, group), ["topic", "partition"], "left").select(
+        *records.columns, read.alias("again"))
+
+
+def positions_after(records: DataFrame, group: str) -> DataFrame:
+    """Positions to store for ``group`` once it has read ``records``, in :data:`OFFSETS_SCHEMA`."""
+    return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")).select(
+        F.lit(group).alias("group_id"), "topic", "partition", "next_offset", F.current_timestamp().alias("committed_at"))
+
+
+def audit(records: DataFrame) -> DataFrame:
+    """One row for each partition with what a count of its records has to reckon with.
+
+    ``missing`` counts the offsets without a record between ``first_offset`` and
+    ``last_offset``, ``null_values`` the tombstones, ``undecodable`` the values that are not
+    UTF-8, and ``late`` the records older than one at a lower offset of their partition.
+    The latest time before each record is a bucketed running maximum, so a partition is
+    spread over many tasks.
+    """
+    marked = records.select(
+        "topic", "partition", "offset", "timestamp",
+        F.col("value").isNull().alias("_null"),
+        F.coalesce(~F.is_valid_utf8(F.col("value").cast("string")), F.lit(False)).alias("_bad"),
+    )
+    placed = running(marked, ["offset"], F.col("timestamp"), "max", "_latest", ["topic", "partition"], inclusive=False)
+    counted = placed.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.count_if("_null").alias("null_values"),
+        F.count_if("_bad").alias("undecodable"),
+        F.count_if(F.col("timestamp") < F.col("_latest")).alias("late"),
+    )
+    return counted.select(
+        "topic", "partition", "records", "first_offset", "last_offset",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing"),
+        "null_values", "undecodable", "late")
+
+
 def starting_offsets(offsets: DataFrame, group: str, partitions: dict[str, int], start: str = LATEST) -> str:
     """The ``startingOffsets`` JSON for a Kafka stream that resumes a consumer group.
 

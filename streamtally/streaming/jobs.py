@@ -252,6 +252,17 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
                        F.col("batch_id").cast("bigint").alias("batch_id"))
 
 
+def require_landed_once(records: DataFrame, landed_rows: DataFrame) -> None:
+    """Fail if a record of ``records`` is missing from ``landed_rows``, landed twice or unknown."""
+    name = ["topic", "partition", "offset"]
+    both = records.select(*name, F.lit(0).alias("times")).unionByName(landed_rows.select(*name, F.lit(1).alias("times")))
+    # Every record has one row with 0, and one with 1 for each time that it landed.
+    wrong = both.groupBy(*name).agg(F.sum("times").alias("landed"), F.count_if(F.col("times") == 0).alias("stored")).where(
+        "landed <> 1 or stored <> 1")
+    if example := wrong.first():
+        raise ValueError(f"records are not landed exactly once, for example {example.asDict()}")
+
+
 def land_each_batch(stream: DataFrame, transform: Callable[[DataFrame, int], DataFrame], out_root: str,
                     checkpoint: str, trigger: dict | None = None) -> None:
     """Apply ``transform(batch, batch_id)`` to every micro-batch of ``stream`` (for

@@ -10,9 +10,14 @@ batch.  A retried batch therefore reads the same offsets and rewrites the same r
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamtally.operators.ordering import running_counts
 from streamtally.streaming.jobs import run_until_drained
@@ -64,3 +69,43 @@ def running_tally_stream(
 def tallied_rows(spark, root: str) -> DataFrame:
     """All rows landed by :func:`running_tally_stream`."""
     return spark.read.option("basePath", f"{root}/rows").parquet(f"{root}/rows/batch_id=*").drop("batch_id")
+
+
+# Rows handed back at a time by a task that counts a key.
+COUNTED_ROWS = 100_000
+
+
+def count_stream(rows: DataFrame, order_col: str, key_col: str, path: str, checkpoint: str,
+                 trigger: dict | None = None) -> None:
+    """Land ``(order_col, key_col, count)`` for every row of the ``rows`` stream in ``path``: the
+    row's key with the number of its rows so far, in ``order_col`` order.
+
+    A stateful operator keeps one number for each key in Spark's state store, so counts go on
+    after a restart.  Batches must arrive in ``order_col`` order; rows within a batch may be stored
+    in any order, for which a task holds the order values (8 bytes each) of one key and batch.
+    :func:`running_tally_stream` counts keys that are too frequent for that in buckets.
+    """
+    out = T.StructType([rows.schema[order_col], rows.schema[key_col], T.StructField("count", T.LongType())])
+    kept = T.StructType([T.StructField("count", T.LongType())])
+
+    def count(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get[0] if state.exists else 0
+        order = np.sort(np.concatenate([frame[order_col].to_numpy() for frame in frames]))
+        state.update((before + len(order),))
+        for lo in range(0, len(order), COUNTED_ROWS):
+            part = order[lo : lo + COUNTED_ROWS]
+            numbers = np.arange(before + lo + 1, before + lo + 1 + len(part))
+            yield pd.DataFrame({order_col: part, key_col: [key[0]] * len(part), "count": numbers})
+
+    counted = rows.select(order_col, key_col).groupBy(key_col).applyInPandasWithState(
+        count, out, kept, "append", GroupStateTimeout.NoTimeout)
+    run_until_drained(counted.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint, trigger)
+
+
+def require_same_counts(streamed: DataFrame, rows: DataFrame, order_col: str, key_col: str) -> None:
+    """Fail unless ``streamed`` holds the running counts that a batch run gives for ``rows``."""
+    batch = running_counts(rows.select(order_col, key_col), order_col, [key_col], "count", "_all").drop("_all")
+    marked = streamed.select(*batch.columns, F.lit(1).alias("_side")).unionByName(batch.withColumn("_side", F.lit(-1)))
+    different = marked.groupBy(*batch.columns).agg(F.sum("_side").alias("_side")).where("_side <> 0")
+    if example := different.first():
+        raise ValueError(f"streamed and batch counts differ, for example at {example.asDict()}")
