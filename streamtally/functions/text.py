@@ -69,8 +69,11 @@ def split_keep_leading(c: Column | str, sep_regex: str) -> Column:
     * leading and inner empty pieces are kept;
     * null gives null.
     """
-    c = _col(c)
-    pieces = F.split(c, sep_regex)
+    return without_trailing_empty(F.split(_col(c), sep_regex), _col(c))
+
+
+def without_trailing_empty(pieces: Column, c: Column) -> Column:
+    """The pieces of text ``c`` without the trailing run of empty ones (see :func:`split_keep_leading`)."""
     last_filled = F.array_max(F.transform(pieces, lambda piece, i: F.when(piece != "", i + 1).otherwise(0)))
     return (
         F.when((c == "") | (F.element_at(pieces, -1) != ""), pieces)

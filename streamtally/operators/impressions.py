@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.parse import parse_price
-from streamtally.functions.text import split_keep_leading
+from streamtally.functions.text import without_trailing_empty
 from streamtally.session import land
 
 NULL_RECORD = "null record"
@@ -27,22 +27,32 @@ def parse_impressions(log: DataFrame, record_col: str = "record") -> DataFrame:
     the price; later pieces are ignored.  On error the key and price are null.
     """
     rec = F.col(record_col)
-    parts = split_keep_leading(rec, "_")
-    price = parse_price(F.get(parts, 2))
+    split = _computed_once(log, "_pieces", F.split(rec, "_"))
+    cut = _computed_once(split, "_parts", without_trailing_empty(F.col("_pieces"), rec))
+    priced = _computed_once(cut, "_price", parse_price(F.get("_parts", 2)))
+    ok = F.col("_price").isNotNull()
     error = (
         F.when(rec.isNull(), F.lit(NULL_RECORD))
-        .when(F.size(parts) < 3, F.lit(TOO_FEW_PARTS))
-        .when(price.isNull(), F.lit(BAD_PRICE))
+        .when(F.size("_parts") < 3, F.lit(TOO_FEW_PARTS))
+        .when(~ok, F.lit(BAD_PRICE))
     )
-    ok = error.isNull()
-    return log.select(
-        "*",
-        F.when(ok, F.concat_ws("_", F.get(parts, 0), F.get(parts, 1))).alias("key"),
-        F.when(ok, price).alias("price"),
+    return priced.select(
+        *log.columns,
+        F.when(ok, F.concat_ws("_", F.get("_parts", 0), F.get("_parts", 1))).alias("key"),
+        F.col("_price").alias("price"),
         error.alias("error"),
     )
 
 
+def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later steps can use many times.
+
+    The optimizer copies a plain column's expression into every use and filter.  It doesn't
+    look through a generator, here one that gives a single row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull())
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import impressions as I
 from streamtally.operators import requests as R
-from streamtally.plans.common import STATE_COMPACT_EVERY, table
+from streamtally.plans.common import STATE_COMPACT_EVERY, table, table_stream
 from streamtally.session import new_work_dir
 from streamtally.streaming import jobs
 from streamtally.streaming.state import ChangelogTable
@@ -129,7 +129,7 @@ def _replayed_log(spark: SparkSession, base_dir: str, label: str, batch_rows: in
     """The impression log written as ordered replay batches and read back as a stream."""
     root = new_work_dir(spark, label)
     log = _log(spark, base_dir).select("seq", "record")
-    jobs.replay_to_folder(spark, log, ["seq"], batch_rows, f"{root}/replay")
+    jobs.replay_to_folder(log, ["seq"], batch_rows, f"{root}/replay")
     return root, jobs.replay_stream(spark, f"{root}/replay", log.schema)
 
 
@@ -150,22 +150,22 @@ def count_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.landed_batches(spark, f"{root}/counts").select("batch_id", "count")
 
 
-def _replayed_spend(spark: SparkSession, base_dir: str, label: str) -> tuple[str, ChangelogTable]:
-    root, stream = _replayed_log(spark, base_dir, label, SPEND_REPLAY_BATCH_ROWS)
+def _persisted_spend(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
+    """Totals per key after a stream of impression records; rejects land beside them."""
     state = ChangelogTable(f"{root}/state", ["key"], ["total", "count"], compact_every=STATE_COMPACT_EVERY)
-    jobs.persistent_spend(stream, state, f"{root}/rejects", f"{root}/checkpoint")
-    return root, state
+    jobs.persistent_spend(log, state, f"{root}/rejects", f"{root}/checkpoint")
+    return jobs.spend_state(state, spark)
 
 
-def persistent_spend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-key totals kept across replayed micro-batches in restart-safe state;
-    rejects land in a side table."""
-    _, state = _replayed_spend(spark, base_dir, "persistent-spend")
-    return jobs.spend_state(state, spark)
+def persistent_spend(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Per-key totals of the streamed impression log in restart-safe state; rejects land in a
+    side table.  A call with the same ``run_dir`` continues after the last committed batch."""
+    return _persisted_spend(spark, table_stream(spark, base_dir, "impression_log"), run_dir or new_work_dir(spark, "persistent-spend"))
 
 
 def impression_spend_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Price requests answered with the first requested key that has a running total."""
-    _, state = _replayed_spend(spark, base_dir, "impression-spend-lookup")
+    """Price requests answered with the first requested key that has a running total, kept while
+    the impression log is replayed."""
+    root, stream = _replayed_log(spark, base_dir, "impression-spend-lookup", SPEND_REPLAY_BATCH_ROWS)
     requests = R.requests_for(table(spark, base_dir, "call_requests"), "prices")
-    return R.request_first(requests, jobs.spend_state(state, spark), "key", ("total", "count"))
+    return R.request_first(requests, _persisted_spend(spark, stream, root), "key", ("total", "count"))

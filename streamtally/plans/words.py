@@ -215,43 +215,38 @@ def trending_words(spark: SparkSession, base_dir: str, run_dir: str | None = Non
     return published_lists(lists, spark)
 
 
-def _replayed_lines(spark: SparkSession, base_dir: str, label: str,
-                    batches_per_file: int | None = None) -> tuple[str, DataFrame]:
+def _replayed_words(spark: SparkSession, base_dir: str, label: str) -> tuple[str, DataFrame]:
+    """A run folder, and the words of all file lines as a stream of replayed batches."""
     root = new_work_dir(spark, label)
     lines = _lines(spark, base_dir).select("path", "line_no", "line")
-    jobs.replay_to_folder(spark, lines, ["path", "line_no"], REPLAY_BATCH_LINES, f"{root}/replay",
-                          batches_per_file=batches_per_file)
-    return root, jobs.replay_stream(spark, f"{root}/replay", lines.schema)
-
-
-def _plain_counts(stream: DataFrame) -> DataFrame:
-    return (stream.select(F.explode(W.tokenizer_for("plain")("line")).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    jobs.replay_to_folder(lines, ["path", "line_no"], REPLAY_BATCH_LINES, f"{root}/replay")
+    stream = jobs.replay_stream(spark, f"{root}/replay", lines.schema)
+    return root, stream.select("batch_id", F.explode(W.tokenizer_for("plain")("line")).alias("word"))
 
 
 def replayed_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """File lines replayed in order as 10,000-line micro-batches into a persistent
-    space-split word count; returns the state after the last batch."""
-    root, stream = _replayed_lines(spark, base_dir, "replayed-line-counts")
+    """File lines replayed in 10,000-line batches into a persistent space-split word count;
+    returns the state after the last batch."""
+    root, words = _replayed_words(spark, base_dir, "replayed-line-counts")
     state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
-    jobs.persist_aggregate(_plain_counts(stream), state, f"{root}/checkpoint")
+    jobs.persist_aggregate(W.word_count(words), state, f"{root}/checkpoint")
     return jobs.word_state(state, spark).select("word", "count")
 
 
 def batch_word_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The update-mode changelog of the replayed word count: per batch, the running
-    count of every word that batch changed."""
-    root, stream = _replayed_lines(spark, base_dir, "batch-word-deltas", batches_per_file=1)
+    """The changelog of the replayed word count: per batch, the running count of every word that
+    batch changed."""
+    root, words = _replayed_words(spark, base_dir, "batch-word-deltas")
     state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=STATE_COMPACT_EVERY)
-    jobs.persist_aggregate(_plain_counts(stream), state, f"{root}/checkpoint")
+    jobs.persist_batch_counts(words, state, f"{root}/checkpoint")
     return state.changes(spark, jobs.WORD_STATE).select("batch_id", "word", "count")
 
 
 def state_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The replayed word-count changelog, folded into a snapshot every 10 completed
-    batches while the stream runs; returns the current state ``(word, count,
-    batch_id)``: the newest snapshot plus the later batch folders."""
-    root, stream = _replayed_lines(spark, base_dir, "state-compaction", batches_per_file=1)
+    """The replayed word-count changelog folded into a snapshot of every 10 completed batches;
+    returns the current state ``(word, count, batch_id)``: the newest snapshot plus the later
+    batch folders."""
+    root, words = _replayed_words(spark, base_dir, "state-compaction")
     state = ChangelogTable(f"{root}/state", ["word"], ["count"], compact_every=SNAPSHOT_EVERY)
-    jobs.persist_aggregate(_plain_counts(stream), state, f"{root}/checkpoint")
+    jobs.persist_batch_counts(words, state, f"{root}/checkpoint")
     return jobs.word_state(state, spark).select("word", "count", "batch_id")

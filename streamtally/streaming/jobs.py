@@ -10,7 +10,6 @@ passes a processing-time trigger instead.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from streamtally.functions.text import decode_utf8, plain_tokens, tokenizer
 from streamtally.operators.impressions import parse_impressions
-from streamtally.operators.ordering import ordered_rank
+from streamtally.operators.ordering import ordered_rank, running
 from streamtally.sources.topics import TOPIC_SCHEMA, as_topic_records, count_changelog, decode_records
 from streamtally.streaming.state import ChangelogTable
 
@@ -33,10 +32,6 @@ SPEND_STATE = T.StructType([
 # Changelog messages kept in the topic-record schema, keyed by ``key``.
 MESSAGE_STATE = TOPIC_SCHEMA
 MESSAGE_VALUES = ["value", "topic", "partition", "offset", "timestamp", "timestampType"]
-# Rows in a file of replay batches, and so in a micro-batch of a replay.
-REPLAY_FILE_ROWS = 1_000_000
-# Pause before rewriting a replay file whose file time did not advance.
-REWRITE_PAUSE_SECONDS = 0.5
 
 
 def run_until_drained(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> None:
@@ -141,53 +136,46 @@ def assign_batches(df: DataFrame, order_cols: list[str], batch_size: int, cycles
     return repeated.withColumn("batch_id", F.col("cycle") * F.lit(per_cycle) + within).drop("_rank")
 
 
-def replay_to_folder(spark: SparkSession, df: DataFrame, order_cols: list[str], batch_size: int, root: str,
-                     cycles: int = 1, batches_per_file: int | None = None) -> int:
-    """Write ``df`` as ordered replay batches under ``root`` (a new folder).
+def replay_to_folder(df: DataFrame, order_cols: list[str], batch_size: int, root: str, cycles: int = 1) -> None:
+    """Write ``df`` as ordered replay batches under ``root`` (a new folder), in one job.
 
-    Every file holds ``batches_per_file`` whole batches (default: about
-    :data:`REPLAY_FILE_ROWS` rows), told apart by ``batch_id``.  Files are written in
-    batch order, so a file stream source (ordered by modification time, one file per
-    trigger) delivers the batches whole and in order, many to a micro-batch.  The
-    batches are first staged in one partitioned write, so each file's own write reads
-    only its partition.  Returns the number of batches.
+    Rows carry their ``batch_id``, and a file holds a range of whole batches.  The order of the
+    batches is that of their ids; it doesn't depend on when a file was written or is read.
     """
-    per_file = batches_per_file or max(1, REPLAY_FILE_ROWS // batch_size)
-    staged = f"{root}/_staged"
     batched = assign_batches(df, order_cols, batch_size, cycles).select(*df.columns, "batch_id")
-    batched.withColumn("_file", F.floor(F.col("batch_id") / per_file)).write.partitionBy("_file").parquet(staged)
-    stage = spark.read.schema(T.StructType([*batched.schema, T.StructField("_file", T.LongType())])).parquet(staged)
-    last_batch, last_file = stage.agg(F.max("batch_id"), F.max("_file")).first()
-    previous = None
-    for number in range(0 if last_file is None else last_file + 1):
-        path = f"{root}/batches/{number:012d}"
-        rows = stage.where(F.col("_file") == number).drop("_file").coalesce(1)
-        rows.write.parquet(path)
-        # The stream takes files in modification-time order: on a store with a coarse
-        # clock, rewrite this run's own file until its time is past the previous one.
-        stamp = _modification_time(spark, path)
-        while previous is not None and stamp <= previous:
-            time.sleep(REWRITE_PAUSE_SECONDS)
-            rows.write.mode("overwrite").parquet(path)
-            stamp = _modification_time(spark, path)
-        previous = stamp
-    return 0 if last_batch is None else last_batch + 1
-
-
-def _modification_time(spark: SparkSession, path: str):
-    """Latest modification time of the files under ``path``."""
-    return spark.read.parquet(path).agg(F.max("_metadata.file_modification_time")).first()[0]
+    batched.repartitionByRange("batch_id").write.parquet(f"{root}/batches")
 
 
 def replay_stream(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The replay batches under ``root`` as a stream, one file of whole batches per micro-batch."""
+    """The replay batches under ``root`` as a stream of rows with their ``batch_id``.
+
+    A micro-batch takes all batches that are there, so the number of Spark jobs doesn't grow with
+    the rows.  Consumers that depend on the order of the batches take it from ``batch_id``.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return (
-        spark.readStream.schema(full)
-        .option("maxFilesPerTrigger", 1)
-        .option("recursiveFileLookup", "true")
-        .parquet(f"{root}/batches")
-    )
+    return spark.readStream.schema(full).parquet(f"{root}/batches")
+
+
+def persist_batch_counts(words: DataFrame, table: ChangelogTable, checkpoint: str, trigger: dict | None = None) -> None:
+    """Keep running word counts of replayed batches in ``table``, one folder for each batch.
+
+    ``words`` is a stream of ``(batch_id, word)``.  A batch's folder holds every word that occurs in
+    it, with its count over all batches up to that one.
+    """
+
+    def fold(micro_batch: DataFrame, _id: int) -> None:
+        spark = micro_batch.sparkSession
+        first = micro_batch.agg(F.min("batch_id")).first()[0]
+        if first is None:
+            return
+        # At most one row for each word and batch; a running sum splits the rows of frequent words.
+        per_batch = micro_batch.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("_own"))
+        summed = running(per_batch, ["batch_id"], F.col("_own"), "sum", "_sum", ["word"])
+        before = table.current(spark, WORD_STATE, before=first).select("word", F.col("count").alias("_before"))
+        table.write_batches(
+            summed.join(before, "word", "left").select("batch_id", "word", (F.col("_sum") + F.coalesce("_before", F.lit(0))).alias("count")), first)
+
+    run_until_drained(words.writeStream.foreachBatch(fold), checkpoint, trigger)
 
 
 # -- topic changelogs, snapshots and landing ----------------------------------------------------

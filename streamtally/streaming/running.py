@@ -34,13 +34,15 @@ def running_tally_stream(
     total_out: str,
     root: str,
     checkpoint: str,
+    compact_every: int = 20,
     trigger: dict | None = None,
 ) -> None:
     """Land every row of the ``rows`` stream in ``root/rows/batch_id=N`` with
     ``key_out`` (running count of its key) and ``total_out`` (running count of all
     rows), in ``order_col`` order.  Batches are assumed to arrive in that order."""
-    keys = ChangelogTable(f"{root}/key_counts", key_cols, ["count"])
-    totals = ChangelogTable(f"{root}/total", ["scope"], ["total"])
+    # A batch reads the newest snapshot of the earlier counts and the changes since then.
+    keys = ChangelogTable(f"{root}/key_counts", key_cols, ["count"], compact_every)
+    totals = ChangelogTable(f"{root}/total", ["scope"], ["total"], compact_every)
 
     def tally(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

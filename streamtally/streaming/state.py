@@ -67,6 +67,23 @@ class ChangelogTable:
         if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
             self.compact(spark, rows.schema, int(batch_id))
 
+    def write_batches(self, changed: DataFrame, first: int) -> None:
+        """Land the changed rows of several batches, told apart by ``batch_id``, in one job.
+
+        ``first`` is the lowest of their ids.  Each batch gets its own folder, which a retry
+        replaces; all are marked committed together.  With ``compact_every=k``, the last snapshot
+        that is due is folded.
+        """
+        spark = changed.sparkSession
+        rows = changed.select(*self.keys, *self.values, F.col("batch_id").cast("bigint").alias("batch_id"))
+        rows.repartition("batch_id").write.partitionBy("batch_id").mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").parquet(self.changes_path)
+        landed = spark.read.schema(rows.schema).parquet(self.changes_path).where(F.col("batch_id") >= first)
+        landed.select("batch_id").distinct().coalesce(1).write.mode("overwrite").parquet(f"{self.commits_path}/batch_id={first}")
+        last = landed.agg(F.max("batch_id")).first()[0]
+        if self.compact_every and last is not None and last + 1 >= self.compact_every:
+            self.compact(spark, rows.drop("batch_id").schema, (last + 1) // self.compact_every * self.compact_every - 1)
+
     def committed(self, spark: SparkSession) -> DataFrame:
         """Ids of the committed batches."""
         try:

@@ -87,3 +87,24 @@ def test_price_rule_matches_decimal_model(spark):
         assert got == [_python_price(t) for t in texts]
 
     check()
+
+
+def test_spend_report_adds_up(spark):
+    log = spark.createDataFrame(
+        [(1, "a_b_1.1"), (2, "a_b_2.2"), (3, "a_c_-0.3"), (4, " a_b_1"), (5, "01_2_4"), (6, "bad"), (7, None)], "seq long, record string")
+    rows = {(r.part1, r.part2): (r.total, r["count"], r.share) for r in I.spend_report(I.parse_impressions(log)).collect()}
+    assert rows == {
+        ("a", "b"): (3.3, 2, 3.3 / 8), ("a", "c"): (-0.3, 1, -0.3 / 8), ("a", None): (3.0, 3, 3.0 / 8),
+        (" a", "b"): (1.0, 1, 1 / 8), (" a", None): (1.0, 1, 1 / 8), ("01", "2"): (4.0, 1, 0.5), ("01", None): (4.0, 1, 0.5),
+        (None, None): (8.0, 5, 1.0),
+    }
+    nothing = log.selectExpr("seq", "if(seq = 1, 'a_b_0', 'bad') as record")
+    assert all(r.share is None for r in I.spend_report(I.parse_impressions(nothing)).collect())
+    assert I.spend_report(I.parse_impressions(log.limit(0))).isEmpty()
+
+
+def test_a_record_is_split_and_parsed_once(spark):
+    log = spark.createDataFrame([(1, "a_b_1.1")], "seq long, record string")
+    for query in (I.spend_by_key, I.reject_summary):
+        plan = query(I.parse_impressions(log))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 1 and plan.count(r"\A[+-]?(?:") == 1

@@ -63,23 +63,11 @@ def test_uncommitted_folder_is_ignored_and_compaction_is_neutral(spark, scratch)
     assert ("w", 5, 4) in after
 
 
-def test_replay_batches_in_order(spark, scratch):
-    df = spark.createDataFrame([(i, f"r{i}") for i in range(25)], "seq long, record string")
-    n = jobs.replay_to_folder(spark, df, ["seq"], 10, f"{scratch}/replay", batches_per_file=1)
-    assert n == 3
-    seen = []
-
-    def collect(batch, batch_id):
-        seen.append((batch_id, sorted(r["seq"] for r in batch.collect())))
-
-    stream = jobs.replay_stream(spark, f"{scratch}/replay", df.schema)
-    jobs.run_until_drained(stream.writeStream.foreachBatch(collect), f"{scratch}/cp")
-    assert seen == [(0, list(range(10))), (1, list(range(10, 20))), (2, list(range(20, 25)))]
-
-
 def test_replay_files_carry_whole_batches(spark, scratch):
     df = spark.createDataFrame([(i, f"r{i}") for i in range(25)], "seq long, record string")
-    assert jobs.replay_to_folder(spark, df, ["seq"], 4, f"{scratch}/replay", batches_per_file=3) == 7
+    jobs.replay_to_folder(df.repartition(5), ["seq"], 4, f"{scratch}/replay")
+    files = spark.read.parquet(f"{scratch}/replay/batches").groupBy("batch_id").agg(F.count_distinct("_metadata.file_path").alias("files"))
+    assert {tuple(r) for r in files.collect()} == {(i, 1) for i in range(7)}
     seen = []
 
     def collect(batch, batch_id):
@@ -87,13 +75,28 @@ def test_replay_files_carry_whole_batches(spark, scratch):
 
     stream = jobs.replay_stream(spark, f"{scratch}/replay", df.schema)
     jobs.run_until_drained(stream.writeStream.foreachBatch(collect), f"{scratch}/cp")
-    assert seen == [[(i // 4, i) for i in part] for part in (range(12), range(12, 24), range(24, 25))]
+    assert seen == [[(i // 4, i) for i in range(25)]]
+
+
+def test_batch_counts_continue_and_compact(spark, scratch):
+    """Counts of later replays go on from earlier ones, also when a micro-batch is repeated."""
+    words = [(b, w) for b in range(14) for w in ["the", "the", f"w{b % 5}"]]
+    schema = "batch_id long, word string"
+    table = ChangelogTable(f"{scratch}/state", ["word"], ["count"], compact_every=4)
+    # The last part comes again to a job that has lost its checkpoint.
+    for folder, checkpoint, part in [("a", "cp", words[:18]), ("a", "cp", words[18:30]), ("a", "cp", words[30:]), ("b", "new", words[30:])]:
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{scratch}/{folder}")
+        jobs.persist_batch_counts(spark.readStream.schema(schema).parquet(f"{scratch}/{folder}"), table, f"{scratch}/{checkpoint}")
+    want = {(b, w, sum(x == w for c, x in words if c <= b)) for b, w in words}
+    assert {(r.batch_id, r.word, r["count"]) for r in table.changes(spark, jobs.WORD_STATE).collect()} == want
+    last = {w: max(b for b, x in words if x == w) for _, w in words}
+    assert {tuple(r) for r in jobs.word_state(table, spark).collect()} == {(w, n, b) for b, w, n in want if last[w] == b}
 
 
 def test_persistent_spend_with_rejects(spark, scratch):
     rows = [(i, r) for i, r in enumerate(["1_1_3.0", "1_1_4.0", "bad", "1_1_5.0", "1_1_6.0", None])]
     df = spark.createDataFrame(rows, "seq long, record string")
-    jobs.replay_to_folder(spark, df, ["seq"], 3, f"{scratch}/replay", batches_per_file=1)
+    jobs.replay_to_folder(df, ["seq"], 3, f"{scratch}/replay")
     state = ChangelogTable(f"{scratch}/state", ["key"], ["total", "count"])
     jobs.persistent_spend(jobs.replay_stream(spark, f"{scratch}/replay", df.schema), state,
                           f"{scratch}/rejects", f"{scratch}/cp")

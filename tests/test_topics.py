@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from streamtally.sources import topics as T
 
-MESSAGES = ["the hello test test test2 test3 test4", "kafka te", "storm test", "spark the test45",
-            "test message tets", "another the test message"]
+# Made-up messages with tabs, line feeds and accents.
+MESSAGES = ["rain on the coast", "caf\u00e9\topens  late", "rain\nand more rain", "", "the ferry is late", "ferry caf\u00e9"]
 
 
 def _records(spark):
@@ -28,8 +28,8 @@ def test_decode_and_count(spark):
     decoded = T.decode_records(_records(spark))
     assert decoded.first()["value"] == MESSAGES[0]
     counts = {r["word"]: r["count"] for r in word_counts_of_values(_records(spark)).collect()}
-    assert len(counts) == 14 and sum(counts.values()) == 21
-    assert counts["test"] == 5 and counts["the"] == 3 and counts["message"] == 2
+    assert counts == {"rain": 2, "on": 1, "the": 2, "coast": 1, "caf\u00e9\topens": 1, "late": 2, "rain\nand": 1, "more": 1, "ferry": 2,
+                      "is": 1, "caf\u00e9": 1}
 
 
 def test_resume_positions(spark):
@@ -86,3 +86,17 @@ def test_drop_producer_retries(spark):
     ]
     kept = T.drop_producer_retries(spark.createDataFrame(rows, T.TOPIC_SCHEMA))
     assert sorted((r["partition"], r["offset"]) for r in kept.collect()) == [(0, 0), (0, 3), (0, 5), (1, 0)]
+
+
+def test_rewind_and_audit(spark):
+    at = lambda minute: dt.datetime(2024, 5, 1, 0, minute)
+    # Made-up records: a gap at offset 3, a late one at 4, a tombstone and bytes that are not UTF-8.
+    rows = [(0, 0, b"a", 1), (0, 1, None, 5), (0, 2, b"\xff", 9), (0, 4, b"", 5), (0, 5, b"b", 9), (1, 7, b"c", 2)]
+    records = spark.createDataFrame([(None, v, "t", p, o, at(m), 0) for p, o, v, m in rows], T.TOPIC_SCHEMA)
+    assert {tuple(r) for r in T.audit(records).collect()} == {("t", 0, 5, 0, 5, 1, 1, 1, 1), ("t", 1, 1, 7, 7, 0, 0, 0, 0)}
+
+    offsets = spark.createDataFrame([("g", "t", 0, 4, at(0)), ("other", "t", 0, 9, at(0))], T.OFFSETS_SCHEMA)
+    again = T.rewind(records, offsets, "g", at(6))
+    assert {(r["partition"], r["offset"], r["again"]) for r in again.collect()} == {(0, 2, True), (0, 4, False), (0, 5, False)}
+    assert {tuple(r)[:4] for r in T.positions_after(again, "g").collect()} == {("g", "t", 0, 6)}
+    assert {r["offset"] for r in T.read_before(records, offsets, "g").collect()} == {0, 1, 2}

@@ -49,11 +49,12 @@ def test_tokenizer_word_counts_sum_to_token_totals(spark):
 
 
 def test_read_lines_keeps_blank_lines_and_strips_one_cr(spark, scratch):
-    path = f"{scratch}/f.txt"
+    path = f"{scratch}/a+b 100%.txt"
     with open(path, "w", newline="") as fh:
         fh.write("a b\r\n\n  \n\tx\r\r\nlast")
-    got = [r["line"] for r in read_lines(spark, [path]).collect()]
-    assert got == ["a b", "", "  ", "\tx\r", "last"]
+    got = [tuple(r) for r in read_lines(spark, [scratch]).collect()]
+    assert [line for _, line in got] == ["a b", "", "  ", "\tx\r", "last"]
+    assert {p.removeprefix("file:").replace("///", "/") for p, _ in got} == {path}
 
 
 def test_read_lines_missing_path_fails(spark, scratch):
