@@ -1,4 +1,4 @@
-"""Versions of keyed documents, rebuilt from an ordered change log.
+"""Versions and net changes of keyed documents, from an ordered change log.
 
 A version is a stretch of changes in which a document exists with the same content.  The
 log is not replayed document by document.  Two running maxima over the changes of each id
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.parse import normalize_hex_id
 from streamtally.operators.ordering import running, running_values
-from streamtally.operators.tables import INTERESTS_TYPE
+from streamtally.operators.tables import INTERESTS_TYPE, apply_changes, documents
 
 STORED = "stored"
 FIELDS = ["name", "school", "present", "game", "ball"]
@@ -83,3 +83,27 @@ def versions(table: DataFrame, changes: DataFrame, seq_col: str = "change_seq")
     return ended.where("exists").select(
         "id", F.col("seq").alias("from_seq"), (-F.col("_next")).alias("to_seq"), "doc.name", "doc.school",
         F.col("doc.interests").cast(INTERESTS_TYPE).alias("interests"))
+
+
+def net_changes(table: DataFrame, changes: DataFrame, seq_col: str = "change_seq") -> DataFrame:
+    """At most one change for each document, with the same overall effect as ``changes``.
+
+    Returns ``(id, action, name, school, interests, set_fields)``.  ``action`` is ``insert`` for a
+    document that only exists afterwards, ``delete`` for one that only existed before and ``patch`` for
+    one that differs; a patch names its fields in ``set_fields`` and leaves the others null.  The rows
+    can be applied in any order, and more than once.
+    """
+    named = changes.select(normalize_hex_id("id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    before = documents(table).withColumn("id", F.lower("id")).join(named, "id", "left_semi")
+    after = apply_changes(before, changes, seq_col)
+    whole = lambda df, name: df.select("id", F.struct("name", "school", F.col("interests").cast(INTERESTS_TYPE).alias("interests")).alias(name))
+    both = whole(before, "old").join(whole(after, "new"), "id", "full")
+    fields = ["name", "school", "interests"]
+    patched = F.col("old").isNotNull() & F.col("new").isNotNull()
+    differs = {f: ~F.col(f"old.{f}").eqNullSafe(F.col(f"new.{f}")) for f in fields}
+    named_fields = F.array_compact(F.array(*[F.when(differs[f], F.lit(f)) for f in fields]))
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "id",
+        F.when(patched, "patch").when(F.col("old").isNull(), "insert").otherwise("delete").alias("action"),
+        *[F.when(~patched | differs[f], F.col(f"new.{f}")).alias(f) for f in fields],
+        F.when(patched, named_fields).alias("set_fields"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.parse import parse_price
 from streamtally.functions.text import without_trailing_empty
+from streamtally.operators.ordering import running_values
 from streamtally.session import land
 
 NULL_RECORD = "null record"
@@ -105,3 +106,18 @@ def spend_report(parsed: DataFrame) -> DataFrame:
     share = F.lit(None) if grand is None or not grand[0] else F.col("total").cast("double") / F.lit(float(grand[0]))
     return report.select("part1", "part2", F.col("total").cast("double").alias("total"), "count",
                          share.cast("double").alias("share"))
+
+
+def budget_reached(parsed: DataFrame, budget: int, seq_col: str = "seq") -> DataFrame:
+    """``(key, seq, total, count, spent_after)``: the record at which each key's running total first
+    reaches ``budget``, in ``seq_col`` order, and what the key spends after it.
+
+    Keys that never reach it have no row.  Sums are exact until they become doubles.
+    """
+    rows = accepted(parsed).select("key", F.col(seq_col).alias("seq"), "price")
+    summed = running_values(rows, ["seq"], {"total": F.col("price").cast("decimal(28,6)"), "count": F.lit(1).cast("decimal(28,6)")}, "sum", ["key"])
+    reached = F.when(F.col("total") >= budget, F.col("seq"))
+    per_key = summed.groupBy("key").agg(F.min_by(F.struct("seq", "total", "count"), reached).alias("_at"), F.sum("price").alias("_all"))
+    return per_key.where(F.col("_at").isNotNull()).select(
+        "key", "_at.seq", F.col("_at.total").cast("double").alias("total"), F.col("_at.count").cast("bigint").alias("count"),
+        (F.col("_all") - F.col("_at.total")).cast("double").alias("spent_after"))

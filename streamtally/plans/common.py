@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.session import read_table
@@ -25,28 +23,23 @@ def topic_path(base_dir: str) -> str:
     return f"{base_dir.rstrip('/')}/topic_records.parquet"
 
 
-def stream_location(base_dir: str, name: str) -> tuple[str, dict[str, str]]:
-    """Path and options for reading table ``name`` as a file stream.
+def stream_path(base_dir: str, name: str) -> str:
+    """Path for reading table ``name`` as a file stream, be it a folder or a single file.
 
-    A file stream source watches a folder: a table stored as a single file is read
-    through its folder with a filter on the file name.
+    A file stream takes a plain path for a folder.  A pattern, here one that only the table itself
+    matches, may also name a file, on any storage that Spark reads.
     """
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    if "://" not in path and os.path.isfile(path):
-        return base_dir, {"pathGlobFilter": f"{name}.parquet"}
-    return path, {}
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def topic(spark: SparkSession, base_dir: str, topics: list[str], stream: bool = False) -> DataFrame:
     """Records of ``topics`` from the archived topic table, batch or streaming."""
     if not stream:
         return subscribe(spark, topics, fmt="parquet", path=topic_path(base_dir))
-    path, options = stream_location(base_dir, "topic_records")
-    return subscribe(spark, topics, fmt="parquet", path=path, options=options, stream=True)
+    return subscribe(spark, topics, fmt="parquet", path=stream_path(base_dir, "topic_records"), stream=True)
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Table ``name`` read as a stream of its files."""
-    path, options = stream_location(base_dir, name)
     schema = read_table(spark, base_dir, name).schema
-    return spark.readStream.schema(schema).options(**ANY_FILE_AGE).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE).parquet(stream_path(base_dir, name))

@@ -14,6 +14,7 @@ from streamtally.streaming.state import ChangelogTable
 
 REPLAY_BATCH_ROWS = 1_000
 SPEND_REPLAY_BATCH_ROWS = 10_000
+BUDGET = 50
 
 def _impressions_parse_sql(source: str) -> str:
     """DuckDB SQL parsing every row of ``source`` into key, exact price and reject
@@ -169,3 +170,9 @@ def impression_spend_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     root, stream = _replayed_log(spark, base_dir, "impression-spend-lookup", SPEND_REPLAY_BATCH_ROWS)
     requests = R.requests_for(table(spark, base_dir, "call_requests"), "prices")
     return R.request_first(requests, _persisted_spend(spark, stream, root), "key", ("total", "count"))
+
+
+def budget_reached(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The impression at which each key's spend reaches 50, and what it spends after that, counting
+    each arrival sequence number once."""
+    return I.budget_reached(I.parse_impressions(I.drop_redelivered(_log(spark, base_dir))), BUDGET)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import tables as TB
-from streamtally.operators.history import versions
+from streamtally.operators.history import net_changes, versions
 from streamtally.plans.common import table
 from streamtally.session import land
 
@@ -131,3 +131,9 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version that each profile has had, with the changes that began and ended it:
     ``(id, from_seq, to_seq, name, school, interests)``."""
     return versions(_profiles(spark, base_dir), _changes(spark, base_dir))
+
+
+def profile_net_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change log boiled down to at most one change for each profile:
+    ``(id, action, name, school, interests, set_fields)``."""
+    return net_changes(_profiles(spark, base_dir), _changes(spark, base_dir))

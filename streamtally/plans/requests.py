@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.operators import accumulate as A
 from streamtally.operators import impressions as I
 from streamtally.operators import requests as R
+from streamtally.operators.locations import hourly_headcount
 from streamtally.plans import deltas
 from streamtally.plans.common import SENTENCES, STATE_COMPACT_EVERY, table, table_stream, topic
 from streamtally.session import new_work_dir
@@ -235,3 +236,8 @@ def repeated_word_request(spark: SparkSession, base_dir: str, run_dir: str | Non
     records = topic(spark, base_dir, [SENTENCES], stream=True)
     answers = hourly_answer_stream(records, REPEATED_WORD, "strip_newlines", root, f"{root}/checkpoint")
     return answered(answers, spark, HOURLY_ANSWERS)
+
+
+def location_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users at each location at every full UTC hour: ``(hour, location, users)``."""
+    return hourly_headcount(table(spark, base_dir, "location_updates"))

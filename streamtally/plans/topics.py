@@ -13,10 +13,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.text import decode_utf8
 from streamtally.plans.common import NOTICES, SENTENCES, STATE_COMPACT_EVERY, table, topic
 from streamtally.session import land, new_work_dir
 from streamtally.sources import topics as T
 from streamtally.streaming import jobs
+from streamtally.streaming.sessions import session_report, session_stream
 from streamtally.streaming.state import ChangelogTable
 
 RESUME_GROUP = "tally-words"
@@ -27,6 +29,8 @@ LANDING_MIN_RECORDS = 200
 LANDING_MAX_DELAY = "30s"
 PUBLISH_TOPIC = "impressions"
 CHANGELOG_TOPIC = "sentence-word-counts"
+RESTORE_GROUP = "tally-changes"
+SILENCE_SECONDS = 1_800
 REWIND_TO = datetime(2026, 5, 8, tzinfo=timezone.utc)
 
 # Unread records per stored position, in DuckDB SQL.
@@ -178,3 +182,32 @@ def topic_rewind(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaps, tombstones, undecodable values and late records of every archived partition."""
     return T.audit(table(spark, base_dir, "topic_records"))
+
+
+def feed_sessions(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Sessions of every source feed of the sentences topic, parted by over half an hour of silence:
+    ``(feed, started_at, ended_at, records, resumed_at)``."""
+    root = run_dir or new_work_dir(spark, "feed-sessions")
+    sessions = session_stream(topic(spark, base_dir, [SENTENCES], stream=True), decode_utf8("key"), root, f"{root}/checkpoint", SILENCE_SECONDS)
+    return session_report(sessions, spark)
+
+
+def count_state_restore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of the sentences topic rebuilt from their changelog and then counted on:
+    ``(word, restored, count)``.
+
+    A first run counts what group tally-changes had read by its stored positions and publishes every
+    changed count.  The second one has only that changelog and the positions to go on from.
+    """
+    root = new_work_dir(spark, "count-state-restore")
+    stream, offsets = topic(spark, base_dir, [SENTENCES], stream=True), table(spark, base_dir, "consumer_offsets")
+    changelog = ChangelogTable(f"{root}/changelog", ["key"], jobs.MESSAGE_VALUES)
+    jobs.publish_count_changes(T.read_before(stream, offsets, RESTORE_GROUP), changelog, f"{root}/first", CHANGELOG_TOPIC)
+
+    published = changelog.changes(spark, jobs.MESSAGE_STATE)
+    restored = land(jobs.restored_counts(published), "restored-counts")
+    next_batch = (published.agg(F.max("batch_id")).first()[0] or 0) + 1
+    rest = T.resume(stream, offsets, RESTORE_GROUP, start=T.EARLIEST)
+    jobs.count_on(rest, restored, changelog, next_batch, f"{root}/second", CHANGELOG_TOPIC)
+    now = jobs.restored_counts(changelog.changes(spark, jobs.MESSAGE_STATE)).withColumnRenamed("restored", "count")
+    return now.join(restored, "word", "left").select("word", F.coalesce("restored", F.lit(0)).alias("restored"), "count")

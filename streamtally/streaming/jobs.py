@@ -191,6 +191,30 @@ def publish_count_changes(records: DataFrame, table: ChangelogTable, checkpoint:
     persist_aggregate(messages, table, checkpoint, trigger)
 
 
+def restored_counts(changelog: DataFrame) -> DataFrame:
+    """``(word, restored)``: word counts read back from their published changelog.
+
+    ``changelog`` are messages ``(key, value, batch_id)``; the latest of each key stands, so messages that
+    were delivered twice change nothing.
+    """
+    latest = changelog.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+    return latest.select(decode_utf8("key").alias("word"), F.conv(F.hex("value"), 16, 10).cast("bigint").alias("restored"))
+
+
+def count_on(records: DataFrame, restored: DataFrame, changelog: ChangelogTable, first_batch: int, checkpoint: str, out_topic: str,
+             tokenizer_name: str = "nonword", trigger: dict | None = None) -> None:
+    """Count a record stream on from ``restored`` counts, and publish changed counts to ``changelog``
+    in batches numbered from ``first_batch``."""
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        total = F.col("count") + F.coalesce("restored", F.lit(0))
+        counts = changed.join(restored, "word", "left").select("word", total.alias("count"))
+        changelog.write_batch(as_topic_records(count_changelog(counts), out_topic), first_batch + batch_id)
+
+    counted = word_counts_of_values(records, tokenizer_name)
+    run_until_drained(counted.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
+
+
 def global_totals(records: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> None:
     """One running row ``(records, tokens)`` over a record stream, rewritten in full
     to ``table_path`` after every micro-batch.  ``table_path`` is this job's own
