@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators import accumulate, tables
-from streamtally.operators.history import versions
+from streamtally.operators.history import net_changes, versions
 
 DOCS = "id string, name string, school string, interests struct<game:string,ball:string>"
 CHANGES = f"change_seq long, action string, {DOCS}, set_fields array<string>"
@@ -81,3 +81,14 @@ def test_journal_equals_single_merges(spark):
             elif (delivery, key) in found:
                 assert found.pop((delivery, key)) == (old, old)
     assert not found
+
+
+def test_net_changes_have_the_same_effect(spark, log):
+    stored, changes = log
+    net = net_changes(stored, changes).withColumn("change_seq", F.rand(3)).cache()
+    rows = lambda df: sorted(map(str, df.select("id", "name", "school", "interests").collect()))
+    once = tables.apply_changes(stored, net)
+    assert rows(once) == rows(tables.apply_changes(stored, changes))
+    assert rows(tables.apply_changes(once, net)) == rows(once)
+    assert net.count() == net.select("id").distinct().count()
+    assert net_changes(once, net.where("action <> 'insert'")).isEmpty()

@@ -108,3 +108,10 @@ def test_a_record_is_split_and_parsed_once(spark):
     for query in (I.spend_by_key, I.reject_summary):
         plan = query(I.parse_impressions(log))._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("split(") == 1 and plan.count(r"\A[+-]?(?:") == 1
+
+
+def test_budget_reached_in_order(spark):
+    rows = [(5, "a_b_30"), (1, "a_b_30"), (3, "a_b_-20"), (4, "a_b_10.5"), (9, "a_b_7"), (2, "c_d_49.999999"), (6, "e_f_60"), (7, "x")]
+    log = spark.createDataFrame(rows, "seq long, record string")
+    found = {tuple(r) for r in I.budget_reached(I.parse_impressions(log), 50).collect()}
+    assert found == {("a_b", 5, 50.5, 4, 7.0), ("e_f", 6, 60.0, 1, 0.0)}

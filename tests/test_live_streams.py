@@ -6,9 +6,11 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from streamtally.sources.topics import TOPIC_SCHEMA
-from streamtally.streaming import answers, jobs, running, trends
+from streamtally.functions.text import decode_utf8
+from streamtally.sources.topics import TOPIC_SCHEMA, count_changelog
+from streamtally.streaming import answers, jobs, running, sessions, trends
 
 START = datetime(2026, 5, 4, 10, 0, tzinfo=timezone.utc)
 TICKS = "seq long, word string"
@@ -110,3 +112,25 @@ def test_a_lost_or_repeated_record_is_reported(spark):
     for wrong in (records.where("offset <> 4"), records.union(records.where("offset = 4")), records.withColumn("offset", records["offset"] + 1)):
         with pytest.raises(ValueError, match="exactly once"):
             jobs.require_landed_once(records, wrong)
+
+
+@pytest.mark.parametrize("cuts", [[0, 8], [0, 3, 6, 8], [0, 1, 2, 3, 4, 5, 6, 7, 8]])
+def test_late_records_join_sessions(spark, scratch, cuts):
+    minutes = [0, 30, 100, 61, 160, 130, 60, 500]  # in order of arrival; 60 joins what 61 extends
+    records = [(b"f", None, "t", 0, i, START + timedelta(minutes=m), 0) for i, m in enumerate(minutes)]
+    other = [(None, b"x", "t", 0, 90, START, 0), (b"\xff", b"x", "t", 0, 91, START, 0)]
+    for lo, hi in zip(cuts, cuts[1:], strict=False):
+        spark.createDataFrame(records[lo:hi] + (other if lo == 0 else []), TOPIC_SCHEMA).write.mode("append").parquet(f"{scratch}/records")
+        found = sessions.session_stream(_stream(spark, f"{scratch}/records", TOPIC_SCHEMA), decode_utf8("key"), f"{scratch}/run", f"{scratch}/cp", 1800)
+    minute = lambda t: None if t is None else round((t.replace(tzinfo=timezone.utc) - START).total_seconds() / 60)
+    rows = {(r.feed, minute(r.started_at), minute(r.ended_at), r.records, minute(r.resumed_at)) for r in sessions.session_report(found, spark).collect()}
+    assert rows == {("f", 0, 61, 4, 100), ("f", 100, 160, 3, 500), ("f", 500, 500, 1, None), ("\ufffd", 0, 0, 1, None)}
+
+
+def test_counts_are_restored_from_messages_delivered_twice(spark):
+    counts = spark.createDataFrame([("a", 1, 0), ("b", 2, 0), ("a", 300, 1), ("", 1, 1)], "word string, count long, batch_id long")
+    messages = counts.select("batch_id", "word", "count")
+    published = count_changelog(messages).withColumn("batch_id", F.lit(0)).limit(0)
+    for batch in (0, 1, 0, 1):
+        published = published.union(count_changelog(messages.where(F.col("batch_id") == batch)).withColumn("batch_id", F.lit(batch)))
+    assert {tuple(r) for r in jobs.restored_counts(published).collect()} == {("a", 300), ("b", 2), ("", 1)}
