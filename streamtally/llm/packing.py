@@ -31,19 +31,22 @@ from streamtally.llm.frames import land, read_table, row_key
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "byte_bpe_50k"
+SPECIAL_TOKEN = "<|endoftext|>"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_SPACE = re.compile(r"\s{1000}")
 _RANK_CHUNK = 50_000  # remainders of one length numbered by one task
 
 
 class TextEncoder:
-    """Token ids of a byte-level BPE vocabulary; no string of a text is special to it.
+    """Token ids of a byte-level BPE vocabulary.
 
-    The folder holds the vocabulary for two libraries.  The faster one can't match very long
-    runs of white space, so the other one encodes texts that have such a run.
+    The string of its special token is ordinary text, unless ``special`` is set: then it gives that
+    token's id.  The folder holds the vocabulary for two libraries.  The faster one knows no special
+    token and can't match very long runs of white space, so the other one encodes texts with those.
     """
 
-    def __init__(self, folder: str, name: str = VOCABULARY):
+    def __init__(self, folder: str, name: str = VOCABULARY, special: bool = False):
+        self.special = special
         with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding(name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -53,11 +56,11 @@ class TextEncoder:
     def robust(self) -> Tokenizer:
         """The slower encoder, loaded once a text needs it."""
         tokenizer = Tokenizer.from_file(self.path)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = not self.special
         return tokenizer
 
     def __call__(self, text: str) -> list[int]:
-        if _LONG_SPACE.search(text):
+        if _LONG_SPACE.search(text) or (self.special and SPECIAL_TOKEN in text):
             return self.robust.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
@@ -66,12 +69,12 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_dir: str
     """Tokenize every document and cut it into pieces of at most ``length`` tokens.
 
     Every document ends with the id ``END_OF_DOCUMENT``; a null text counts as empty, and gives
-    that id alone.  Returns ``doc_id, key long, start long, length long, ids_crc32 long,
+    that id alone.  ``SPECIAL_TOKEN`` in a text gives the vocabulary's id for it.  Returns ``doc_id, key long, start long, length long, ids_crc32 long,
     doc_tokens long, ids binary`` with one row for each piece.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(tokenizer_dir)
+        encode = TextEncoder(tokenizer_dir, special=True)
         names = ["doc_id", "key", "start", "length", "ids_crc32", "doc_tokens", "ids"]
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):

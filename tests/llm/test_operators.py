@@ -84,7 +84,7 @@ def test_packing_round_trip(spark, texts):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     model = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    rows = texts + [(60, " " * 5000 + "x"), (61, "it's 10 000 <|endoftexT|>\r\n\n  é漢字 " * 30)]
+    rows = texts + [(60, " " * 5000 + "x"), (61, "it's 10 000 <|endoftext|>\r\n\n  é漢字 " * 30)]
     pieces = packing.token_pieces(_docs(spark, rows), "doc_id", "text", folder, 64)
     placed = packing.pack_pieces(pieces, 64).collect()
     ids = Counter((i, tuple(model.encode(t or "", add_special_tokens=False).ids + [1])) for i, t in rows)
