@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamtally.functions.text import decode_utf8, plain_tokens, tokenizer
 from streamtally.operators.impressions import parse_impressions
@@ -37,11 +37,20 @@ MESSAGE_VALUES = ["value", "topic", "partition", "offset", "timestamp", "timesta
 def run_until_drained(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> None:
     """Start a streaming write with its checkpoint and wait until it has processed
     everything the source holds (or, with another ``trigger``, until it stops)."""
-    trig = trigger or {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    wait_until_drained(start(writer, checkpoint, trigger))
+
+
+def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a streaming write with its checkpoint; see :func:`wait_until_drained`."""
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
+
+def wait_until_drained(*queries: StreamingQuery) -> None:
+    """Wait for queries that run side by side, and fail if one of them did."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
 def word_counts_of_values(records: DataFrame, tokenizer_name: str = "plain") -> DataFrame:
@@ -70,8 +79,8 @@ def persistent_spend(log: DataFrame, table: ChangelogTable, rejects_path: str, c
     """Keep exact price totals and record counts per key from a stream of raw
     impression records, and land the records that fail to parse in ``rejects_path``.
 
-    Two queries read the same replayable source: the aggregate (``update`` mode into
-    ``table``) and the rejects (``append`` into a file sink, exactly once).
+    Two queries read the same replayable source side by side: the aggregate (``update`` mode
+    into ``table``) and the rejects (``append`` into a file sink, exactly once).
     """
     parsed = parse_impressions(log)
     totals = (
@@ -79,10 +88,11 @@ def persistent_spend(log: DataFrame, table: ChangelogTable, rejects_path: str, c
         .groupBy("key")
         .agg(F.sum("price").cast("decimal(28,6)").alias("total"), F.count(F.lit(1)).alias("count"))
     )
-    persist_aggregate(totals, table, f"{checkpoint_root}/totals", trigger)
     rejects = parsed.where(F.col("error").isNotNull()).select("seq", "record", "error")
-    writer = rejects.writeStream.outputMode("append").format("parquet").option("path", rejects_path)
-    run_until_drained(writer, f"{checkpoint_root}/rejects", trigger)
+    wait_until_drained(
+        start(totals.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{checkpoint_root}/totals", trigger),
+        start(rejects.writeStream.outputMode("append").format("parquet").option("path", rejects_path), f"{checkpoint_root}/rejects", trigger),
+    )
 
 
 LOCATION_STATE = T.StructType([
