@@ -69,17 +69,6 @@ DROP_MISSING_SQL = """
 SELECT seq, userid, location, event_ts FROM location_updates WHERE userid IS NOT NULL AND location IS NOT NULL
 """
 
-# The count of one word as of every full UTC hour, in DuckDB SQL.
-REPEATED_WORD_REQUEST_SQL = """
-WITH r AS (SELECT epoch_us("timestamp") // 3600000000 AS h,
-                  len(list_filter(string_split(translate(decode(value), chr(13) || chr(10), ''), ' '), lambda x: x = 'the')) AS n
-           FROM topic_records WHERE topic = 'sentences'),
-hours AS (SELECT unnest(range(min(h), max(h) + 1)) AS h FROM r),
-per AS (SELECT h, sum(n) AS n FROM r GROUP BY h)
-SELECT make_timestamp((h + 1) * 3600000000)::TIMESTAMPTZ AS asked_at, (sum(coalesce(n, 0)) OVER (ORDER BY h))::BIGINT AS sum
-FROM hours LEFT JOIN per USING (h)
-"""
-
 # Latest location per user by arrival sequence, in DuckDB SQL.
 LOCATION_UPSERT_SQL = """
 SELECT userid, location FROM

@@ -45,6 +45,9 @@ CASES = [
     ("table_to_topic", topics.table_to_topic, topics.TABLE_TO_TOPIC_SQL),
     ("impression_spend_lookup", impressions.impression_spend_lookup, impressions.IMPRESSION_SPEND_LOOKUP_SQL),
     ("opaque_state_lookup", requests.opaque_state_lookup, requests.OPAQUE_STATE_LOOKUP_SQL),
+    ("running_count_stream", words.running_count_stream, words.RUNNING_COUNT_STREAM_SQL),
+    ("topic_rewind", topics.topic_rewind, topics.TOPIC_REWIND_SQL),
+    ("spend_report", impressions.spend_report, impressions.SPEND_REPORT_SQL),
 ]
 
 
