@@ -19,6 +19,7 @@ import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from functools import lru_cache
 
 import pyarrow as pa
@@ -40,12 +41,19 @@ _RECORD = (
 )
 
 
+def resolve(spark: SparkSession, folder: str) -> str:
+    """The URI by which Spark itself would open a folder; a path without a scheme lies on its default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toUri().toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder given as a path or URI, and the folder's path in it.
+    """The file system of a folder given as a URI, and the folder's path in it.
 
     The folder is made if it does not exist.
     """
-    store, root = fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+    store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     return store, root
 
@@ -55,13 +63,17 @@ def _header(value: str | None) -> str:
     return json.dumps(value)[1:-1] if value else ""
 
 
-def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record as a gzip member; a revisit holds no payload, only its digest and length."""
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One WARC record as a gzip member; a revisit holds no payload, only its digest and length.
+
+    ``date`` is the time of capture, as ``2020-01-31T23:59:59Z``.
+    """
     revisit = refers_to is not None
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Date: {date}",
         f"WARC-Target-URI: {_header(url)}",
         f"WARC-Payload-Digest: sha256:{digest}",
         f"WARC-Payload-Length: {len(payload)}",
@@ -94,14 +106,16 @@ def capture_key(url: str):
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), F.regexp_replace(rest, r"\A[^/?#]*", ""))
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, captured: datetime | None = None) -> DataFrame:
     """Write a record for every row of ``page_id, url, html`` and return the captures.
 
     Of pages with equal payloads of ``SHARED_PAYLOAD`` bytes or more, the one with the smallest id is
     stored and the others refer to it; rows that repeat this id are stored again.  A null html is an
-    empty payload.  The table returned (key, page_id, file, offset, length) must be kept, as
-    another evaluation writes new files.
+    empty payload.  All records are dated ``captured``, by default now.  The table returned (key,
+    page_id, file, offset, length) must be kept, as another evaluation writes new files.
     """
+    folder = resolve(pages.sparkSession, folder)
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     digests = pages.select("page_id", "url", "html", F.sha2("html", 256).alias("digest"))
     shared = (
@@ -122,7 +136,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             offsets, lengths = [], []
             for row in range(batch.num_rows):
                 page_id, url, html, digest, refers_to = (batch.column(c)[row].as_py() for c in range(5))
-                member = record_bytes(page_id, url, html.encode(), digest, refers_to)
+                member = record_bytes(page_id, url, html.encode(), digest, refers_to, date)
                 out = out or store.open_output_stream(f"{root}/{name}", compression=None)
                 out.write(member)
                 offsets.append(at)
@@ -151,6 +165,8 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
     directory.
     """
 
+    folder = resolve(captures.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
         name, out = f"{uuid.uuid4().hex}.cdx", None
@@ -230,7 +246,7 @@ def read_records(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     table of :func:`write_index`; it has one row for each index file and is read to the driver.
     Captures that do not exist give no row.
     """
-    files = [tuple(row) for row in index.collect()]
+    files, folder = [tuple(row) for row in index.collect()], resolve(wanted.sparkSession, folder)
     width = shuffle_width(wanted.sparkSession)
     # neighbouring keys go to one task, which finds them in the same blocks
     sorted_keys = wanted.select("key", "page_id").distinct().repartitionByRange(width, "key", "page_id").sortWithinPartitions("key", "page_id")
