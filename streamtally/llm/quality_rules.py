@@ -1,14 +1,12 @@
 """Quality filtering by weak supervision: rules vote or abstain, and a model weighs them.
 
 Every rule votes that a document is good (1) or bad (-1), or abstains (0).  No rule is trusted
-by itself.  Expectation-maximisation over the votes of the whole corpus estimates how often
-each rule votes either way on good and on bad documents, and gives each document the
-probability to be good.  Documents with equal votes get equal probabilities, so the model is
-fitted on the counts of the distinct vote patterns; their number depends on the rules alone.
-
-Rules belong to one of three aspects, plain text, varied text and civil language, as a document
-can be fine in one and fail in another.  Each aspect has a model of its own, and a document's
-quality is the product of the three probabilities.
+by itself, and no two rules read the same evidence.  Documents are good or bad in one of several ways:
+for each rule there is a kind of bad document that this rule usually finds.  Expectation-maximisation
+over the votes of the whole corpus estimates how common each kind is and how every rule votes on it, and
+gives each document one probability to be good.  Labelled documents, where there are any, count as what
+their label says.  Documents with equal votes get equal probabilities, so the model is fitted on the
+counts of the distinct vote patterns; their number depends on the rules alone.
 
 Uncivil words differ by language and vary in their endings.  Their beginnings are learned for each
 language from documents labelled as toxic or not: those that far more toxic documents hold.
@@ -30,12 +28,12 @@ from streamtally.llm.words import mix, window_hashes, word_slices
 
 REPEAT_WINDOW = 5
 KEEP_PROBABILITY = 0.5
-PRIOR_SHARE = 0.05
-PRIOR_VOTES = [[0.05, 0.25, 0.7], [0.5, 0.25, 0.25]]  # bad, none and good votes, for good and for bad documents
-# Beginnings of insults that mark uncivil text in any language.
-INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
+# Chances of a bad vote, none and a good vote that the estimates start from and are held to ...
+GOOD_VOTES = [0.002, 0.098, 0.9]  # ... for a rule on good documents, and on kinds of bad ones that other rules find
+BAD_VOTES = [0.9, 0.05, 0.05]  # ... for a rule on the kind of bad documents that it finds itself
+PRIOR_DOCUMENTS = 10  # weight of these chances, in documents
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_bare", "n_insults", "n_rude"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_rude"]
 
 LABELLED_DOCUMENTS = 2_000  # toxic documents of a language that its beginnings are learned from, at most; as many others
 BEGINNING_LENGTHS = range(3, 9)
@@ -48,21 +46,14 @@ def _vote(bad: str, good: str) -> Column:
     return F.when(F.expr(bad), -1).when(F.expr(good), 1).otherwise(0).cast("byte")
 
 
-# Votes by name; shares are counts per word, character or letter.
-PLAIN_RULES = {
+# Votes for bad and for good by name, from shares per word, line or letter.
+RULES = {
     "symbols": ("n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
-    "symbol_density": ("n_symbols > 0.03 * word_chars", "n_symbols < 0.01 * word_chars"),
-    "bare_marks": ("n_bare > 0.1 * n_words", "n_bare < 0.02 * n_words"),
-}
-VARIED_RULES = {
     "capitals": ("n_upper > 0.5 * n_letters", "n_upper < 0.2 * n_letters"),
     "repeated_words": ("n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
     "repeated_lines": ("n_dup_lines > 0.5 * n_lines", "n_dup_lines <= 0.2 * n_lines"),
-}
-CIVIL_RULES = {
-    "any_insult": ("n_insults > 0 or n_rude > 2", "n_insults = 0 and n_rude < 2"),
-    "insult_share": ("n_insults > 0.003 * n_words or n_rude > 2 and n_rude > 0.01 * n_words", "n_insults = 0 and n_rude < 2"),
-    "several_insults": ("n_insults > 1 or n_rude > 3", "n_insults = 0 and n_rude < 3"),
+    "uncivil_words": ("n_rude > 2 or n_rude > 1 and n_rude > 0.02 * n_words", "n_rude < 2"),
+    "word_length": ("word_chars > 12 * n_words or word_chars < 3 * n_words", "word_chars between 4 * n_words and 9 * n_words"),
 }
 
 
@@ -120,7 +111,7 @@ def _shortest(found: dict[str, int]) -> list[str]:
 
 
 def measure(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", insults: list[str] = INSULTS,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     lang_col: str | None = None, beginnings: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Counts that the rules use, one row for each document: ``doc_id`` and ``MEASURES``, all long.
@@ -128,9 +119,8 @@ def measure(
     Words are runs of characters other than ASCII white space.  ``word_chars`` are code points in
     words; ``n_symbols`` characters of ``#*$%&|<>``; ``n_dup_lines`` lines with a word that equal an
     earlier line, of ``n_lines`` with a word; ``n_repeat_words`` words inside windows of five words
-    that occur at least twice in the text; ``n_upper`` of ``n_letters`` ASCII letters; ``n_bare``
-    words of symbols only; ``n_insults`` words that begin as one of ``insults``; ``n_rude`` words that begin as one of
-    ``beginnings`` of the document's language.  Null and empty texts have zeros.
+    that occur at least twice in the text; ``n_upper`` of ``n_letters`` ASCII letters;
+    ``n_rude`` words that begin as one of ``beginnings`` of the document's language, the empty one without ``lang_col``.  Null and empty texts have zeros.
     """
     symbols = np.zeros(256, dtype=np.int64)
     symbols[[*b"#*$%&|<>"]] = 1
@@ -138,7 +128,6 @@ def measure(
     upper[[*range(65, 91)]] = letters[[*range(65, 91), *range(97, 123)]] = 1
     points = np.ones(256, dtype=np.int64)
     points[0x80:0xC0] = 0  # later bytes of a character
-    insult = re.compile(rb"(?<![a-z])(?:" + b"|".join(re.escape(w.encode()) for w in insults) + rb")") if insults else None
     learned = {lang: tuple(starts) for lang, starts in (beginnings or {}).items()}
 
     def totals(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -169,21 +158,18 @@ def measure(
                 add("n_words", words.counts)
                 add("word_chars", per_row(chars))
                 add("n_symbols", per_row(marks))
-                add("n_bare", per_row(marks == chars))
                 add("n_upper", per_row(totals(upper[words.data], words.starts, words.ends)))
                 add("n_letters", per_row(totals(letters[words.data], words.starts, words.ends)))
                 add("n_repeat_words", repeated(words))
-                lines, copies, insulting, rude = [], [], [], []
+                lines, copies, rude = [], [], []
                 for text, lang in zip(*(batch.column(c).slice(words.first_row, words.n_rows).to_pylist() for c in (1, 2)), strict=True):
                     data, starts = (text or "").encode(), learned.get(lang)
                     filled = [line for line in data.split(b"\n") if line.strip()]
                     lines.append(len(filled))
                     copies.append(len(filled) - len(set(filled)))
-                    insulting.append(len(insult.findall(data.lower())) if insult else 0)
                     rude.append(sum(w.startswith(starts) for w in _WORD.findall(text.lower())) if starts and text else 0)
                 add("n_lines", lines)
                 add("n_dup_lines", copies)
-                add("n_insults", insulting)
                 add("n_rude", rude)
             values = [pa.array(np.concatenate(columns[name]) if columns[name] else [], pa.int64()) for name in MEASURES]
             yield pa.RecordBatch.from_arrays([batch.column(0), *values], names=["doc_id", *MEASURES])
@@ -194,49 +180,50 @@ def measure(
     return source.mapInArrow(count, f"doc_id {kind}, " + ", ".join(f"{name} long" for name in MEASURES))
 
 
-def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
+def fit_votes(patterns: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 500) -> np.ndarray:
     """Probability that documents with each vote pattern are good.
 
-    ``patterns`` has a row of votes (-1, 0, 1) for each distinct pattern, ``counts`` its documents.
-    Expectation-maximisation starts from the majority of the votes; every rule has, for good and
-    for bad documents, a probability of each vote.  ``PRIOR_VOTES`` enter with the weight of
-    ``PRIOR_SHARE`` of the documents, which holds the model to the meaning of good and bad.
+    ``patterns`` has a row of votes (-1, 0, 1) for each distinct pattern and label, ``counts`` its documents
+    and ``known`` their label: 1 for good, 0 for bad, -1 for none.  Kind 0 holds good documents, kind n the bad
+    ones that rule n usually finds; labels only exclude kinds while the model is fitted.
     """
-    prior_votes = PRIOR_SHARE * counts.sum() * np.array(PRIOR_VOTES)[:, None, :]
-    good = 1 / (1 + np.exp(-2.0 * patterns.sum(axis=1)))
-    votes = patterns[:, :, None] == np.array([-1, 0, 1])
+    n_rules = patterns.shape[1]
+    expected = np.tile(GOOD_VOTES, (n_rules + 1, n_rules, 1))
+    expected[np.arange(1, n_rules + 1), np.arange(n_rules)] = BAD_VOTES
+    votes = (patterns[:, :, None] == np.array([-1, 0, 1])).astype(float)
+    possible = np.ones((len(patterns), n_rules + 1))
+    possible[known == 1, 1:] = possible[known == 0, 0] = 0
+    chance, shares, before = expected, np.array([0.8] + [0.2 / n_rules] * n_rules), 0.0
     for _ in range(rounds):
-        before = good
-        share = np.stack((good, 1 - good)) * counts
-        prior = (share.sum(axis=1) + 1) / (counts.sum() + 2)
-        chance = np.einsum("cp,prv->crv", share, votes) + prior_votes + 1e-3
-        chance /= chance.sum(axis=2, keepdims=True)
-        log = np.log(prior)[:, None] + np.einsum("prv,crv->cp", votes, np.log(chance))
-        good = 1 / (1 + np.exp(np.clip(log[1] - log[0], -500, 500)))
-        if np.abs(good - before).max() < 1e-9:
+        log = np.log(shares) + np.einsum("prv,krv->pk", votes, np.log(chance))
+        kinds = np.exp(log - log.max(axis=1, keepdims=True))
+        held = np.maximum(kinds, 1e-300) * possible
+        held /= held.sum(axis=1, keepdims=True)
+        if np.abs(held - before).max() < 1e-9:
             break
-    return good
+        before, weight = held, held * counts[:, None]
+        shares = (weight.sum(axis=0) + 1) / (counts.sum() + n_rules + 1)
+        chance = np.einsum("pk,prv->krv", weight, votes) + PRIOR_DOCUMENTS * expected
+        chance /= chance.sum(axis=2, keepdims=True)
+    return kinds[:, 0] / kinds.sum(axis=1)
 
 
-def judge(measures: DataFrame) -> DataFrame:
+def judge(measures: DataFrame, labels: DataFrame) -> DataFrame:
     """Adds ``quality double``, the probability that a document is good, to measured documents.
 
-    An empty table stays empty.
+    ``labels`` has an id and a boolean, true for good documents; one that has both labels counts as bad.
+    Without labelled documents, a fault that many documents share may pass for normal.  Documents with equal votes
+    get equal results, labelled or not.  An empty table stays empty.
     """
     spark = measures.sparkSession
-    quality = F.lit(1.0)
-    for aspect, rules in (("plain", PLAIN_RULES), ("varied", VARIED_RULES), ("civil", CIVIL_RULES)):
-        votes = F.array(*(_vote(*rule) for rule in rules.values()))
-        measures = measures.withColumn(f"{aspect}_votes", votes)
-        # at most three to the power of the number of rules
-        found = measures.groupBy(f"{aspect}_votes").agg(F.count("*").alias("n")).collect()
-        good = fit_votes(np.array([r[0] for r in found]), np.array([r[1] for r in found])) if found else []
-        model = spark.createDataFrame(
-            [(list(r[0]), float(g)) for r, g in zip(found, good, strict=True)], f"{aspect}_votes array<byte>, {aspect} double"
-        )
-        measures = measures.join(F.broadcast(model), f"{aspect}_votes").drop(f"{aspect}_votes")
-        quality = quality * F.col(aspect)
-    return measures.withColumn("quality", quality)
+    voted = measures.withColumn("votes", F.array(*(_vote(*rule) for rule in RULES.values())))
+    good = labels.toDF("doc_id", "good").dropna().groupBy("doc_id").agg(F.min("good").alias("good"))
+    patterns = voted.select("doc_id", "votes").join(good, "doc_id", "left").groupBy("votes", F.expr("coalesce(int(good), -1)").alias("known"))
+    found = patterns.agg(F.count("*").alias("n")).collect()  # at most three to the power of the number of rules, for each label
+    good = fit_votes(*(np.array([r[c] for r in found]) for c in ("votes", "n", "known"))) if found else []
+    model = {tuple(r["votes"]): float(g) for r, g in zip(found, good, strict=True)}
+    model = spark.createDataFrame([(list(votes), g) for votes, g in model.items()], "votes array<byte>, quality double")
+    return voted.join(F.broadcast(model), "votes").drop("votes")
 
 
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,11 +233,12 @@ def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     repeated windows.  ``kept`` is false for those, and otherwise tells whether the document is more
     likely good than bad.
     """
-    docs = read_table(spark, base_dir, "documents")
-    beginnings = learn_beginnings(docs, read_table(spark, base_dir, "labels").selectExpr("doc_id", "toxic = 1"))
-    judged = judge(land(measure(docs, lang_col="lang", beginnings=beginnings), "measures"))
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    beginnings = learn_beginnings(docs, labels.selectExpr("doc_id", "toxic = 1"))
+    measures = land(measure(docs, lang_col="lang", beginnings=beginnings), "measures")
+    judged = judge(measures, labels.selectExpr("doc_id", "quality = 1 and toxic = 0"))
     failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (F.col("quality") >= KEEP_PROBABILITY)).alias("kept"), "quality", "plain", "varied", "civil",
+        failed.alias("base_failed"), (~failed & (F.col("quality") >= KEEP_PROBABILITY)).alias("kept"), "quality",
     )

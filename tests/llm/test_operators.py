@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import textwrap
 from collections import Counter
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -126,9 +128,11 @@ def test_quality_rules(spark):
     prose = "the quick brown fox jumps over some lazy dogs near that old river bank today number {}"
     rows = [(i, prose.format(i)) for i in range(60)] + [(100 + i, " ".join(f"w{i}{j}###" for j in range(20))) for i in range(12)]
     rows += [(200 + i, prose.format(i) + " you stupid idiot") for i in range(12)] + [(300, None), (301, "")]  # made-up insults
-    found = {r.doc_id: r.quality for r in quality_rules.judge(quality_rules.measure(_docs(spark, rows))).collect()}
-    assert all((found[i] > 0.5) == (i < 100) for i in found if i < 300)
-    assert quality_rules.judge(quality_rules.measure(_docs(spark, []))).count() == 0
+    measures = quality_rules.measure(_docs(spark, rows), beginnings={"": ["stupid", "idiot"]})
+    labels = spark.createDataFrame([(i, i < 100) for i in range(0, 300, 4)], "doc_id long, good boolean")
+    found = {r.doc_id: r.quality for r in quality_rules.judge(measures, labels).collect()}
+    assert len(found) == len(rows) and all((found[i] > 0.5) == (i < 100) for i in found if i < 300)
+    assert quality_rules.judge(quality_rules.measure(_docs(spark, [])), labels).count() == 0
 
 
 def test_uncivil_words_are_learned_by_language(spark):
@@ -136,14 +140,14 @@ def test_uncivil_words_are_learned_by_language(spark):
     prose = lambda: [rng.choice("der die das und ein haus baum weg".split()) for _ in range(60)]
     # made-up insults with varying endings
     rows = [(i, " ".join(prose() + [f"Blödzack{rng.choice('abcdefgh')}{rng.choice('xyz')}" for _ in range(4 * (i % 5 == 0))]), "de") for i in range(300)]
-    rows += [(1000, "two idiots and more idiots", "en"), (1001, None, None)]
+    rows += [(1001, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, i % 5 == 0) for i in range(200)], "doc_id long, toxic boolean")
     learned = quality_rules.learn_beginnings(docs, labels)
     assert learned == {"de": ["blödzack"]}
-    found = {r.doc_id: r for r in quality_rules.judge(quality_rules.measure(docs, lang_col="lang", beginnings=learned)).collect()}
-    assert all((found[i].civil < 0.5) == (i % 5 == 0) for i in range(300))
-    assert found[1000].n_insults == 2 and found[1000].civil < 0.5
+    measures = quality_rules.measure(docs, lang_col="lang", beginnings=learned)
+    found = {r.doc_id: r for r in quality_rules.judge(measures, labels.selectExpr("doc_id", "not toxic")).collect()}
+    assert all((found[i].n_rude, found[i].quality < 0.5) == ((4, True) if i % 5 == 0 else (0, False)) for i in range(300))
     assert quality_rules.learn_beginnings(docs, labels.limit(0)) == {}
 
 
@@ -175,7 +179,7 @@ def test_archives_round_trip(spark):
     rows = [(1, "http://b.a.org/x?y", long), (2, "http://a.org/", long), (3, None, "short"), (4, "http://a.org/", "short"), (5, "u\r\nv", None), (None, "n", long)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     folder = new_work_dir(spark, "archive-test")
-    captures = warc.land(warc.write_archives(pages, folder), "captures")
+    captures = warc.land(warc.write_archives(pages, folder, datetime(2020, 1, 31, 12, tzinfo=UTC)), "captures")
     index = warc.land(warc.write_index(captures, folder), "index")
     found = warc.read_records(captures.select("key", "page_id"), index, folder).collect()
     assert {(r.page_id, r.record_type, r.refers_to) for r in found} == {
@@ -183,6 +187,22 @@ def test_archives_round_trip(spark):
     }
     assert {r.page_id: r.payload.decode() for r in found if r.payload is not None} == {1: long, 3: "short", 4: "short", 5: ""}
     assert warc.read_records(captures.select("key", "page_id").limit(0), index, folder).count() == 0
+    place = captures.where("page_id = 1").first()
+    with open(f"{folder}/{place.file}", "rb") as archive:
+        archive.seek(place.offset)
+        assert b"\r\nWARC-Date: 2020-01-31T12:00:00Z\r\n" in gzip.decompress(archive.read(place.length))
+
+
+def test_folders_without_a_scheme_lie_where_spark_looks(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    assert warc.resolve(spark, "/some where/x") == "file:///some%20where/x"
+    conf.set("fs.defaultFS", "viewfs://shared/")
+    conf.set("fs.viewfs.mounttable.shared.link./some", "file:///tmp")
+    try:
+        assert warc.resolve(spark, "/some/x") == "viewfs://shared/some/x"
+    finally:
+        conf.set("fs.defaultFS", before)
 
 
 def test_main_text(spark):
