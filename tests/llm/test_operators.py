@@ -229,6 +229,31 @@ def test_articles_in_wrappers_are_content():
     assert text("<div class=comments><article>no</article></div><aside><article>no</article></aside><nav><main>no</main></nav>") == []
 
 
+def test_headers_of_articles_are_content():
+    text = lambda html: [t for _, role, t in main_text.PageText.read(html) if role >= 0]
+    story = "<header class={0}><h1>Head</h1></header><div class={0}>By</div><p>Story</p>"
+    assert text(f"<header>no</header><div class=site-header>no</div><article>{story.format('entry-header')}</article>") == ["Head", "By", "Story"]
+    assert text(f"<article>{story.format('header')}<div class=share>no</div></article>") == ["Head", "By", "Story"]
+    assert text(f"<div class=site-header>no</div><div>{story.format('post-header')}</div>") == ["Head", "By", "Story"]
+
+
+def test_main_text_without_article_tags(spark):
+    rng = random.Random(6)
+    # neutral names: only the entropies tell the slogan and the links from the story
+    page = "<div class=a>Slogan</div><ul class=b><li>One<li>Two</ul><div class=c>{}</div>"
+    stories = [[f"Line {i} {n}" for n in range(rng.randrange(1, 9))] for i in range(12)]
+    rows = [(i, "http://h.org/", page.format("".join(f"<p>{line}" for line in story))) for i, story in enumerate(stories)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "\n".join(story) for i, story in enumerate(stories)}
+    pages = spark.createDataFrame([], "page_id long, url string, html string, host string, nodes string, text string")
+    assert main_text.extract_main_text(pages).isEmpty()
+
+
+def test_deeply_nested_pages_take_linear_room():
+    n = 80_000
+    assert [t for _, _, t in main_text.PageText.read("<div>" * n + "deep" + "</p></div>" * n + "end")] == ["deep", "end"]
+
+
 def test_url_rules(spark):
     rows = [(f"http://{'win' if i % 3 == 0 else 'fine'}.org/{'casino' if i % 3 == 0 else 'news'}/{i}", i % 3 == 0) for i in range(300)]
     labelled = spark.createDataFrame([*rows, (None, True)], "url string, bad boolean")
