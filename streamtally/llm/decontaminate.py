@@ -74,12 +74,13 @@ def benchmark_hits(
     known = _windows(item_words.where(f"size(words) >= {WINDOW}"), WINDOW, "item")
     for size in short:
         known = known.union(_windows(item_words.where(f"size(words) = {size}"), size, "item"))
-    known = land(known.drop("place").distinct(), "windows")
+    # one row for each window, whatever the number of its items, so that no occurrence is joined twice
+    known = land(known.groupBy("hash", "size").agg(F.collect_set("item").alias("items")), "windows")
     marks = land(_fingerprints(item_words, "item").select("hash").distinct(), "fingerprints")
 
     suspects = _fingerprints(texts, "key").join(marks, "hash").select("key")
     for size in short:
-        whole = known.where(f"size = {size}").select("hash").distinct()
+        whole = known.where(f"size = {size}").select("hash")
         suspects = suspects.union(_windows(texts, size, "key").join(whole, "hash").select("key"))
     suspects = land(suspects.distinct(), "suspects")
 
@@ -88,14 +89,18 @@ def benchmark_hits(
     windows = _windows(examined, WINDOW, "key")
     for size in short:
         windows = windows.union(_windows(examined, size, "key"))
+    found = windows.join(known.select("hash", "size"), ["hash", "size"])
+    # a document names the items of each window once, however often it has the window
+    named = found.select("key", "hash", "size").distinct().join(known, ["hash", "size"]).select("key", F.explode("items").alias("item"))
+    named = named.groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("items"))
     hits = (
-        windows.join(known, ["hash", "size"])
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("place", "size")).alias("spans"), F.array_sort(F.collect_set("item")).alias(items))
+        found.groupBy("key")
+        .agg(F.collect_set(F.struct("place", "size")).alias("spans"))
+        .join(named, "key", "left")
         .select(
             F.col("key").alias(key),
             F.expr("size(array_distinct(flatten(transform(spans, s -> sequence(s.place, s.place + s.size - 1)))))").cast("long").alias(n_hit),
-            items,
+            F.col("items").alias(items),
         )
     )
     counted = keyed.withColumn(n_words, F.size(lower_words(text_col)).cast("long"))
