@@ -1,9 +1,9 @@
 """URL filtering by fixed host and path rules, and by association rules mined from labels.
 
 Fixed rules decide first.  For all other URLs, FP-growth finds combinations of URL tokens
-(host names, path words, file endings, query keys) that occur mostly on bad pages.  A rule is
-kept if enough bad URLs hold it, few others do, and no shorter rule
-says the same.  Each rule is filed under its rarest token; a URL looks up its tokens there and
+(host names, path words, file endings, query keys) that occur mostly on bad pages.  Tokens that the
+same bad URLs hold are mined as one, as their combinations say nothing new.  A rule is kept if
+enough bad URLs hold it, few others do, and no shorter rule says the same.  Each rule is filed under its rarest token; a URL looks up its tokens there and
 is blocked if it has all tokens of a rule found.
 
 Only built-in column functions and Spark's own FP-growth are used.
@@ -26,7 +26,7 @@ FIXED_RULES = [
     ("net", "/fr/", "block"),
 ]
 MIN_CONFIDENCE = 0.6
-MIN_PAGES = 20  # bad pages behind a rule, however many are labelled
+MIN_PAGES = 20  # different bad URLs behind a rule, however many are labelled
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -60,25 +60,35 @@ def mine_rules(
 ) -> DataFrame:
     """Token combinations that mark bad URLs.
 
-    ``labelled`` has one row for each labelled URL and a boolean column that is true for bad ones;
-    rows with a null in either are left out.  Combinations are mined from the bad URLs alone, so other
+    ``labelled`` has labelled URLs and a boolean column that is true for bad ones; rows with a null in either
+    are left out.  Copies of a URL count as one, which is bad if any of them is.  Combinations are mined from the bad URLs alone, so other
     URLs only affect a rule's confidence if they hold its tokens.  Returns ``rule array<string>,
     confidence double, pages long`` (bad URLs behind the rule).  Fewer than ``min_pages`` bad rows give
     an empty table.  A rule that contains all tokens of another rule of the same or higher confidence
     is dropped.
     """
-    tokens = labelled.where(f"`{url_col}` is not null and `{bad_col}` is not null").select(
-        url_tokens(url_col).alias("items"), F.col(f"`{bad_col}`").alias("bad")
-    )
+    known = labelled.select(F.col(f"`{url_col}`").alias("url"), F.col(f"`{bad_col}`").alias("bad")).dropna()
+    tokens = known.groupBy("url").agg(F.max("bad").alias("bad")).select("url", url_tokens("url").alias("items"), "bad")
     tokens = land(tokens, "url-tokens")
-    bad, good = tokens.where("bad").select("items"), tokens.where("not bad").select("items")
-    count = bad.count()
-    if count < min_pages:
+    bad, good = tokens.where("bad"), tokens.where("not bad").select("items")
+    held = land(good.select(F.explode("items").alias("token")).groupBy("token").agg(F.count("*").alias("urls")), "url-token-counts")
+    common = (
+        bad.select(F.explode("items").alias("token"), F.xxhash64("url").alias("key"))
+        .groupBy("token").agg(F.count("*").alias("pages"), F.expr("bit_xor(key)").alias("mixed"), F.expr("bit_xor(xxhash64(key))").alias("mixed_again"))
+        .where(F.col("pages") >= min_pages)
+        .join(held, "token", "left")
+    )
+    # Tokens with equal numbers are on the same URLs; the one that the fewest other URLs have stands for them.
+    same = ["pages", "mixed", "mixed_again"]
+    common = land(common.select("token", *same, F.struct(F.coalesce("urls", F.lit(0)), "token").alias("place")), "url-tokens-in-common")
+    if common.isEmpty():
         return labelled.sparkSession.createDataFrame([], "rule array<string>, confidence double, pages long")
+    chosen = common.groupBy(*same).agg(F.min_by("token", "place").alias("token")).select("token")
+    items = bad.select("url", F.explode("items").alias("token")).join(chosen, "token").groupBy("url").agg(F.collect_list("token").alias("items"))
     # half a page less, so that rounding never asks for one more
-    found = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / count).fit(bad).freqItemsets
-    sets = land(found.select(F.array_sort("items").alias("rule"), F.col("freq").alias("pages")), "url-token-sets")
-    held = good.select(F.explode("items").alias("token")).groupBy("token").agg(F.count("*").alias("urls"))
+    found = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / items.count()).fit(items).freqItemsets
+    sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("rule"), F.col("freq").alias("pages"))
+    sets = land(sets.union(common.select(F.array("token"), "pages")), "url-token-sets")
     rarest = F.min_by("token", F.struct(F.coalesce("urls", F.lit(0)), "token")).alias("token")
     filed = sets.select("rule", F.explode("rule").alias("token")).join(held, "token", "left").groupBy("rule").agg(rarest)
     looked_up = good.select("items", F.explode("items").alias("token")).join(filed, "token")

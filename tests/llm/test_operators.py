@@ -80,6 +80,10 @@ def test_benchmark_hits(spark):
     found = {r.doc_id: (r.n_words, r.n_hit, r.items) for r in decontaminate.benchmark_hits(docs, items).collect()}
     assert found == {1: (13, 11, ["7"]), 2: (8, 0, []), 3: (0, 0, []), 4: (0, 0, []), 5: (4, 2, ["8"]), 6: (2, 0, [])}
     assert decontaminate.benchmark_hits(docs, items.limit(0)).where("n_hit > 0").isEmpty()
+    # a passage that many items share, and an item without an id
+    shared = spark.createDataFrame([(i, passage) for i in range(20, 70)] + [(None, "short item")], "item_id long, text string")
+    found = {r.doc_id: (r.n_hit, r.items) for r in decontaminate.benchmark_hits(docs, shared).where("n_hit > 0").collect()}
+    assert found == {1: (11, [str(i) for i in range(20, 70)]), 5: (2, [])}
 
 
 def test_packing_round_trip(spark, texts):
@@ -266,6 +270,25 @@ def test_url_rules(spark):
     assert url_filter.mine_rules(labelled.limit(0)).count() == 0
 
 
+def test_url_tokens_in_common_are_mined_as_one(spark):
+    words = "/".join(f"word{n}" for n in range(30))
+    copies = spark.createDataFrame([(f"http://win.org/{words}", True)] * 40, "url string, bad boolean")
+    assert url_filter.mine_rules(copies).isEmpty()
+    rows = [(f"http://win.org/{words}/{i}", True) for i in range(25)] + [(f"http://fine.org/word3/{i}", False) for i in range(90)]
+    rules = {tuple(r.rule): r.pages for r in url_filter.mine_rules(spark.createDataFrame(rows, "url string, bad boolean")).collect()}
+    assert rules == {(f"path:word{n}",): 25 for n in range(30) if n != 3} | {("host:win",): 25, ("site:win.org",): 25}
+
+
+def test_url_rules_of_several_tokens(spark):
+    parts = [("a", "x", True), ("a", "y", False), ("b", "x", False), ("b", "y", False)]
+    rows = [(f"http://{host}.org/{word}/{i}", bad) for host, word, bad in parts for i in range(60)]
+    rows += [(f"http://{host}.org/{word}/more{i}", True) for host, word in (("a", "z"), ("c", "x")) for i in range(3)]
+    found = {tuple(r.rule) for r in url_filter.mine_rules(spark.createDataFrame(rows, "url string, bad boolean")).collect()}
+    assert found == {("host:a", "path:x")}
+    unlike = spark.createDataFrame([(f"a{i}://b{i}.c{i}/{i}", True) for i in range(30)], "url string, bad boolean")
+    assert url_filter.mine_rules(unlike).isEmpty()
+
+
 def test_url_rules_ignore_unrelated_urls(spark):
     rows = [(f"http://win.org/{i}", True) for i in range(25)] + [(f"http://site{i % 50}.net/{i}", False) for i in range(30_000)]
     urls = spark.createDataFrame([("http://win.org/x",), ("http://site1.net/x",)], "url string")
