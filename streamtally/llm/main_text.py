@@ -21,7 +21,7 @@ and the text that remains is the page's main text.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -84,7 +84,7 @@ class PageText(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # tag and number of each open element
-        self.tags: Counter[str] = Counter()  # open elements by tag
+        self.tags: defaultdict[str, int] = defaultdict(int)  # open elements by tag
         self.nodes: list[int] = [0]  # each element's style node; elements inside a block share its node
         self.outer: list[int] = [-1]  # number of each element's parent; the first element stands for the page
         self.marks: list[int | None] = [0]  # what each element says of its role; null if it follows its parent
@@ -95,16 +95,20 @@ class PageText(HTMLParser):
         self.blocks: list[tuple[int, str]] = []  # number of the element, text
 
     def _flush(self) -> None:
+        if not self.parts:
+            return
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         self.parts.clear()
         if text:
             self.blocks.append((next((element for tag, element in reversed(self.open) if tag in BLOCKS), 0), text))
 
     def _close(self, depth: int) -> None:
-        if any(e[0] in BLOCKS for e in self.open[depth:]):
+        tags = [tag for tag, _ in self.open[depth:]]
+        if not BLOCKS.isdisjoint(tags):
             self._flush()
-        self.hidden -= sum(e[0] in HIDDEN for e in self.open[depth:])
-        self.tags.subtract(e[0] for e in self.open[depth:])
+        for tag in tags:
+            self.tags[tag] -= 1
+            self.hidden -= tag in HIDDEN
         del self.open[depth:]
         while self.loose and self.loose[-1][0] >= depth:
             self.loose.pop()
