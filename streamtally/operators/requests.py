@@ -10,15 +10,20 @@ skewed join key, which adaptive execution splits (``spark.sql.adaptive.skewJoin`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.parse import strict_int32, strict_int64
 from streamtally.functions.text import split_keep_leading, split_nonempty
-from streamtally.operators.ordering import running
+from streamtally.session import land
 
 FEWER_THAN_TWO = "fewer than two terms"
 BAD_TERM = "bad term"
+# Bytes of text in a span of time, which one task merges with its requests.
+SPAN_BYTES = 4 << 20
 
 
 def requests_for(calls: DataFrame, fn: str) -> DataFrame:
@@ -116,16 +121,48 @@ def resolve_ids(requests: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def counts_as_of(increments: DataFrame, probes: DataFrame) -> DataFrame:
+def counts_as_of(texts: DataFrame, requests: DataFrame) -> DataFrame:
     """``(request_id, sum)``: for each request, the count of its words at its own time.
 
-    ``increments`` are ``(word, t, inc)`` and ``probes`` ``(request_id, word, t)``.  An increment
-    counts for the probes of its word at the same or a later ``t``.  Both are merged in time order,
-    and a bucketed running sum gives each probe its count, so a word that many records and many
-    requests hold costs no more than its rows.
+    ``texts`` are ``(text, t)`` and ``requests`` ``(request_id, text, t)``.  A text counts for the
+    requests of the same or a later ``t``.  Repeated words of a request count each time.
+
+    Time is cut into spans that hold similar numbers of rows.  Texts are shuffled whole, by span, and
+    only split into words where they are merged with the requests of their span.  A span hands on one
+    total for each word, and requests add the totals of earlier spans.  So neither a frequent word nor a
+    busy hour, nor an instant that many rows share, has to pass through one task.
     """
-    after = F.lit(1)  # probes come after increments of the same instant
-    merged = increments.select("word", "t", F.lit(0).alias("turn"), "inc", F.lit(None).cast("bigint").alias("request_id")).unionByName(
-        probes.select("word", "t", after.alias("turn"), F.lit(0).cast("bigint").alias("inc"), "request_id"))
-    counted = running(merged, ["t", "turn"], F.col("inc"), "sum", "as_of", partition_cols=["word"])
-    return counted.where(F.col("turn") == after).groupBy("request_id").agg(F.sum("as_of").cast("bigint").alias("sum"))
+    micros = F.coalesce(F.unix_micros("t"), F.lit(-(2**62))).alias("t")  # null comes first
+    asked = requests.select("request_id", "text", micros)
+    latest = asked.agg(F.max("t")).first()[0]
+    if latest is None:
+        return asked.select("request_id", F.lit(0).cast("bigint").alias("sum"))
+    heard = texts.select(F.lit(None).cast("bigint").alias("request_id"), "text", micros).where(F.col("t") <= latest)
+    rows = heard.unionByName(asked)
+    spans = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SPAN_BYTES + 1
+    edges = rows.approxQuantile("t", [i / spans for i in range(1, spans + 1)], 1 / (4 * spans))
+    splits = [-math.inf, *sorted(set(edges)), math.inf]
+    numbered = Bucketizer(splitsArray=[splits, splits], inputCols=["t", "just_before"], outputCols=["in_span", "in_span_before"]).transform(
+        rows.withColumn("just_before", F.col("t") - 1))
+    # Spans are partition numbers from here on, so words are merged where their texts were sent.
+    placed = numbered.select(*rows.columns, F.col("in_span").cast("int").alias("span"), F.col("in_span_before").cast("int").alias("span_before"))
+
+    is_request, word = F.col("request_id").isNotNull(), F.explode(split_nonempty("text")).alias("word")
+    inside = placed.where("span = span_before").repartitionById(spans + 1, "span").select("span", "t", "request_id", word)
+    order = Window.partitionBy("word", "span").orderBy("t", is_request)
+    so_far = F.count(F.when(~is_request, 1)).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    merged = inside.select("word", "span", "request_id", so_far.alias("so_far"), F.lead("span").over(order).isNull().alias("last")).where(
+        is_request | F.col("last")).select("word", "span", "request_id", "so_far", F.when(F.col("last"), F.col("so_far")).alias("total"))
+    # What happens at the first instant of a span needs no merging: its texts join the totals of
+    # the span before, and its requests see nothing of their own span.
+    first = placed.where("span > span_before")
+    first_texts = first.where(~is_request).select(F.col("span_before").alias("span"), word).groupBy("word", "span").agg(
+        F.count(F.lit(1)).alias("total"))
+    first_requests = first.where(is_request).select("span", "request_id", word, F.lit(0).cast("bigint").alias("so_far"))
+    parts = land(merged.unionByName(first_texts, True).unionByName(first_requests, True), "merged")
+
+    earlier = Window.partitionBy("word").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy("word", "span").agg(F.sum("total").alias("total"))
+    carried = totals.select("word", "span", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("carried"))
+    return parts.where(is_request).join(carried, ["word", "span"]).groupBy("request_id").agg(
+        F.sum(F.col("so_far") + F.col("carried")).alias("sum"))

@@ -45,17 +45,15 @@ def answer_stream(records: DataFrame, requests: DataFrame, root: str, checkpoint
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         spark, new = batch.sparkSession, F.col("batch_id") == batch_id
-        words = batch.where("request_id is null").select(F.explode(split_nonempty("text")).alias("word"), "t")
-        counts = _land(words.groupBy("word", "t").agg(F.count(F.lit(1)).alias("inc")), f"{root}/counts", batch_id)
-        asked = batch.where("request_id is not null").dropDuplicates(["request_id"]).select("request_id", "t", split_nonempty("text").alias("words"))
+        texts = _land(batch.where("request_id is null").select("text", "t"), f"{root}/texts", batch_id)
+        asked = batch.where("request_id is not null").dropDuplicates(["request_id"]).select("request_id", "text", "t")
         before = answers.current(spark, ANSWERS, before=batch_id)
         known = _land(asked.join(before, "request_id", "left_anti"), f"{root}/requests", batch_id)
 
-        probes = known.select("request_id", "t", F.explode("words").alias("word"), "batch_id")
         # New requests see all records, earlier ones only the new records: pairs that met before are left out.
-        first = counts_as_of(counts.join(probes.where(new), "word", "left_semi"), probes.where(new))
-        later = counts_as_of(counts.where(new), probes.where(~new).join(counts.where(new), "word", "left_semi"))
-        fresh = known.where(new).select("request_id", F.lit(0).cast("bigint").alias("sum"), F.size("words").cast("bigint").alias("words"))
+        first = counts_as_of(texts, known.where(new))
+        later = counts_as_of(texts.where(new), known.where(~new))
+        fresh = known.where(new).select("request_id", F.lit(0).cast("bigint").alias("sum"), F.size(split_nonempty("text")).cast("bigint").alias("words"))
         found = first.unionByName(later).withColumn("words", F.lit(0).cast("bigint"))
         changed = fresh.unionByName(found.where("sum > 0")).groupBy("request_id").agg(F.sum("sum").alias("more"), F.sum("words").alias("own"))
         answers.write_batch(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -82,6 +84,23 @@ def test_live_answers_count_late_records(spark, scratch, parts):
     assert {tuple(r) for r in answers.answered(state, spark, answers.ANSWERS).collect()} == want
 
 
+def _bytes_below(path):
+    return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(path) for name in names)
+
+
+def test_live_answers_write_little_more_than_the_records(spark, scratch):
+    pick = random.Random(5)
+    vocabulary = ["".join(pick.choices("aeioulnrst", k=6)) for _ in range(2000)]
+    messages = [(i / 50, " ".join(pick.choices(vocabulary, k=15))) for i in range(20000)]  # made-up texts
+    _records(spark, messages).coalesce(1).write.parquet(f"{scratch}/records")
+    asked = [(i, " ".join(pick.choices(vocabulary, k=3)), START + timedelta(minutes=4 * i)) for i in range(100)]
+    spark.createDataFrame(asked, REQUESTS).coalesce(1).write.parquet(f"{scratch}/requests")
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = _bytes_below(shared)
+    answers.answer_stream(_stream(spark, f"{scratch}/records", TOPIC_SCHEMA), _stream(spark, f"{scratch}/requests", REQUESTS), f"{scratch}/run", f"{scratch}/run/checkpoint")
+    assert _bytes_below(shared) - before < 1.25 * _bytes_below(f"{scratch}/records")
+
+
 @pytest.mark.parametrize("parts", CUTS)
 def test_hourly_answers_are_corrected(spark, scratch, parts):
     state = _feed(spark, scratch, parts, lambda s: answers.hourly_answer_stream(s, "the", "strip_newlines", f"{scratch}/run", f"{scratch}/run/checkpoint"))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta
+
+import pytest
+
 from streamtally.operators import requests as R
 
 
@@ -61,3 +66,21 @@ def test_requests_for_drops_resent_copies(spark):
     calls = spark.createDataFrame([(1, "add", "1+1"), (1, "add", "1+1"), (2, "words", "a")],
                                   "request_id long, fn string, args string")
     assert R.requests_for(calls, "add").count() == 1
+
+
+@pytest.mark.parametrize("span_bytes", [40, 1 << 20])
+def test_counts_as_of_any_cut_in_time(spark, monkeypatch, span_bytes):
+    monkeypatch.setattr(R, "SPAN_BYTES", span_bytes)
+    pick = random.Random(3)
+    # Half of the rows share one instant; some have no time, which comes before all others.
+    instant = lambda: pick.choice([None, 30, 30, 30, 30, *pick.sample(range(60), 4)])
+    text = lambda n: pick.choice([None, "", *[" ".join(pick.choices("abcde", k=n)) for _ in range(8)]])
+    texts = [(text(6), instant()) for _ in range(200)]
+    asked = [(i, text(3), instant()) for i in range(80)]
+    at = lambda t: None if t is None else datetime(2026, 5, 4) + timedelta(microseconds=t)
+    found = R.counts_as_of(
+        spark.createDataFrame([(x, at(t)) for x, t in texts], "text string, t timestamp"),
+        spark.createDataFrame([(i, x, at(t)) for i, x, t in asked], "request_id long, text string, t timestamp"))
+    order = lambda t: -1 if t is None else t
+    want = {i: sum((x or "").split().count(w) for x, u in texts if order(u) <= order(t) for w in words.split()) for i, words, t in asked if words}
+    assert {r.request_id: r["sum"] for r in found.collect()} == want
